@@ -30,3 +30,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, locate_rows: boo
 def read_any(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Any table of the folder, as stored."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def duck_instant_sql(col: str) -> str:
+    """DuckDB expression for the instant an ISO-8601 text names (no offset means UTC), else NULL."""
+    t = f"upper(trim({col}))"
+    return (f"CASE WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?(Z|[+-]\\d{{2}}:\\d{{2}})?') "
+            f"THEN TRY_CAST(CASE WHEN regexp_matches({t}, '(Z|[+-]\\d{{2}}:\\d{{2}})$') THEN {t} ELSE {t} || 'Z' END "
+            f"AS TIMESTAMPTZ) END")
