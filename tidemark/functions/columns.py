@@ -27,7 +27,11 @@ ISO_OFFSET_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
 # digits with optional fraction, optional exponent.
 AMOUNT_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
-_NTZ_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def ntz_epoch() -> Column:
+    """1970-01-01 00:00:00 as timestamp_ntz."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -153,7 +157,7 @@ def to_local(instant: Column | str, offset_hours: int = DEFAULT_OFFSET_HOURS) ->
     time zone and of daylight saving.
     """
     micros = F.unix_micros(_col(instant)) + F.lit(offset_hours * 3_600_000_000)
-    return F.timestamp_add("MICROSECOND", micros, _NTZ_EPOCH)
+    return F.timestamp_add("MICROSECOND", micros, ntz_epoch())
 
 
 def local_wall_time(run_ts: datetime, offset_hours: int = DEFAULT_OFFSET_HOURS) -> datetime:

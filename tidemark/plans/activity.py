@@ -127,8 +127,8 @@ WALLET_NUMBER_CHANGES_SQL = """
 WITH r AS (SELECT walletid, walletnumber, {lm} AS lm, _airbyte_emitted_at AS em, _airbyte_ab_id AS ab
            FROM walletdetails WHERE walletid IS NOT NULL AND walletnumber IS NOT NULL),
 g AS (SELECT walletid, count(DISTINCT walletnumber) AS numbers,
-             arg_min(walletnumber, (lm, em, ab)) AS first_number,
-             arg_max(walletnumber, (lm, em, ab)) AS last_number
+             arg_min(walletnumber, (lm, em, ab)) FILTER (WHERE lm IS NOT NULL) AS first_number,
+             arg_max(walletnumber, (lm, em, ab)) FILTER (WHERE lm IS NOT NULL) AS last_number
       FROM r GROUP BY walletid HAVING count(DISTINCT walletnumber) >= 2),
 c AS (SELECT walletid, count(*) AS current_rows FROM wallets_dimension WHERE currentflag GROUP BY walletid)
 SELECT g.walletid, g.numbers, g.first_number, g.last_number, coalesce(c.current_rows, 0) AS current_rows
@@ -137,11 +137,16 @@ FROM g LEFT JOIN c ON c.walletid = g.walletid
 
 
 def wallet_number_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Wallets delivered under two or more wallet numbers, with first and last number and live rows."""
+    """Wallets delivered under two or more wallet numbers, with first and last number and live rows.
+
+    First and last come from the rows whose lastmodified names an instant,
+    ordered by that instant, then emission, then record id.
+    """
     raw = read_table(spark, tables_dir, "walletdetails").where(
         F.col("walletid").isNotNull() & F.col("walletnumber").isNotNull())
-    key = F.struct(try_parse_instant("lastmodified").alias("lm"), F.col(EMITTED).alias("em"),
-                   F.col(RECORD_ID).alias("ab"), F.col("walletnumber").alias("no"))
+    lm = try_parse_instant("lastmodified")
+    key = F.when(lm.isNotNull(), F.struct(lm.alias("lm"), F.col(EMITTED).alias("em"),
+                                          F.col(RECORD_ID).alias("ab"), F.col("walletnumber").alias("no")))
     g = raw.groupBy("walletid").agg(F.count_distinct("walletnumber").alias("numbers"),
                                     F.min(key).alias("first"), F.max(key).alias("last")) \
         .where(F.col("numbers") >= 2)

@@ -13,8 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tidemark.functions.columns import is_amount, is_iso_instant, is_json_object, mark_to_instant, to_local, \
-    try_parse_instant
+from tidemark.functions.columns import (
+    is_amount,
+    is_iso_instant,
+    is_json_object,
+    mark_to_instant,
+    to_local,
+    try_parse_instant,
+)
 from tidemark.operators.contracts import ContractViolation, schema_differences
 from tidemark.operators.cursor import high_water_mark, incremental_filter
 from tidemark.operators.joins import maybe_broadcast
@@ -26,15 +32,17 @@ from tidemark.sources.tables import table_path, write_table
 # (column, reason, predicate that is true for an acceptable value)
 Check = tuple[str, str, Column]
 
-WALLET_CHECKS: list[Check] = (
-    [(c, "bad_timestamp", is_iso_instant(c)) for c in WALLET_TIME_COLUMNS]
-    + [(c, "bad_json", is_json_object(c)) for c in ("clientdata", "registeredby")]
-)
-TRANSACTION_CHECKS: list[Check] = (
-    [(c, "bad_amount", is_amount(c)) for c in MONEY_COLUMNS[:5]]
-    + [(c, "bad_timestamp", is_iso_instant(c)) for c in TRANSACTION_TIME_COLUMNS]
-    + [("clientdetails", "bad_json", is_json_object("clientdetails"))]
-)
+def wallet_checks() -> list[Check]:
+    """Readability checks of a raw wallet row: timestamps and JSON objects."""
+    return ([(c, "bad_timestamp", is_iso_instant(c)) for c in WALLET_TIME_COLUMNS]
+            + [(c, "bad_json", is_json_object(c)) for c in ("clientdata", "registeredby")])
+
+
+def transaction_checks() -> list[Check]:
+    """Readability checks of a raw transaction row: amounts, timestamps and the JSON object."""
+    return ([(c, "bad_amount", is_amount(c)) for c in MONEY_COLUMNS[:5]]
+            + [(c, "bad_timestamp", is_iso_instant(c)) for c in TRANSACTION_TIME_COLUMNS]
+            + [("clientdetails", "bad_json", is_json_object("clientdetails"))])
 
 
 def failed_checks(raw: DataFrame, checks: list[Check], key_col: str) -> DataFrame:
@@ -61,13 +69,13 @@ def split_valid(raw: DataFrame, checks: list[Check], key_col: str) -> tuple[Data
 
 def wallet_raw_validation(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Quarantine of raw wallet rows with unreadable timestamp or JSON text."""
-    _, bad = split_valid(read_table(spark, tables_dir, "walletdetails"), WALLET_CHECKS, "walletid")
+    _, bad = split_valid(read_table(spark, tables_dir, "walletdetails"), wallet_checks(), "walletid")
     return write_table(bad, quarantine_dir) if quarantine_dir else bad
 
 
 def transaction_raw_validation(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Quarantine of raw transaction rows with unreadable amount, timestamp or JSON text."""
-    _, bad = split_valid(read_table(spark, tables_dir, "transactiondetails"), TRANSACTION_CHECKS, "txndetailsid")
+    _, bad = split_valid(read_table(spark, tables_dir, "transactiondetails"), transaction_checks(), "txndetailsid")
     return write_table(bad, quarantine_dir) if quarantine_dir else bad
 
 
