@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
-from tidemark.plans import activity, audits, quality, reports
+from tidemark.plans import activity, audits, backfill, quality, reports
 
 CASES = [
     (reports.current_wallets, reports.CURRENT_WALLETS_SQL),
@@ -30,6 +30,7 @@ CASES = [
     (quality.fee_flag_by_type, quality.FEE_FLAG_BY_TYPE_SQL),
     (quality.load_cursors, quality.LOAD_CURSORS_SQL),
     (audits.transaction_wallet_orphans, audits.TRANSACTION_WALLET_ORPHANS_SQL),
+    (backfill.transaction_daily_backfill, backfill.TRANSACTION_DAILY_BACKFILL_SQL),
 ]
 
 

@@ -73,19 +73,43 @@ def primary_key_violations(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.groupBy(*cols).count().where(F.col("count") > 1)
 
 
-def key_violation_counts(df: DataFrame, cols: list[str]) -> tuple[int, int]:
-    """(rows with a NULL key part, distinct keys on two or more rows) in one aggregate."""
+def key_violation_counts(df: DataFrame, cols: list[str]) -> tuple[int, int, int]:
+    """(rows, rows with a NULL key part, distinct keys on two or more rows) in one aggregate."""
     per_key = df.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     row = per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
         F.coalesce(F.sum(F.when(_any_null(cols), F.col("_n"))), F.lit(0)).alias("nulls"),
         F.coalesce(F.sum(F.when(~_any_null(cols) & (F.col("_n") > 1), F.lit(1))), F.lit(0)).alias("repeats"),
     ).first()
-    return int(row["nulls"]), int(row["repeats"])
+    return int(row["rows"]), int(row["nulls"]), int(row["repeats"])
 
 
-def check_keys(df: DataFrame, cols: list[str] | None = None, what: str = "table") -> None:
-    """Raise when a key column is NULL or a key repeats."""
+def check_keys(df: DataFrame, cols: list[str] | None = None, what: str = "table") -> int:
+    """Raise when a key column is NULL or a key repeats; otherwise return the row count."""
     cols = cols or ["id"]
-    nulls, repeats = key_violation_counts(df, cols)
+    rows, nulls, repeats = key_violation_counts(df, cols)
     if nulls or repeats:
         raise ContractViolation(f"{what}: {nulls} row(s) with NULL {cols}, {repeats} repeated {cols} value(s)")
+    return rows
+
+
+# Prefix of errors raised from inside a query when a row breaks a contract.
+VIOLATION_MARKER = "contract violation: "
+
+
+def fail_when(cond: Column, message: str, value: Column) -> Column:
+    """``value``, but the running query fails with ``message`` on a row where ``cond`` holds.
+
+    Lets a check ride along with the pass that writes the data instead of
+    needing its own scan; the unpublished output is simply never used.
+    """
+    return F.when(cond, F.raise_error(F.lit(VIOLATION_MARKER + message))).otherwise(value)
+
+
+def raise_marked(exc: Exception) -> None:
+    """Re-raise a query failure that :func:`fail_when` caused as a :class:`ContractViolation`."""
+    text = str(exc)
+    if VIOLATION_MARKER in text:
+        start = text.index(VIOLATION_MARKER) + len(VIOLATION_MARKER)
+        raise ContractViolation(text[start:].split("\n")[0].split(" SQLSTATE")[0]) from exc
+    raise exc

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.contracts import ContractViolation, check_keys
+from tidemark.operators.contracts import ContractViolation, check_keys, fail_when
 from tidemark.operators.joins import DEFAULT_BROADCAST_ROWS, all_not_null, batch_keys, maybe_broadcast
 
 
@@ -28,6 +28,21 @@ def merge_conflicts(target: DataFrame, batch: DataFrame, keys: list[str], batch_
                                                    keys, "left_semi").distinct(), keys, "left_semi")
 
 
+def guard_ids(untouched: DataFrame, new_ids: DataFrame, rows: int | None, id_col: str = "id",
+              limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``untouched`` unchanged, except that the query writing it fails if one of its ids is in ``new_ids``.
+
+    The check rides along with the write of the next table (a map-side join
+    against the broadcast new ids) instead of scanning the table separately.
+    ``new_ids`` must hold distinct ids.
+    """
+    taken = new_ids.select(F.col(id_col).alias("_new_id"), F.lit(True).alias("_taken"))
+    j = untouched.join(maybe_broadcast(taken, rows, limit), untouched[id_col] == taken["_new_id"], "left")
+    return j.select(*[
+        (fail_when(F.col("_taken").isNotNull(), f"an {id_col} would be held by two rows", untouched[c]).alias(c)
+         if c == id_col else untouched[c]) for c in untouched.columns])
+
+
 def merge_upsert(target: DataFrame, batch: DataFrame, keys: list[str], batch_rows: int | None = None,
                  id_col: str | None = "id", limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Merge ``batch`` into ``target`` on ``keys`` and return the next table (lazy).
@@ -40,16 +55,14 @@ def merge_upsert(target: DataFrame, batch: DataFrame, keys: list[str], batch_row
     """
     bk = maybe_broadcast(batch_keys(batch, keys), batch_rows, limit)
     matched_keys = target.select(*keys).join(bk, keys, "left_semi")
-    conflicts = merge_conflicts(target, batch, keys, batch_rows, limit)
-    bad = conflicts.limit(5).collect()
-    if bad:
-        raise ContractViolation(f"merge on {keys}: target rows matched by several batch rows, e.g. {bad}")
+    repeated = batch.where(all_not_null(keys)).groupBy(*keys).count().where(F.col("count") > 1)
+    if not repeated.isEmpty():
+        bad = merge_conflicts(target, batch, keys, batch_rows, limit).limit(5).collect()
+        if bad:
+            raise ContractViolation(f"merge on {keys}: target rows matched by several batch rows, e.g. {bad}")
     untouched = target.join(bk, keys, "left_anti")
     from_batch = batch.join(matched_keys, keys, "left").select(*batch.columns)
     if id_col:
-        check_keys(from_batch, [id_col], "merged rows")
-        ids = maybe_broadcast(from_batch.select(id_col), batch_rows, limit)
-        clash = untouched.select(id_col).join(ids, id_col, "left_semi").limit(1).collect()
-        if clash:
-            raise ContractViolation(f"merge on {keys}: id {clash[0][0]!r} would be held by two rows")
+        rows = check_keys(from_batch, [id_col], "merged rows")
+        untouched = guard_ids(untouched, from_batch.select(id_col), rows, id_col, limit)
     return untouched.unionByName(from_batch, allowMissingColumns=True)

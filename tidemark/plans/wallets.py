@@ -33,11 +33,11 @@ from tidemark.functions.columns import (
     to_local,
     try_parse_instant,
 )
-from tidemark.operators.contracts import ContractViolation, check_keys, enforce_contract
+from tidemark.operators.contracts import check_keys, enforce_contract
 from tidemark.operators.cursor import high_water_mark, incremental_filter
 from tidemark.operators.dedup import delivery_order, latest_per_key
 from tidemark.operators.joins import key_slice, key_slice_null_safe, maybe_broadcast
-from tidemark.operators.merge import merge_upsert
+from tidemark.operators.merge import guard_ids, merge_upsert
 from tidemark.operators.scd import scd2_change_set, scd2_expired_rows, scd2_new_versions, scd2_refreshed_rows
 from tidemark.plans.common import DEFAULT_RUN_TS, EMITTED, RECORD_ID, read_table
 from tidemark.sources.schemas import WALLET_DIM_SCHEMA
@@ -99,13 +99,16 @@ def wallet_surrogate_id(run_ts: datetime) -> Column:
 
 
 def stage_wallets(raw: DataFrame, mark: datetime | None, run_ts: datetime,
-                  offset_hours: int = DEFAULT_OFFSET_HOURS) -> DataFrame:
+                  offset_hours: int = DEFAULT_OFFSET_HOURS,
+                  extra_columns: dict[str, Column] | None = None) -> DataFrame:
     """Raw wallets after the cursor as the 26 dimension columns (lazy).
 
     ``mark=None`` means there is no dimension yet, so nothing is filtered.
-    Malformed timestamp text fails the query.
+    Malformed timestamp text fails the query. ``extra_columns`` appends
+    further columns computed from the raw row.
     """
     src = incremental_filter(raw, EMITTED, mark, offset_hours)
+    extra = [c.alias(n) for n, c in (extra_columns or {}).items()]
     return src.select(
         wallet_surrogate_id(run_ts).alias("id"),
         F.lit("insert").alias("operation"),
@@ -119,15 +122,20 @@ def stage_wallets(raw: DataFrame, mark: datetime | None, run_ts: datetime,
         *[F.col(raw_col).alias(name) for name, raw_col in WALLET_ATTRIBUTES],
         json_text_field("registeredby", "userId").alias("registeredby"),
         load_timestamp(run_ts, offset_hours).alias("loaddate"),
+        *extra,
     )
 
 
+def write_counted(df: DataFrame, run_dir: str, name: str, check_ids: bool = True) -> tuple[DataFrame, int]:
+    """Store a wallet table of this run after checking its schema, then its ids; return it and its size."""
+    written = truncate_reload(enforce_contract(df, WALLET_DIM_SCHEMA, name), run_dir, name)
+    rows = check_keys(written, ["id"], name) if check_ids else written.count()
+    return written, rows
+
+
 def write_checked(df: DataFrame, run_dir: str, name: str, check_ids: bool = True) -> DataFrame:
     """Store a wallet table of this run after checking its schema, then its ids."""
-    written = truncate_reload(enforce_contract(df, WALLET_DIM_SCHEMA, name), run_dir, name)
-    if check_ids:
-        check_keys(written, ["id"], name)
-    return written
+    return write_counted(df, run_dir, name, check_ids)[0]
 
 
 class WalletRun:
@@ -138,8 +146,8 @@ class WalletRun:
         self.spark, self.dim, self.run_ts, self.run_dir = spark, dim, run_ts, run_dir
         mark = None if (dim is None or full_refresh) else high_water_mark(dim)
         self.mark = mark
-        self.staged = write_checked(stage_wallets(raw, mark, run_ts), run_dir, "wallets_stg", check_staged_ids)
-        self.staged_rows = self.staged.count()
+        self.staged, self.staged_rows = write_counted(stage_wallets(raw, mark, run_ts), run_dir, "wallets_stg",
+                                                      check_staged_ids)
         if dim is None:
             self.slice = None
         else:
@@ -167,7 +175,8 @@ class WalletRun:
     def change_set(self) -> DataFrame:
         """Refreshed, expired and new rows, stored and checked (schema, NULL and repeated ids)."""
         parts = scd2_change_set(self.refreshed(), self.expired(), self.new_versions())
-        return write_checked(parts, self.run_dir, "wallets_changes")
+        self.changes, self.change_rows = write_counted(parts, self.run_dir, "wallets_changes")
+        return self.changes
 
 
 def load_wallets(spark: SparkSession, raw: DataFrame, dim: DataFrame | None, run_ts: datetime, run_dir: str,
@@ -183,7 +192,7 @@ def load_wallets(spark: SparkSession, raw: DataFrame, dim: DataFrame | None, run
     changes = run.change_set()
     if dim is None:
         return changes
-    return merge_upsert(dim, changes, merge_keys or WALLET_MERGE_KEYS, batch_rows=changes.count())
+    return merge_upsert(dim, changes, merge_keys or WALLET_MERGE_KEYS, batch_rows=run.change_rows)
 
 
 def full_refresh_wallets(spark: SparkSession, raw: DataFrame, dim: DataFrame, run_ts: datetime,
@@ -212,8 +221,7 @@ def scd2_history_load(spark: SparkSession, raw: DataFrame, dim: DataFrame, run_t
         mark = high_water_mark(dim)
     inc = incremental_filter(raw, EMITTED, mark).where(F.col("walletid").isNotNull())
     kept = latest_per_key(inc, WALLET_KEYS, delivery_order(try_parse_instant("lastmodified")))
-    staged = write_checked(stage_wallets(kept, None, run_ts), run_dir, "wallets_latest")
-    staged_rows = staged.count()
+    staged, staged_rows = write_counted(stage_wallets(kept, None, run_ts), run_dir, "wallets_latest")
 
     current = dim.where(F.col("currentflag") == F.lit(True))
     touched = write_table(key_slice_null_safe(current, staged, WALLET_KEYS, staged_rows),
@@ -240,21 +248,16 @@ def scd2_history_load(spark: SparkSession, raw: DataFrame, dim: DataFrame, run_t
     hk = kept_hash.select(F.col("walletid").alias("_k_id"), F.col("walletnumber").alias("_k_no"))
     added = staged.join(hk, (staged["walletid"] == hk["_k_id"]) & staged["walletnumber"].eqNullSafe(hk["_k_no"]),
                         "left_anti")
-    changes = write_checked(updated.unionByName(expired).unionByName(added), run_dir, "wallets_history_changes")
-    untouched = dim.join(maybe_broadcast(touched.select("id"), staged_rows * 4), "id", "left_anti")
-    clash = untouched.select("id").join(maybe_broadcast(changes.select("id"), staged_rows * 4), "id",
-                                        "left_semi").limit(1).collect()
-    if clash:
-        raise ContractViolation(f"wallet history load: id {clash[0][0]!r} would be held by two rows")
+    changes, change_rows = write_counted(updated.unionByName(expired).unionByName(added), run_dir,
+                                         "wallets_history_changes")
+    untouched = dim.join(maybe_broadcast(touched.select("id"), change_rows), "id", "left_anti")
+    untouched = guard_ids(untouched, changes.select("id"), change_rows)
     return enforce_contract(untouched.unionByName(changes), WALLET_DIM_SCHEMA, "wallets_dimension")
 
 
 def publish(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
     """Write a complete new version of a dimension, publish it, and return it read back."""
-    table = VersionedTable(spark, root)
-    path = table.write_version(df)
-    table.publish(path)
-    return spark.read.parquet(path)
+    return VersionedTable(spark, root).publish_new(df)
 
 
 # ------------------------------------------------------------------ jobs

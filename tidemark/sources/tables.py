@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from tidemark.operators.contracts import ContractViolation, schema_differences
+from tidemark.operators.contracts import ContractViolation, raise_marked, schema_differences
 
 # Name of the per-row locator column that scan_source can attach.
 ROW_LOCATOR = "_row_locator"
@@ -94,8 +94,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    try:
+        writer.parquet(path)
+    except Exception as exc:
+        raise_marked(exc)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def truncate_reload(df: DataFrame, run_dir: str, name: str) -> DataFrame:
@@ -165,12 +168,22 @@ class VersionedTable:
         cur = self.current()
         return None if cur is None else self.spark.read.parquet(cur[1])
 
+    def publish_new(self, df: DataFrame, note: str | None = None) -> DataFrame:
+        """Write ``df`` as a new version, publish it, and return it read back."""
+        path = self.write_version(df)
+        self.publish(path, note)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def new_version_path(self) -> str:
         return f"{self.root}/versions/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
     def write_version(self, df: DataFrame) -> str:
+        """Store a complete version; a contract check failing inside the write raises ContractViolation."""
         path = self.new_version_path()
-        df.write.mode("errorifexists").parquet(path)
+        try:
+            df.write.mode("errorifexists").parquet(path)
+        except Exception as exc:
+            raise_marked(exc)
         return path
 
     def publish(self, path: str, note: str | None = None) -> int:
