@@ -6,7 +6,8 @@ import pytest
 
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
-from tidemark.plans import activity, audits, backfill, quality, reports
+from tidemark.plans import activity, audits, backfill, quality, reports, wallets
+from tidemark.streaming import jobs as streams
 
 CASES = [
     (reports.current_wallets, reports.CURRENT_WALLETS_SQL),
@@ -31,6 +32,18 @@ CASES = [
     (quality.load_cursors, quality.LOAD_CURSORS_SQL),
     (audits.transaction_wallet_orphans, audits.TRANSACTION_WALLET_ORPHANS_SQL),
     (backfill.transaction_daily_backfill, backfill.TRANSACTION_DAILY_BACKFILL_SQL),
+    (audits.dimension_integrity, audits.DIMENSION_INTEGRITY_SQL),
+    (audits.wallet_id_collisions, audits.WALLET_ID_COLLISIONS_SQL),
+    (audits.transaction_merge_conflicts, audits.TRANSACTION_MERGE_CONFLICTS_SQL),
+    (audits.raw_exact_duplicates, audits.RAW_EXACT_DUPLICATES_SQL),
+    (audits.transaction_stale_deliveries, audits.TRANSACTION_STALE_DELIVERIES_SQL),
+    (audits.late_deliveries, audits.LATE_DELIVERIES_SQL),
+    (quality.timestamp_localization, quality.TIMESTAMP_LOCALIZATION_SQL),
+    (quality.amount_parsing, quality.AMOUNT_PARSING_SQL),
+    (quality.registeredby_user_ids, quality.REGISTEREDBY_USER_IDS_SQL),
+    (wallets.wallet_surrogate_ids, wallets.WALLET_SURROGATE_IDS_SQL),
+    (streams.transaction_stream_latest, streams.TRANSACTION_STREAM_LATEST_SQL),
+    (streams.wallet_hourly_activity_stream, streams.WALLET_HOURLY_ACTIVITY_SQL),
 ]
 
 

@@ -24,7 +24,7 @@ from tidemark.functions.columns import (
 from tidemark.operators.contracts import ContractViolation, schema_differences
 from tidemark.operators.cursor import high_water_mark, incremental_filter
 from tidemark.operators.joins import maybe_broadcast
-from tidemark.plans.common import EMITTED, RECORD_ID, read_table
+from tidemark.plans.common import EMITTED, RECORD_ID, duck_instant_sql, read_table
 from tidemark.plans.quality import MONEY_COLUMNS, TRANSACTION_TIME_COLUMNS, WALLET_TIME_COLUMNS
 from tidemark.sources.schemas import TRANSACTION_RAW_SCHEMA, WALLET_RAW_SCHEMA
 from tidemark.sources.tables import table_path, write_table
@@ -129,6 +129,37 @@ def _integrity(dim: DataFrame, name: str, key: str, typed_current: bool) -> Data
                          "bad_expiry", "null_keys")
 
 
+DIMENSION_INTEGRITY_SQL = """
+WITH w_id AS (SELECT id, count(*) AS n FROM wallets_dimension GROUP BY id),
+w_key AS (SELECT walletid, count(*) AS n, count(*) FILTER (WHERE currentflag) AS c,
+                 count(*) FILTER (WHERE (expdate IS NOT NULL AND currentflag IS DISTINCT FROM false)
+                                     OR (currentflag = false AND expdate IS NULL)) AS b
+          FROM wallets_dimension GROUP BY walletid),
+t_id AS (SELECT id, count(*) AS n FROM transactions_dimension GROUP BY id),
+t_key AS (SELECT txndetailsid, count(*) AS n, count(*) FILTER (WHERE currentflag) AS c,
+                 count(*) FILTER (WHERE (expdate IS NOT NULL AND currentflag IS DISTINCT FROM false)
+                                     OR (currentflag = false AND expdate IS NULL)) AS b
+          FROM transactions_dimension GROUP BY txndetailsid)
+SELECT 'wallets_dimension' AS dimension, (SELECT sum(n) FROM w_key) AS rows,
+       (SELECT coalesce(sum(n) FILTER (WHERE id IS NULL), 0) FROM w_id) AS null_ids,
+       (SELECT count(*) FILTER (WHERE id IS NOT NULL AND n > 1) FROM w_id) AS repeated_ids,
+       (SELECT count(*) FILTER (WHERE walletid IS NOT NULL) FROM w_key) AS keys,
+       (SELECT count(*) FILTER (WHERE walletid IS NOT NULL AND c = 0) FROM w_key) AS keys_without_current,
+       (SELECT count(*) FILTER (WHERE walletid IS NOT NULL AND c >= 2) FROM w_key) AS keys_with_many_current,
+       (SELECT sum(b) FROM w_key) AS bad_expiry,
+       (SELECT coalesce(sum(n) FILTER (WHERE walletid IS NULL), 0) FROM w_key) AS null_keys
+UNION ALL
+SELECT 'transactions_dimension', (SELECT sum(n) FROM t_key),
+       (SELECT coalesce(sum(n) FILTER (WHERE id IS NULL), 0) FROM t_id),
+       (SELECT count(*) FILTER (WHERE id IS NOT NULL AND n > 1) FROM t_id),
+       (SELECT count(*) FILTER (WHERE txndetailsid IS NOT NULL) FROM t_key),
+       (SELECT count(*) FILTER (WHERE txndetailsid IS NOT NULL AND c = 0) FROM t_key),
+       (SELECT count(*) FILTER (WHERE txndetailsid IS NOT NULL AND n >= 2) FROM t_key),
+       (SELECT sum(b) FROM t_key),
+       (SELECT coalesce(sum(n) FILTER (WHERE txndetailsid IS NULL), 0) FROM t_key)
+"""
+
+
 def dimension_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key and flag audit of both dimensions, one row each."""
     w = _integrity(read_table(spark, tables_dir, "wallets_dimension"), "wallets_dimension", "walletid", True)
@@ -142,6 +173,23 @@ def _increment(spark: SparkSession, tables_dir: str, raw_name: str, dim_name: st
     return incremental_filter(read_table(spark, tables_dir, raw_name), EMITTED, mark)
 
 
+_W_INCREMENT = ("(SELECT * FROM walletdetails WHERE _airbyte_emitted_at > "
+                "timezone('UTC', (SELECT coalesce(max(loaddate), TIMESTAMP '1900-01-01') FROM wallets_dimension)"
+                " - INTERVAL 3 HOUR))")
+_T_INCREMENT = ("(SELECT * FROM transactiondetails WHERE _airbyte_emitted_at > "
+                "timezone('UTC', (SELECT coalesce(max(loaddate), TIMESTAMP '1900-01-01') FROM transactions_dimension)"
+                " - INTERVAL 3 HOUR))")
+
+WALLET_ID_COLLISIONS_SQL = f"""
+SELECT walletid, walletnumber, lastmodified, count(*) AS rows,
+       count(DISTINCT (walletstatus, nationalid, firstname, lastname, clientdata, partnerid, activatedat,
+                       reactivatedat, waivedamount, suspendedreason, pinsetflag, createdat, suspendedat,
+                       unsuspendedat, unregisteredat, registeredat, lasttxnts, wallettype, subtype, displayname,
+                       walletprofileid, registeredby)) = 1 AS identical
+FROM {_W_INCREMENT} GROUP BY walletid, walletnumber, lastmodified HAVING count(*) >= 2
+"""
+
+
 def wallet_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Increment wallet rows that would share a surrogate id, and whether they are identical."""
     inc = _increment(spark, tables_dir, "walletdetails", "wallets_dimension")
@@ -151,6 +199,16 @@ def wallet_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.where(F.col("rows") >= 2).select(*keys, "rows", F.col("lo").eqNullSafe(F.col("hi")).alias("identical"))
 
 
+TRANSACTION_MERGE_CONFLICTS_SQL = f"""
+WITH s AS (SELECT txndetailsid, count(*) AS staged_rows,
+                  count(DISTINCT (transactionstatus, lastmodified)) AS distinct_states
+           FROM {_T_INCREMENT} WHERE txndetailsid IS NOT NULL GROUP BY txndetailsid),
+d AS (SELECT txndetailsid, count(*) AS dimension_rows FROM transactions_dimension GROUP BY txndetailsid)
+SELECT s.txndetailsid, s.staged_rows, d.dimension_rows, s.distinct_states
+FROM s JOIN d ON d.txndetailsid = s.txndetailsid WHERE s.staged_rows * d.dimension_rows >= 2
+"""
+
+
 def transaction_merge_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys that would fail this run's merge: matched and repeated in the increment or the dimension."""
     inc = _increment(spark, tables_dir, "transactiondetails", "transactions_dimension") \
@@ -166,6 +224,15 @@ def transaction_merge_conflicts(spark: SparkSession, tables_dir: str) -> DataFra
     return j.select("txndetailsid", "staged_rows", "dimension_rows", "distinct_states")
 
 
+RAW_EXACT_DUPLICATES_SQL = """
+WITH w AS (SELECT *, count(*) AS copies FROM walletdetails GROUP BY ALL),
+t AS (SELECT *, count(*) AS copies FROM transactiondetails GROUP BY ALL)
+SELECT 'walletdetails' AS table_name, _airbyte_ab_id, walletid AS business_key, copies FROM w WHERE copies >= 2
+UNION ALL
+SELECT 'transactiondetails', _airbyte_ab_id, txndetailsid, copies FROM t WHERE copies >= 2
+"""
+
+
 def raw_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows delivered more than once, identical in every column."""
     out = []
@@ -176,6 +243,19 @@ def raw_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out[0].unionByName(out[1])
 
 
+TRANSACTION_STALE_DELIVERIES_SQL = f"""
+WITH i AS (SELECT txndetailsid, _airbyte_ab_id, transactionstatus,
+                  CAST(timezone('UTC', {duck_instant_sql("lastmodified")}) + INTERVAL 3 HOUR AS TIMESTAMP)
+                    AS delivered_modified_local
+           FROM {_T_INCREMENT} WHERE txndetailsid IS NOT NULL)
+SELECT i.txndetailsid, i._airbyte_ab_id, i.delivered_modified_local,
+       d.transaction_modifiedat_local AS stored_modified_local,
+       i.transactionstatus AS delivered_status, d.transactionstatus AS stored_status
+FROM i JOIN transactions_dimension d ON d.txndetailsid = i.txndetailsid
+WHERE i.delivered_modified_local < d.transaction_modifiedat_local
+"""
+
+
 def transaction_stale_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Increment rows older than the state the dimension already holds for their key."""
     inc = _increment(spark, tables_dir, "transactiondetails", "transactions_dimension") \
@@ -190,6 +270,22 @@ def transaction_stale_deliveries(spark: SparkSession, tables_dir: str) -> DataFr
                     "delivered_status", "stored_status")
 
 
+LATE_DELIVERIES_SQL = f"""
+WITH w AS (SELECT 'walletdetails' AS table_name, _airbyte_ab_id, walletid AS business_key, _airbyte_emitted_at AS em,
+                  {duck_instant_sql("lastmodified")} AS lm,
+                  (SELECT coalesce(max(loaddate), TIMESTAMP '1900-01-01') FROM wallets_dimension) AS mark
+           FROM walletdetails),
+t AS (SELECT 'transactiondetails', _airbyte_ab_id, txndetailsid, _airbyte_emitted_at, {duck_instant_sql("lastmodified")},
+             (SELECT coalesce(max(loaddate), TIMESTAMP '1900-01-01') FROM transactions_dimension)
+      FROM transactiondetails),
+a AS (SELECT * FROM w UNION ALL SELECT * FROM t)
+SELECT table_name, _airbyte_ab_id, business_key,
+       CAST(floor((epoch_us(em) - epoch_us(lm)) / 1000000.0) AS BIGINT) AS lag_seconds,
+       em <= timezone('UTC', mark - INTERVAL 3 HOUR) AS behind_cursor
+FROM a WHERE lm IS NOT NULL AND epoch_us(em) - epoch_us(lm) > 86400000000
+"""
+
+
 def late_deliveries(spark: SparkSession, tables_dir: str, max_lag_hours: int = 24) -> DataFrame:
     """Raw rows emitted long after their modification time, and whether the cursor already passed them."""
     out = []

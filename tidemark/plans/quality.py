@@ -24,7 +24,7 @@ from tidemark.functions.columns import (
     try_parse_instant,
 )
 from tidemark.operators.cursor import high_water_mark
-from tidemark.plans.common import EMITTED, read_table
+from tidemark.plans.common import EMITTED, duck_instant_sql, read_table
 from tidemark.plans.transactions import TXN_AMOUNTS, TXN_LOCAL_TIMES
 
 WALLET_TIME_COLUMNS = ["activatedat", "reactivatedat", "createdat", "lastmodified", "suspendedat",
@@ -43,6 +43,22 @@ def unpivot_texts(df: DataFrame, cols: list[str], table_name: str | None = None)
     return out
 
 
+def _duck_unpivot(table: str, cols: list[str]) -> str:
+    return " UNION ALL ".join(f"SELECT '{table}' AS table_name, '{c}' AS column_name, {c} AS raw_text FROM {table}"
+                              for c in cols)
+
+
+TIMESTAMP_LOCALIZATION_SQL = f"""
+WITH u AS ({_duck_unpivot("walletdetails", WALLET_TIME_COLUMNS)} UNION ALL
+           {_duck_unpivot("transactiondetails", TRANSACTION_TIME_COLUMNS)}),
+g AS (SELECT table_name, column_name, raw_text, count(*) AS rows FROM u WHERE raw_text IS NOT NULL GROUP BY ALL)
+SELECT table_name, column_name, raw_text,
+       CAST(timezone('UTC', {duck_instant_sql("raw_text")}) + INTERVAL 3 HOUR AS TIMESTAMP) AS local_time,
+       {duck_instant_sql("raw_text")} IS NOT NULL AS valid, rows
+FROM g
+"""
+
+
 def timestamp_localization(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct raw timestamp text with its local wall time at UTC+3 and validity."""
     w = unpivot_texts(read_table(spark, tables_dir, "walletdetails"), WALLET_TIME_COLUMNS, "walletdetails")
@@ -54,6 +70,15 @@ def timestamp_localization(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.coalesce(is_iso_instant("raw_text"), F.lit(False)).alias("valid"), "rows")
 
 
+AMOUNT_PARSING_SQL = f"""
+WITH u AS ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS raw_text FROM transactiondetails"
+                               for c in MONEY_COLUMNS)}),
+g AS (SELECT column_name, raw_text, count(*) AS rows FROM u WHERE raw_text IS NOT NULL GROUP BY ALL),
+v AS (SELECT *, regexp_full_match(trim(raw_text), '[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?') AS valid FROM g)
+SELECT column_name, raw_text, CASE WHEN valid THEN CAST(trim(raw_text) AS DOUBLE) END AS amount, valid, rows FROM v
+"""
+
+
 def amount_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct raw money text with the number staging reads from it."""
     t = unpivot_texts(read_table(spark, tables_dir, "transactiondetails"), MONEY_COLUMNS)
@@ -78,6 +103,15 @@ def fee_flag_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.select("txntype", suffix_flag("txntype").alias("is_fees"), "rows")
 
 
+REGISTEREDBY_USER_IDS_SQL = """
+SELECT registeredby,
+       CASE WHEN starts_with(ltrim(registeredby), '{') AND json_valid(registeredby)
+            THEN json_extract_string(registeredby, '$.userId') END AS user_id,
+       count(*) AS rows
+FROM walletdetails GROUP BY registeredby
+"""
+
+
 def registeredby_user_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registering user id read from every distinct registeredby JSON text."""
     w = read_table(spark, tables_dir, "walletdetails")

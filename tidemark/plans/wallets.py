@@ -341,6 +341,14 @@ def wallet_row_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _raw(spark, tables_dir).select(RECORD_ID, "walletid", "walletnumber", wallet_hash().alias("hash_column"))
 
 
+WALLET_SURROGATE_IDS_SQL = """
+SELECT _airbyte_ab_id, walletid, walletnumber, lastmodified,
+       md5(coalesce(walletid, '') || '-' || coalesce(walletnumber, '') || '-' || coalesce(lastmodified, '')
+           || '-' || '2026-05-01 00:00:00+00') AS id
+FROM walletdetails
+"""
+
+
 def wallet_surrogate_ids(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Surrogate id each raw wallet row would get in a run at ``run_ts``."""
     return _raw(spark, tables_dir).select(RECORD_ID, "walletid", "walletnumber", "lastmodified",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import mark_to_instant, to_local, try_amount, try_parse_instant
 from tidemark.operators.cursor import DEFAULT_MARK, high_water_mark
-from tidemark.plans.common import EMITTED, RECORD_ID, read_table
+from tidemark.plans.common import EMITTED, RECORD_ID, duck_instant_sql, read_table
 from tidemark.plans.wallets import scd2_history_load, wallet_hash
 from tidemark.sources.schemas import TRANSACTION_RAW_SCHEMA, WALLET_RAW_SCHEMA
 from tidemark.sources.tables import new_run_dir
@@ -49,6 +49,22 @@ def fold_transaction_latest(prev: State | None, batch: DataFrame) -> State:
     return {"state": state, "quarantine": batch.where(F.col("txndetailsid").isNull())}
 
 
+TRANSACTION_STREAM_LATEST_SQL = f"""
+WITH r AS (SELECT *, {duck_instant_sql("lastmodified")} AS lm FROM transactiondetails WHERE txndetailsid IS NOT NULL),
+k AS (SELECT txndetailsid, count(*) AS deliveries, max(_airbyte_emitted_at) AS last_emitted FROM r GROUP BY 1),
+l AS (SELECT *, row_number() OVER (PARTITION BY txndetailsid
+                                   ORDER BY lm DESC NULLS LAST, _airbyte_emitted_at DESC, _airbyte_ab_id DESC) AS rn
+      FROM r)
+SELECT l.txndetailsid, l.transactionstatus, l.walletdetailsid,
+       CASE WHEN regexp_full_match(trim(l.txnrequestedamount_aibyte_transform),
+                                   '[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?')
+            THEN CAST(trim(l.txnrequestedamount_aibyte_transform) AS DOUBLE) END AS txn_amount,
+       CAST(timezone('UTC', l.lm) + INTERVAL 3 HOUR AS TIMESTAMP) AS modified_local,
+       k.deliveries, k.last_emitted
+FROM l JOIN k ON k.txndetailsid = l.txndetailsid WHERE l.rn = 1
+"""
+
+
 def transaction_latest_view(state: State) -> DataFrame:
     s = state["state"]
     return s.select("txndetailsid", "latest.transactionstatus", "latest.walletdetailsid", "latest.txn_amount",
@@ -119,6 +135,16 @@ def fold_hourly_activity(prev: State | None, batch: DataFrame) -> State:
     return {"counts": counts, "pairs": pairs}
 
 
+WALLET_HOURLY_ACTIVITY_SQL = f"""
+WITH r AS (SELECT walletid, _airbyte_emitted_at AS em,
+                  CAST(floor(epoch_us({duck_instant_sql("lastmodified")}) / 3600000000.0) AS BIGINT) * 3600000000 AS w
+           FROM walletdetails)
+SELECT make_timestamptz(w) AS window_start, count(*) AS deliveries, count(DISTINCT walletid) AS wallets,
+       count(*) FILTER (WHERE epoch_us(em) > w + 7200000000) AS late_rows
+FROM r WHERE w IS NOT NULL GROUP BY w
+"""
+
+
 def hourly_activity_view(state: State) -> DataFrame:
     wallets = state["pairs"].groupBy("window_us").agg(F.count(F.lit(1)).alias("wallets"))
     j = state["counts"].join(wallets, "window_us", "left")
