@@ -30,10 +30,11 @@ def read_raw_stream(spark: SparkSession, tables_dir: str, name: str, schema: Str
     """The raw table ``<tables_dir>/<name>.parquet`` (a file or a folder of files) as a stream.
 
     The path is given as a one-match glob so that a table stored as a single
-    file streams as well as a folder of files.
+    file streams as well as a folder (or nested folders) of files.
     """
     path = f"{tables_dir.rstrip('/')}/{name}.parque[t]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .option("recursiveFileLookup", "true").parquet(path))
 
 
 class FoldingSink:
