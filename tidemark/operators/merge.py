@@ -12,7 +12,7 @@ large target is scanned map-side and never shuffled on the broadcast path.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.contracts import ContractViolation, check_keys, fail_when
@@ -43,6 +43,25 @@ def guard_ids(untouched: DataFrame, new_ids: DataFrame, rows: int | None, id_col
          if c == id_col else untouched[c]) for c in untouched.columns])
 
 
+def replace_rows(target: DataFrame, changes: DataFrame, change_rows: int | None, replaces: Column,
+                 id_col: str = "id", limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Next table: target rows whose id a replacing change carries are swapped for the changes.
+
+    ``replaces`` marks the change rows that stand for a stored row (they carry
+    its id); the others are new rows, and the query writing the result fails
+    if one of their ids is already held by a stored row. One map-side join
+    against the broadcast change ids does both, so the large target is read
+    once and never shuffled on the broadcast path. Change ids must be unique.
+    """
+    tags = changes.select(F.col(id_col).alias("_c_id"), replaces.alias("_replaces"))
+    j = target.join(maybe_broadcast(tags, change_rows, limit), target[id_col] == tags["_c_id"], "left")
+    kept = j.where(F.col("_replaces").isNull() | ~F.col("_replaces"))
+    kept = kept.select(*[
+        (fail_when(F.col("_replaces").isNotNull(), f"an {id_col} would be held by two rows", target[c]).alias(c)
+         if c == id_col else target[c]) for c in target.columns])
+    return kept.unionByName(changes, allowMissingColumns=True)
+
+
 def merge_upsert(target: DataFrame, batch: DataFrame, keys: list[str], batch_rows: int | None = None,
                  id_col: str | None = "id", limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Merge ``batch`` into ``target`` on ``keys`` and return the next table (lazy).

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import (
@@ -36,12 +36,12 @@ from tidemark.functions.columns import (
 from tidemark.operators.contracts import check_keys, enforce_contract
 from tidemark.operators.cursor import high_water_mark, incremental_filter
 from tidemark.operators.dedup import delivery_order, latest_per_key
-from tidemark.operators.joins import key_slice, key_slice_null_safe, maybe_broadcast
-from tidemark.operators.merge import guard_ids, merge_upsert
+from tidemark.operators.joins import key_slice, key_slice_null_safe
+from tidemark.operators.merge import merge_upsert, replace_rows
 from tidemark.operators.scd import scd2_change_set, scd2_expired_rows, scd2_new_versions, scd2_refreshed_rows
 from tidemark.plans.common import DEFAULT_RUN_TS, EMITTED, RECORD_ID, read_table
 from tidemark.sources.schemas import WALLET_DIM_SCHEMA
-from tidemark.sources.tables import VersionedTable, new_run_dir, truncate_reload, write_table
+from tidemark.sources.tables import VersionedTable, new_run_dir, truncate_reload
 
 # Business key of a wallet version; refresh and expiry match on both parts.
 WALLET_KEYS = ["walletid", "walletnumber"]
@@ -151,8 +151,7 @@ class WalletRun:
         if dim is None:
             self.slice = None
         else:
-            self.slice = write_table(key_slice(dim, self.staged, WALLET_MATCH_KEYS, self.staged_rows),
-                                     f"{run_dir}/wallets_dim_slice")
+            self.slice = key_slice(dim, self.staged, WALLET_MATCH_KEYS, self.staged_rows)
 
     def _empty(self) -> DataFrame:
         return self.staged.limit(0)
@@ -224,35 +223,31 @@ def scd2_history_load(spark: SparkSession, raw: DataFrame, dim: DataFrame, run_t
     staged, staged_rows = write_counted(stage_wallets(kept, None, run_ts), run_dir, "wallets_latest")
 
     current = dim.where(F.col("currentflag") == F.lit(True))
-    touched = write_table(key_slice_null_safe(current, staged, WALLET_KEYS, staged_rows),
-                          f"{run_dir}/wallets_touched")
-    p = "_s_"
-    s = staged.select(*[F.col(c).alias(f"{p}{c}") for c in staged.columns])
-    cond = (touched["walletid"] == s[f"{p}walletid"]) & touched["walletnumber"].eqNullSafe(s[f"{p}walletnumber"])
-    pairs = touched.join(s, cond, "inner")
-    same = touched["hash_column"].isNotNull() & (touched["hash_column"] == s[f"{p}hash_column"])
-
-    keep_stored = {"id"}
-    updated = pairs.where(same).select(*[
-        (touched[c] if c in keep_stored else
-         F.lit("update") if c == "operation" else s[f"{p}{c}"]).alias(c)
-        for c in WALLET_DIM_SCHEMA.fieldNames()])
-    expired = pairs.where(~same).select(*[
+    live = key_slice_null_safe(current, staged, WALLET_KEYS, staged_rows)
+    p = "_d_"
+    d = live.select(*[F.col(c).alias(f"{p}{c}") for c in live.columns])
+    cond = (staged["walletid"] == d[f"{p}walletid"]) & staged["walletnumber"].eqNullSafe(d[f"{p}walletnumber"])
+    pairs = staged.join(d, cond, "left")
+    stored = d[f"{p}id"].isNotNull()
+    same = stored & d[f"{p}hash_column"].isNotNull() & (d[f"{p}hash_column"] == staged["hash_column"])
+    any_same = F.max(same.cast("int")).over(Window.partitionBy(staged["id"]))
+    first = F.row_number().over(Window.partitionBy(staged["id"]).orderBy(d[f"{p}id"].asc_nulls_first()))
+    tagged = pairs.select("*", same.alias("_same"), stored.alias("_stored"), any_same.alias("_any_same"),
+                          first.alias("_first"))
+    cols = WALLET_DIM_SCHEMA.fieldNames()
+    updated = tagged.where("_same").select(*[
+        (F.col(f"{p}id") if c == "id" else F.lit("update") if c == "operation" else F.col(c)).alias(c)
+        for c in cols])
+    expired = tagged.where(F.col("_stored") & ~F.col("_same")).select(*[
         (F.lit("exp") if c == "operation" else
          F.lit(False) if c == "currentflag" else
          expiry_timestamp(run_ts) if c == "expdate" else
-         load_timestamp(run_ts) if c == "loaddate" else touched[c]).alias(c)
-        for c in WALLET_DIM_SCHEMA.fieldNames()])
-    kept_hash = pairs.where(same).select(s[f"{p}walletid"].alias("walletid"),
-                                         s[f"{p}walletnumber"].alias("walletnumber"))
-    hk = kept_hash.select(F.col("walletid").alias("_k_id"), F.col("walletnumber").alias("_k_no"))
-    added = staged.join(hk, (staged["walletid"] == hk["_k_id"]) & staged["walletnumber"].eqNullSafe(hk["_k_no"]),
-                        "left_anti")
+         load_timestamp(run_ts) if c == "loaddate" else F.col(f"{p}{c}")).alias(c) for c in cols])
+    added = tagged.where((F.col("_any_same") == 0) & (F.col("_first") == 1)).select(*cols)
     changes, change_rows = write_counted(updated.unionByName(expired).unionByName(added), run_dir,
                                          "wallets_history_changes")
-    untouched = dim.join(maybe_broadcast(touched.select("id"), change_rows), "id", "left_anti")
-    untouched = guard_ids(untouched, changes.select("id"), change_rows)
-    return enforce_contract(untouched.unionByName(changes), WALLET_DIM_SCHEMA, "wallets_dimension")
+    nxt = replace_rows(dim, changes, change_rows, F.col("operation") != F.lit("insert"))
+    return enforce_contract(nxt, WALLET_DIM_SCHEMA, "wallets_dimension")
 
 
 def publish(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
