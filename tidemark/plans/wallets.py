@@ -41,7 +41,7 @@ from tidemark.operators.merge import merge_upsert, replace_rows
 from tidemark.operators.scd import scd2_change_set, scd2_expired_rows, scd2_new_versions, scd2_refreshed_rows
 from tidemark.plans.common import DEFAULT_RUN_TS, EMITTED, RECORD_ID, read_table
 from tidemark.sources.schemas import WALLET_DIM_SCHEMA
-from tidemark.sources.tables import VersionedTable, new_run_dir, truncate_reload
+from tidemark.sources.tables import VersionedTable, new_run_dir, spread, truncate_reload
 
 # Business key of a wallet version; refresh and expiry match on both parts.
 WALLET_KEYS = ["walletid", "walletnumber"]
@@ -107,7 +107,7 @@ def stage_wallets(raw: DataFrame, mark: datetime | None, run_ts: datetime,
     Malformed timestamp text fails the query. ``extra_columns`` appends
     further columns computed from the raw row.
     """
-    src = incremental_filter(raw, EMITTED, mark, offset_hours)
+    src = spread(incremental_filter(raw, EMITTED, mark, offset_hours))
     extra = [c.alias(n) for n, c in (extra_columns or {}).items()]
     return src.select(
         wallet_surrogate_id(run_ts).alias("id"),
