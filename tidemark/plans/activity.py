@@ -111,14 +111,32 @@ FROM o WHERE rn > 1 AND prev IS DISTINCT FROM status GROUP BY ALL
 
 
 def wallet_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status changes between consecutive raw deliveries of each wallet."""
+    """Status changes between consecutive raw deliveries of each wallet.
+
+    Deliveries are ordered by modification instant, then emission, then
+    record id. To keep a wallet with very many deliveries from becoming one
+    task, its rows are split by day of modification: a window per
+    (wallet, day) yields the pairs inside a day, and a second window over one
+    summary row per (wallet, day) - its first and last delivery - yields the
+    pairs that cross from one day to the next.
+    """
     raw = read_table(spark, tables_dir, "walletdetails").where(
         F.col("walletid").isNotNull() & F.col("lastmodified").isNotNull()).distinct()
+    lm = try_parse_instant("lastmodified")
     x = raw.select("walletid", normalized_label("walletstatus").alias("status"),
-                   try_parse_instant("lastmodified").alias("_lm"), EMITTED, RECORD_ID)
-    w = Window.partitionBy("walletid").orderBy(F.col("_lm").asc_nulls_first(), F.col(EMITTED), F.col(RECORD_ID))
-    o = x.select("walletid", "status", F.lag("status").over(w).alias("prev"), F.row_number().over(w).alias("rn"))
-    changed = o.where((F.col("rn") > 1) & ~F.col("prev").eqNullSafe(F.col("status")))
+                   F.struct(lm.alias("lm"), F.col(EMITTED).alias("em"), F.col(RECORD_ID).alias("ab")).alias("pos"),
+                   F.floor(F.unix_micros(lm) / F.lit(86_400_000_000)).alias("day"))
+    in_day = Window.partitionBy("walletid", "day").orderBy("pos")
+    inner = x.select("walletid", F.lag("status").over(in_day).alias("prev"), "status",
+                     F.row_number().over(in_day).alias("rn")).where(F.col("rn") > 1)
+    days = x.groupBy("walletid", "day").agg(F.min(F.struct("pos", "status")).alias("first"),
+                                            F.max(F.struct("pos", "status")).alias("last"))
+    by_day = Window.partitionBy("walletid").orderBy(F.col("day").asc_nulls_first())
+    across = days.select("walletid", F.lag("last.status").over(by_day).alias("prev"),
+                         F.col("first.status").alias("status"), F.row_number().over(by_day).alias("rn")) \
+        .where(F.col("rn") > 1)
+    pairs = inner.unionByName(across)
+    changed = pairs.where(~F.col("prev").eqNullSafe(F.col("status")))
     return changed.groupBy(F.col("prev").alias("from_status"), F.col("status").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("walletid").alias("wallets"))
 
