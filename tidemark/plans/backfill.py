@@ -138,7 +138,7 @@ def transaction_chunk(raw: DataFrame, prev: DataFrame | None, first_us: int, lo_
 
 
 def transaction_backfill(spark: SparkSession, raw: DataFrame, first_day: date, last_day: date, root: str,
-                         chunk_days: int = 15) -> DataFrame:
+                         chunk_days: int = 30) -> DataFrame:
     """Replay daily type 1 runs from ``first_day`` to ``last_day`` into the versioned table at ``root``.
 
     Each chunk of days is published with its last day as note; when the table
