@@ -27,6 +27,31 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import expiry_timestamp, load_timestamp, update_counter
 
 
+def current_rows(dim: DataFrame) -> DataFrame:
+    """Live versions: rows whose currentflag is true (false and NULL are out)."""
+    return dim.where(F.col("currentflag") == F.lit(True))
+
+
+def newer_load(staged_loaddate: Column, stored_loaddate: Column) -> Column:
+    """A staged row may overwrite a stored one only if its load time is strictly later."""
+    return staged_loaddate > stored_loaddate
+
+
+def hash_equal(stored: Column, staged: Column) -> Column:
+    """Unchanged tracked attributes; a NULL stored hash is neither equal nor different."""
+    return stored.isNotNull() & (stored == staged)
+
+
+def hash_changed(stored: Column, staged: Column) -> Column:
+    """Changed tracked attributes; a NULL hash on either side is neither equal nor different."""
+    return stored.isNotNull() & staged.isNotNull() & (stored != staged)
+
+
+def empty_like(df: DataFrame) -> DataFrame:
+    """A typed, empty frame with ``df``'s schema that the optimizer knows to be empty."""
+    return df.limit(0)
+
+
 def _eq(left: DataFrame, right: DataFrame, keys: list[str], prefix: str) -> Column:
     cond = None
     for k in keys:
@@ -58,7 +83,7 @@ def scd1_updated_rows(stg: DataFrame, dim: DataFrame, keys: list[str], run_ts: d
     """
     p = "_d_"
     d = _prefixed(dim, [*keys, "id", "loaddate", counter_col], p)
-    j = stg.join(d, _eq(stg, d, keys, p), "inner").where(stg["loaddate"] > d[f"{p}loaddate"])
+    j = stg.join(d, _eq(stg, d, keys, p), "inner").where(newer_load(stg["loaddate"], d[f"{p}loaddate"]))
     cols = []
     for c in stg.columns:
         if c == "id":
@@ -108,7 +133,7 @@ def scd2_new_versions(stg: DataFrame, dim: DataFrame, match_keys: list[str],
     d = _prefixed(dim, [*match_keys, hash_col, "currentflag"], p)
     j = stg.join(d, _eq(stg, d, match_keys, p), "left")
     unknown = d[f"{p}{match_keys[0]}"].isNull()
-    changed = (d[f"{p}{hash_col}"] != stg[hash_col]) & (d[f"{p}currentflag"] == F.lit(True))
+    changed = hash_changed(d[f"{p}{hash_col}"], stg[hash_col]) & (d[f"{p}currentflag"] == F.lit(True))
     return j.where(unknown | changed).select(*[stg[c] for c in stg.columns])
 
 
@@ -122,10 +147,9 @@ def scd2_refreshed_rows(stg: DataFrame, dim: DataFrame, keys: list[str], run_ts:
     p = "_d_"
     d = _prefixed(dim, [*keys, "id", hash_col, "operation", "loaddate"], p)
     j = stg.join(d, _eq(stg, d, keys, p), "inner").where(
-        d[f"{p}{hash_col}"].isNotNull()
-        & (d[f"{p}{hash_col}"] == stg[hash_col])
+        hash_equal(d[f"{p}{hash_col}"], stg[hash_col])
         & (d[f"{p}operation"] != F.lit("exp"))
-        & (stg["loaddate"] > d[f"{p}loaddate"])
+        & newer_load(stg["loaddate"], d[f"{p}loaddate"])
     )
     overrides = {
         "id": d[f"{p}id"],
@@ -150,9 +174,8 @@ def scd2_expired_rows(stg: DataFrame, dim: DataFrame, keys: list[str], run_ts: d
     s = _prefixed(stg, [*keys, hash_col, "loaddate"], p)
     j = dim.join(s, _eq(dim, s, keys, p), "inner").where(
         (dim["currentflag"] == F.lit(True))
-        & dim[hash_col].isNotNull() & s[f"{p}{hash_col}"].isNotNull()
-        & (dim[hash_col] != s[f"{p}{hash_col}"])
-        & (s[f"{p}loaddate"] > dim["loaddate"])
+        & hash_changed(dim[hash_col], s[f"{p}{hash_col}"])
+        & newer_load(s[f"{p}loaddate"], dim["loaddate"])
     )
     overrides = {
         "operation": F.lit("exp"),

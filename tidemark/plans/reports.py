@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import local_wall_time, normalized_label, ntz_literal
 from tidemark.operators.dedup import latest_per_key
+from tidemark.operators.scd import current_rows
 from tidemark.plans.common import DEFAULT_RUN_TS, read_table
 
 
@@ -36,11 +37,6 @@ def _txns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "transactions_dimension")
 
 
-def current_rows(dim: DataFrame) -> DataFrame:
-    """Live versions: rows whose currentflag is true (false and NULL are out)."""
-    return dim.where(F.col("currentflag") == F.lit(True))
-
-
 def live_wallet_version(wallets: DataFrame) -> DataFrame:
     """One current version per non-NULL walletid: the latest loaddate, then the largest id."""
     cur = current_rows(wallets).where(F.col("walletid").isNotNull())

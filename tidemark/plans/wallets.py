@@ -38,7 +38,15 @@ from tidemark.operators.cursor import high_water_mark, incremental_filter
 from tidemark.operators.dedup import delivery_order, latest_per_key
 from tidemark.operators.joins import key_slice, key_slice_null_safe
 from tidemark.operators.merge import merge_upsert, replace_rows
-from tidemark.operators.scd import scd2_change_set, scd2_expired_rows, scd2_new_versions, scd2_refreshed_rows
+from tidemark.operators.scd import (
+    current_rows,
+    empty_like,
+    hash_equal,
+    scd2_change_set,
+    scd2_expired_rows,
+    scd2_new_versions,
+    scd2_refreshed_rows,
+)
 from tidemark.plans.common import DEFAULT_RUN_TS, EMITTED, RECORD_ID, read_table
 from tidemark.sources.schemas import WALLET_DIM_SCHEMA
 from tidemark.sources.tables import VersionedTable, new_run_dir, spread, truncate_reload
@@ -154,7 +162,7 @@ class WalletRun:
             self.slice = key_slice(dim, self.staged, WALLET_MATCH_KEYS, self.staged_rows)
 
     def _empty(self) -> DataFrame:
-        return self.staged.limit(0)
+        return empty_like(self.staged)
 
     def new_versions(self) -> DataFrame:
         if self.slice is None:
@@ -222,14 +230,13 @@ def scd2_history_load(spark: SparkSession, raw: DataFrame, dim: DataFrame, run_t
     kept = latest_per_key(inc, WALLET_KEYS, delivery_order(try_parse_instant("lastmodified")))
     staged, staged_rows = write_counted(stage_wallets(kept, None, run_ts), run_dir, "wallets_latest")
 
-    current = dim.where(F.col("currentflag") == F.lit(True))
-    live = key_slice_null_safe(current, staged, WALLET_KEYS, staged_rows)
+    live = key_slice_null_safe(current_rows(dim), staged, WALLET_KEYS, staged_rows)
     p = "_d_"
     d = live.select(*[F.col(c).alias(f"{p}{c}") for c in live.columns])
     cond = (staged["walletid"] == d[f"{p}walletid"]) & staged["walletnumber"].eqNullSafe(d[f"{p}walletnumber"])
     pairs = staged.join(d, cond, "left")
     stored = d[f"{p}id"].isNotNull()
-    same = stored & d[f"{p}hash_column"].isNotNull() & (d[f"{p}hash_column"] == staged["hash_column"])
+    same = stored & hash_equal(d[f"{p}hash_column"], staged["hash_column"])
     any_same = F.max(same.cast("int")).over(Window.partitionBy(staged["id"]))
     first = F.row_number().over(Window.partitionBy(staged["id"]).orderBy(d[f"{p}id"].asc_nulls_first()))
     tagged = pairs.select("*", same.alias("_same"), stored.alias("_stored"), any_same.alias("_any_same"),
