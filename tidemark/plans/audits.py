@@ -45,13 +45,18 @@ def transaction_checks() -> list[Check]:
             + [("clientdetails", "bad_json", is_json_object("clientdetails"))])
 
 
-def failed_checks(raw: DataFrame, checks: list[Check], key_col: str) -> DataFrame:
-    """One row per (raw row, failed check): record id, business key, column, reason, value."""
+def failed_checks(raw: DataFrame, checks: list[Check], key_col: str, carry: list[Column] | None = None) -> DataFrame:
+    """One row per (raw row, failed check): record id, business key, column, reason, value.
+
+    ``carry`` adds columns computed from the raw row (e.g. its emission day).
+    """
+    carry = carry or []
     items = F.array(*[F.struct(F.lit(c).alias("column"), F.lit(r).alias("reason"),
                                F.col(c).alias("value"), (F.col(c).isNotNull() & ~ok).alias("failed"))
                       for c, r, ok in checks])
-    x = raw.select(RECORD_ID, key_col, F.explode(items).alias("chk")).where(F.col("chk.failed"))
-    return x.select(RECORD_ID, key_col, "chk.column", "chk.reason", "chk.value")
+    x = raw.select(RECORD_ID, key_col, *carry, F.explode(items).alias("chk")).where(F.col("chk.failed"))
+    return x.select(RECORD_ID, key_col, *[F.col(n) for n in x.columns if n not in (RECORD_ID, key_col, "chk")],
+                    "chk.column", "chk.reason", "chk.value")
 
 
 def passes_checks(checks: list[Check]) -> Column:
@@ -79,6 +84,23 @@ def transaction_raw_validation(spark: SparkSession, tables_dir: str, quarantine_
     return write_table(bad, quarantine_dir) if quarantine_dir else bad
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed checks of both raw tables per UTC emission day, column and reason, to watch feed quality.
+
+    Columns: table_name, day, column, reason, rows (failed checks) and
+    distinct_values (distinct failing texts).
+    """
+    day = F.to_date(F.timestamp_add("MICROSECOND", F.unix_micros(EMITTED),
+                                    F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))).alias("day")
+    out = []
+    for name, key, checks in (("walletdetails", "walletid", wallet_checks()),
+                              ("transactiondetails", "txndetailsid", transaction_checks())):
+        bad = failed_checks(read_table(spark, tables_dir, name), checks, key, carry=[day])
+        out.append(bad.select(F.lit(name).alias("table_name"), "day", "column", "reason", "value"))
+    return out[0].unionByName(out[1]).groupBy("table_name", "day", "column", "reason").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("value").alias("distinct_values"))
+
+
 _EXPECTED_RAW = {
     "walletdetails": StructType([f for f in WALLET_RAW_SCHEMA.fields if f.name != RECORD_ID]),
     "transactiondetails": StructType([f for f in TRANSACTION_RAW_SCHEMA.fields if f.name != RECORD_ID]),
