@@ -58,12 +58,21 @@ def test_wallet_streams_resume_after_restart(spark, scratch):
 def test_replayed_epoch_is_not_counted_twice(spark, scratch):
     src = data_dir("sf0.01")
     raw = spark.read.parquet(os.path.join(src, "transactiondetails.parquet"))
-    sink = jobs.FoldingSink(spark, os.path.join(scratch, "replay"), jobs.fold_transaction_latest)
-    sink(raw, 0)
-    sink(raw, 0)
-    once = jobs.FoldingSink(spark, os.path.join(scratch, "once"), jobs.fold_transaction_latest)
-    once(raw, 0)
-    assert rows_of_spark(jobs.transaction_latest_view(sink.current())) == \
-        rows_of_spark(jobs.transaction_latest_view(once.current()))
-    quarantined = jobs.quarantined_rows(sink)
-    assert quarantined.count() == raw.where("txndetailsid IS NULL").count()
+    state = raw.where("txndetailsid IS NOT NULL").groupBy("txndetailsid").agg(F.count(F.lit(1)).alias("n"))
+    sink = jobs.UpsertLog(spark, os.path.join(scratch, "replay"), ["txndetailsid"])
+    sink(state, 0)
+    sink(state, 0)
+    sink(state.where("n > 1").withColumn("n", F.col("n") * 10), 1)
+    got = {r["txndetailsid"]: r["n"] for r in sink.read().collect()}
+    want = {r["txndetailsid"]: (r["n"] * 10 if r["n"] > 1 else r["n"]) for r in state.collect()}
+    assert got == want
+    sink.compact()
+    assert {r["txndetailsid"]: r["n"] for r in sink.read().collect()} == want
+
+
+def test_null_keys_are_quarantined(spark, scratch):
+    src = data_dir("odd")
+    root = os.path.join(scratch, "q")
+    jobs.transaction_stream_latest(spark, src, root)
+    raw = spark.read.parquet(os.path.join(src, "transactiondetails.parquet"))
+    assert jobs.quarantined_rows(spark, root).count() == raw.where("txndetailsid IS NULL").count() > 0

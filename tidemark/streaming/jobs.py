@@ -5,9 +5,13 @@
 * wallet_hourly_activity_stream - wallet changes per hour of modification time, late rows counted;
 * wallet_stream_scd2 - each micro-batch applied to the wallet dimension as a type 2 load.
 
-All keep their state in a :class:`FoldingSink`, so results do not depend on
-how rows are split into micro-batches and survive restarts. No watermark is
-used: late rows must still be counted, so no state is ever dropped.
+The latest-state and hourly streams keep their aggregates in Spark's state
+store and upsert only the keys each micro-batch touched into an
+:class:`UpsertLog`; distinct pairs and quarantined rows go to exactly-once
+file sinks. The type 2 stream folds each micro-batch into the published
+dimension with a :class:`FoldingSink`. All results are independent of how
+rows are split into micro-batches and survive restarts through checkpoints.
+No watermark is used: late rows must still be counted, so no state is dropped.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark.functions.columns import mark_to_instant, to_local, try_amount, try_parse_instant
 from tidemark.operators.cursor import DEFAULT_MARK, high_water_mark
@@ -23,7 +28,8 @@ from tidemark.plans.common import EMITTED, RECORD_ID, duck_instant_sql, read_tab
 from tidemark.plans.wallets import scd2_history_load, wallet_hash
 from tidemark.sources.schemas import TRANSACTION_RAW_SCHEMA, WALLET_RAW_SCHEMA
 from tidemark.sources.tables import new_run_dir
-from tidemark.streaming.sinks import FoldingSink, State, part, read_raw_stream, sum_counts, union_parts
+from tidemark.streaming.sinks import FoldingSink, State, read_raw_stream
+from tidemark.streaming.upsert_log import EPOCH, UpsertLog, run_available
 
 HOUR_US = 3_600_000_000
 
@@ -34,19 +40,22 @@ def _delivery_order() -> list:
 
 # ------------------------------------------------------------- transactions
 
-def fold_transaction_latest(prev: State | None, batch: DataFrame) -> State:
-    """Fold raw transaction rows into (latest delivery, deliveries, last emission) per key."""
-    keyed = batch.where(F.col("txndetailsid").isNotNull())
+def _checkpoint(root: str, name: str) -> str:
+    return f"{root}/_checkpoint/{name}"
+
+
+def _with_epoch(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField(EPOCH, LongType(), True)])
+
+
+def transaction_latest_state(stream: DataFrame) -> DataFrame:
+    """Streaming aggregation: latest delivery, deliveries and last emission per non-NULL key."""
     latest = F.struct(*_delivery_order(), F.col("transactionstatus"), F.col("walletdetailsid"),
                       try_amount("txnrequestedamount_aibyte_transform").alias("txn_amount"),
                       to_local(try_parse_instant("lastmodified")).alias("modified_local"))
-    now = keyed.groupBy("txndetailsid").agg(F.max(latest).alias("latest"), F.count(F.lit(1)).alias("deliveries"),
-                                            F.max(EMITTED).alias("last_emitted"))
-    both = union_parts([part(prev, "state"), now])
-    state = both.groupBy("txndetailsid").agg(F.max("latest").alias("latest"),
-                                             F.sum("deliveries").alias("deliveries"),
-                                             F.max("last_emitted").alias("last_emitted"))
-    return {"state": state, "quarantine": batch.where(F.col("txndetailsid").isNull())}
+    return stream.where(F.col("txndetailsid").isNotNull()).groupBy("txndetailsid").agg(
+        F.max(latest).alias("latest"), F.count(F.lit(1)).alias("deliveries"),
+        F.max(EMITTED).alias("last_emitted"))
 
 
 TRANSACTION_STREAM_LATEST_SQL = f"""
@@ -65,26 +74,36 @@ FROM l JOIN k ON k.txndetailsid = l.txndetailsid WHERE l.rn = 1
 """
 
 
-def transaction_latest_view(state: State) -> DataFrame:
-    s = state["state"]
-    return s.select("txndetailsid", "latest.transactionstatus", "latest.walletdetailsid", "latest.txn_amount",
-                    "latest.modified_local", F.col("deliveries").cast("bigint").alias("deliveries"), "last_emitted")
+def transaction_latest_view(state: DataFrame) -> DataFrame:
+    return state.select("txndetailsid", "latest.transactionstatus", "latest.walletdetailsid", "latest.txn_amount",
+                        "latest.modified_local", F.col("deliveries").cast("bigint").alias("deliveries"),
+                        "last_emitted")
 
 
 def transaction_stream_latest(spark: SparkSession, tables_dir: str, sink_root: str | None = None) -> DataFrame:
-    """Read raw transactions as a stream and keep the latest state of every transaction key."""
-    sink = FoldingSink(spark, sink_root or new_run_dir(spark, "transaction_stream_latest"), fold_transaction_latest)
-    state = sink.run(read_raw_stream(spark, tables_dir, "transactiondetails", TRANSACTION_RAW_SCHEMA))
-    return transaction_latest_view(state)
+    """Read raw transactions as a stream and keep the latest state of every transaction key.
+
+    The state store keeps one aggregate row per key; each micro-batch upserts
+    only the keys it touched into the sink. Rows with a NULL key go to an
+    append-only quarantine (an exactly-once file sink) instead.
+    """
+    root = sink_root or new_run_dir(spark, "transaction_stream_latest")
+    stream = read_raw_stream(spark, tables_dir, "transactiondetails", TRANSACTION_RAW_SCHEMA)
+    state = transaction_latest_state(stream)
+    sink = UpsertLog(spark, f"{root}/latest", ["txndetailsid"])
+    run_available(state.writeStream.outputMode("update").foreachBatch(sink)
+                  .option("checkpointLocation", _checkpoint(root, "latest")))
+    run_available(stream.where(F.col("txndetailsid").isNull()).writeStream.format("parquet")
+                  .option("path", f"{root}/quarantine").option("checkpointLocation", _checkpoint(root, "quarantine")))
+    current = sink.read(_with_epoch(state.schema))
+    if current is None:
+        current = spark.createDataFrame([], state.schema)
+    return transaction_latest_view(current)
 
 
-def quarantined_rows(sink: FoldingSink) -> DataFrame | None:
-    """NULL-key rows of every published epoch (the latest publication of each epoch)."""
-    latest_by_epoch = {}
-    for row in sink.log_rows():
-        latest_by_epoch[row["note"]] = row["path"]
-    parts = [sink.read_version(p)["quarantine"] for p in latest_by_epoch.values()]
-    return union_parts(parts)
+def quarantined_rows(spark: SparkSession, sink_root: str) -> DataFrame:
+    """Raw rows with a NULL key that the transaction stream set aside."""
+    return spark.read.schema(TRANSACTION_RAW_SCHEMA).parquet(f"{sink_root}/quarantine")
 
 
 # ------------------------------------------------------------------ wallets
@@ -92,47 +111,58 @@ def quarantined_rows(sink: FoldingSink) -> DataFrame | None:
 WALLET_KEY = ["walletid", "walletnumber"]
 
 
-def fold_wallet_latest(prev: State | None, batch: DataFrame) -> State:
-    """Fold raw wallet rows into the latest delivery and deliveries per key, plus the distinct hashes."""
-    keyed = batch.where(F.col("walletid").isNotNull())
+def wallet_latest_state(stream: DataFrame) -> DataFrame:
+    """Streaming aggregation: latest delivery and deliveries per (walletid, walletnumber)."""
     latest = F.struct(*_delivery_order(), F.col("walletstatus"), F.col("displayname"),
                       wallet_hash().alias("hash_column"))
-    now = keyed.groupBy(*WALLET_KEY).agg(F.max(latest).alias("latest"), F.count(F.lit(1)).alias("deliveries"))
-    state = union_parts([part(prev, "state"), now]).groupBy(*WALLET_KEY).agg(
-        F.max("latest").alias("latest"), F.sum("deliveries").alias("deliveries"))
-    hashes = union_parts([part(prev, "hashes"), keyed.select(*WALLET_KEY, wallet_hash().alias("hash_column"))])
-    return {"state": state, "hashes": hashes.distinct()}
+    return stream.where(F.col("walletid").isNotNull()).groupBy(*WALLET_KEY).agg(
+        F.max(latest).alias("latest"), F.count(F.lit(1)).alias("deliveries"))
 
 
-def wallet_latest_view(state: State) -> DataFrame:
-    s = state["state"]
-    h = state["hashes"].groupBy(*WALLET_KEY).agg(F.count(F.lit(1)).alias("states"))
+def wallet_latest_view(state: DataFrame, hashes: DataFrame) -> DataFrame:
+    h = hashes.groupBy(*WALLET_KEY).agg(F.count(F.lit(1)).alias("states"))
     h = h.select(F.col("walletid").alias("_h_id"), F.col("walletnumber").alias("_h_no"), "states")
-    j = s.join(h, (s["walletid"] == h["_h_id"]) & s["walletnumber"].eqNullSafe(h["_h_no"]), "left")
+    j = state.join(h, (state["walletid"] == h["_h_id"]) & state["walletnumber"].eqNullSafe(h["_h_no"]), "left")
     return j.select("walletid", "walletnumber", "latest.walletstatus", "latest.displayname", "latest.hash_column",
                     F.col("deliveries").cast("bigint").alias("deliveries"),
                     F.coalesce("states", F.lit(0)).cast("bigint").alias("states"))
 
 
 def wallet_stream_latest(spark: SparkSession, tables_dir: str, sink_root: str | None = None) -> DataFrame:
-    """Read raw wallets as a stream and keep the latest state and change count of every wallet key."""
-    sink = FoldingSink(spark, sink_root or new_run_dir(spark, "wallet_stream_latest"), fold_wallet_latest)
-    return wallet_latest_view(sink.run(read_raw_stream(spark, tables_dir, "walletdetails", WALLET_RAW_SCHEMA)))
+    """Read raw wallets as a stream and keep the latest state and change count of every wallet key.
 
-
-def fold_hourly_activity(prev: State | None, batch: DataFrame) -> State:
-    """Fold raw wallet rows into per-hour deliveries and late rows, plus distinct (hour, wallet) pairs."""
+    Distinct (key, hash) pairs are found by a streaming de-duplication whose
+    new pairs append to an exactly-once file sink; the change count is their
+    number per key.
+    """
+    root = sink_root or new_run_dir(spark, "wallet_stream_latest")
+    stream = read_raw_stream(spark, tables_dir, "walletdetails", WALLET_RAW_SCHEMA)
+    state = wallet_latest_state(stream)
+    sink = UpsertLog(spark, f"{root}/latest", WALLET_KEY)
+    run_available(state.writeStream.outputMode("update").foreachBatch(sink)
+                  .option("checkpointLocation", _checkpoint(root, "latest")))
+    pairs = stream.where(F.col("walletid").isNotNull()).select(*WALLET_KEY, wallet_hash().alias("hash_column")) \
+        .dropDuplicates()
+    run_available(pairs.writeStream.format("parquet").option("path", f"{root}/hashes")
+                  .option("checkpointLocation", _checkpoint(root, "hashes")))
+    current = sink.read(_with_epoch(state.schema))
+    if current is None:
+        current = spark.createDataFrame([], state.schema)
+    return wallet_latest_view(current, spark.read.schema(pairs.schema).parquet(f"{root}/hashes"))
+
+
+def hourly_rows(stream: DataFrame) -> DataFrame:
+    """Raw wallet rows with the start (epoch microseconds) of their modification hour."""
     us = F.unix_micros(try_parse_instant("lastmodified"))
-    start_us = F.floor(us / F.lit(HOUR_US)) * F.lit(HOUR_US)
-    rows = batch.select(start_us.cast("bigint").alias("window_us"), "walletid", EMITTED).where(
-        F.col("window_us").isNotNull())
+    start_us = (F.floor(us / F.lit(HOUR_US)) * F.lit(HOUR_US)).cast("bigint")
+    return stream.select(start_us.alias("window_us"), "walletid", EMITTED).where(F.col("window_us").isNotNull())
+
+
+def hourly_counts(rows: DataFrame) -> DataFrame:
+    """Deliveries per hour window, and those emitted more than an hour after the window closed."""
     late = F.unix_micros(F.col(EMITTED)) > F.col("window_us") + F.lit(2 * HOUR_US)
-    now = rows.groupBy("window_us").agg(F.count(F.lit(1)).alias("deliveries"),
-                                        F.count(F.when(late, 1)).alias("late_rows"))
-    counts = sum_counts(union_parts([part(prev, "counts"), now]), ["window_us"], ["deliveries", "late_rows"], [])
-    pairs = union_parts([part(prev, "pairs"),
-                         rows.where(F.col("walletid").isNotNull()).select("window_us", "walletid")]).distinct()
-    return {"counts": counts, "pairs": pairs}
+    return rows.groupBy("window_us").agg(F.count(F.lit(1)).alias("deliveries"),
+                                         F.count(F.when(late, 1)).alias("late_rows"))
 
 
 WALLET_HOURLY_ACTIVITY_SQL = f"""
@@ -145,9 +175,9 @@ FROM r WHERE w IS NOT NULL GROUP BY w
 """
 
 
-def hourly_activity_view(state: State) -> DataFrame:
-    wallets = state["pairs"].groupBy("window_us").agg(F.count(F.lit(1)).alias("wallets"))
-    j = state["counts"].join(wallets, "window_us", "left")
+def hourly_activity_view(counts: DataFrame, pairs: DataFrame) -> DataFrame:
+    wallets = pairs.groupBy("window_us").agg(F.count(F.lit(1)).alias("wallets"))
+    j = counts.join(wallets, "window_us", "left")
     return j.select(F.timestamp_micros("window_us").alias("window_start"),
                     F.col("deliveries").cast("bigint").alias("deliveries"),
                     F.coalesce("wallets", F.lit(0)).cast("bigint").alias("wallets"),
@@ -155,10 +185,25 @@ def hourly_activity_view(state: State) -> DataFrame:
 
 
 def wallet_hourly_activity_stream(spark: SparkSession, tables_dir: str, sink_root: str | None = None) -> DataFrame:
-    """Wallet changes per UTC hour of modification time, with rows that arrived over an hour late."""
-    sink = FoldingSink(spark, sink_root or new_run_dir(spark, "wallet_hourly_activity_stream"),
-                       fold_hourly_activity)
-    return hourly_activity_view(sink.run(read_raw_stream(spark, tables_dir, "walletdetails", WALLET_RAW_SCHEMA)))
+    """Wallet changes per UTC hour of modification time, with rows that arrived over an hour late.
+
+    No watermark is set, because late rows must still be counted: window
+    counts stay in the state store and every batch upserts the windows it
+    touched; distinct (window, wallet) pairs append to a file sink.
+    """
+    root = sink_root or new_run_dir(spark, "wallet_hourly_activity_stream")
+    rows = hourly_rows(read_raw_stream(spark, tables_dir, "walletdetails", WALLET_RAW_SCHEMA))
+    counts = hourly_counts(rows)
+    sink = UpsertLog(spark, f"{root}/counts", ["window_us"])
+    run_available(counts.writeStream.outputMode("update").foreachBatch(sink)
+                  .option("checkpointLocation", _checkpoint(root, "counts")))
+    pairs = rows.where(F.col("walletid").isNotNull()).select("window_us", "walletid").dropDuplicates()
+    run_available(pairs.writeStream.format("parquet").option("path", f"{root}/pairs")
+                  .option("checkpointLocation", _checkpoint(root, "pairs")))
+    current = sink.read(_with_epoch(counts.schema))
+    if current is None:
+        current = spark.createDataFrame([], counts.schema)
+    return hourly_activity_view(current, spark.read.schema(pairs.schema).parquet(f"{root}/pairs"))
 
 
 # ------------------------------------------------------------ type 2 stream
