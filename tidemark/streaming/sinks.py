@@ -15,7 +15,6 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.sources.tables import VersionedTable, read_or_none
@@ -85,23 +84,3 @@ class FoldingSink:
             writer = writer.queryName(query_name)
         writer.start().awaitTermination()
         return self.current()
-
-
-def union_parts(parts: list[DataFrame | None]) -> DataFrame | None:
-    """Bag union of the frames that exist."""
-    present = [p for p in parts if p is not None]
-    if not present:
-        return None
-    out = present[0]
-    for p in present[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def part(state: State | None, name: str) -> DataFrame | None:
-    return None if state is None else state.get(name)
-
-
-def sum_counts(df: DataFrame, keys: list[str], sums: list[str], maxes: list[str]) -> DataFrame:
-    """Re-aggregate partial states: sum the counts, keep the maximum of the max columns."""
-    return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums], *[F.max(c).alias(c) for c in maxes])
