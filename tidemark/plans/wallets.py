@@ -156,6 +156,7 @@ class WalletRun:
         self.mark = mark
         self.staged, self.staged_rows = write_counted(stage_wallets(raw, mark, run_ts), run_dir, "wallets_stg",
                                                       check_staged_ids)
+        self.staged_checked = check_staged_ids
         if dim is None:
             self.slice = None
         else:
@@ -180,7 +181,14 @@ class WalletRun:
         return scd2_expired_rows(self.staged, self.slice, WALLET_KEYS, self.run_ts)
 
     def change_set(self) -> DataFrame:
-        """Refreshed, expired and new rows, stored and checked (schema, NULL and repeated ids)."""
+        """Refreshed, expired and new rows, stored and checked (schema, NULL and repeated ids).
+
+        Without a dimension every staged row is a new version: the change set
+        is the stored, already checked batch, so it is not stored again.
+        """
+        if self.slice is None and self.staged_checked:
+            self.changes, self.change_rows = self.staged, self.staged_rows
+            return self.changes
         parts = scd2_change_set(self.refreshed(), self.expired(), self.new_versions())
         self.changes, self.change_rows = write_counted(parts, self.run_dir, "wallets_changes")
         return self.changes
