@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
-from tidemark.plans import activity, audits, backfill, quality, reports, wallets
+from tidemark.plans import activity, audits, backfill, quality, reports, transactions, wallets
 from tidemark.streaming import jobs as streams
 
 CASES = [
@@ -52,3 +53,23 @@ CASES = [
 def test_matches_reference_sql(spark, fn, sql, scale):
     tables = data_dir(scale)
     assert_same(fn(spark, tables), duck(tables), sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_latest_upsert_matches_reference_sql(spark, scale):
+    tables = data_dir(scale)
+    out = transactions.transaction_latest_upsert(spark, tables)
+    run_inserted = (F.col("operation") == "insert") & (F.col("loaddate") == F.lit("2026-05-01 03:00:00").cast("timestamp_ntz"))
+    masked = out.withColumn("id", F.when(run_inserted, F.lit(None).cast("string")).otherwise(F.col("id")))
+    assert_same(masked, duck(tables), transactions.LATEST_UPSERT_MASKED_SQL)
+    assert out.select("id").distinct().count() == out.count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_staging_and_new_rows_match_reference_sql(spark, scale):
+    tables = data_dir(scale)
+    con = duck(tables)
+    staged = transactions.transaction_staging(spark, tables)
+    assert_same(staged.withColumn("id", F.lit(None).cast("string")), con, transactions.STAGING_MASKED_SQL)
+    new = transactions.transaction_new_rows(spark, tables)
+    assert_same(new.withColumn("id", F.lit(None).cast("string")), con, transactions.NEW_ROWS_MASKED_SQL)
