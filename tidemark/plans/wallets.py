@@ -47,7 +47,7 @@ from tidemark.operators.scd import (
     scd2_new_versions,
     scd2_refreshed_rows,
 )
-from tidemark.plans.common import DEFAULT_RUN_TS, EMITTED, RECORD_ID, read_table
+from tidemark.plans.common import DEFAULT_RUN_TS, EMITTED, RECORD_ID, duck_instant_sql, read_table
 from tidemark.sources.schemas import WALLET_DIM_SCHEMA
 from tidemark.sources.tables import VersionedTable, new_run_dir, spread, truncate_reload
 
@@ -346,6 +346,29 @@ def wallet_scd2_history_load(spark: SparkSession, tables_dir: str, run_ts: datet
     return publish(spark, nxt, target_root or f"{run_dir}/wallets_dimension")
 
 
+def _duck_local(col: str) -> str:
+    return f"CAST(timezone('UTC', {duck_instant_sql(col)}) + INTERVAL 3 HOUR AS TIMESTAMP)"
+
+
+# The staged wallet increment of a run at 2026-05-01 00:00 UTC with hash_column
+# left NULL (it needs canonical JSON, checked separately).
+WALLET_STAGING_MASKED_SQL = f"""
+WITH m AS (SELECT coalesce(max(loaddate), TIMESTAMP '1900-01-01') AS mark FROM wallets_dimension),
+inc AS (SELECT w.* FROM walletdetails w, m WHERE _airbyte_emitted_at > timezone('UTC', m.mark - INTERVAL 3 HOUR))
+SELECT md5(coalesce(walletid, '') || '-' || coalesce(walletnumber, '') || '-' || coalesce(lastmodified, '')
+           || '-' || '2026-05-01 00:00:00+00') AS id,
+       'insert' AS operation, true AS currentflag, CAST(NULL AS TIMESTAMPTZ) AS expdate, walletid, walletnumber,
+       CAST(NULL AS VARCHAR) AS hash_column,
+       {", ".join(f"{_duck_local(raw)} AS {name}" for name, raw in WALLET_LOCAL_TIMES)},
+       3 AS utc,
+       {", ".join(f"{raw} AS {name}" for name, raw in WALLET_ATTRIBUTES)},
+       CASE WHEN starts_with(ltrim(registeredby), '{{') AND json_valid(registeredby)
+            THEN json_extract_string(registeredby, '$.userId') END AS registeredby,
+       TIMESTAMP '2026-05-01 03:00:00' AS loaddate
+FROM inc
+"""
+
+
 def wallet_row_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change fingerprint of every raw wallet row."""
     return _raw(spark, tables_dir).select(RECORD_ID, "walletid", "walletnumber", wallet_hash().alias("hash_column"))
