@@ -52,10 +52,12 @@ def burst_wallets(spark: SparkSession, tables_dir: str, top: int = 20, window_mi
     [t, t + window) are counted. To keep one busy wallet from becoming one
     task, a wallet's rows are split by day; each day also receives a copy of
     the next day's first window of rows, which is all a window starting late
-    in the day can reach.
+    in the day can reach. ``transactions`` counts all of the wallet's rows,
+    those without a creation time included; only the ``top`` wallets' rows
+    are counted, against their broadcast ids.
     """
-    t = read_table(spark, tables_dir, "transactions_dimension").where(
-        F.col("walletdetailsid").isNotNull() & F.col("transaction_createdat_local").isNotNull())
+    dim = read_table(spark, tables_dir, "transactions_dimension").where(F.col("walletdetailsid").isNotNull())
+    t = dim.where(F.col("transaction_createdat_local").isNotNull())
     width = window_minutes * 60_000_000
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     us = F.timestamp_diff("MICROSECOND", epoch, F.col("transaction_createdat_local"))
@@ -69,14 +71,15 @@ def burst_wallets(spark: SparkSession, tables_dir: str, top: int = 20, window_mi
     w = Window.partitionBy("walletdetailsid", "chunk").orderBy("us").rangeBetween(0, width - 1)
     counted = both.withColumn("n", F.count(F.lit(1)).over(w)).where("anchor")
     per_wallet = counted.groupBy("walletdetailsid").agg(
-        F.max(F.struct(F.col("n"), (-F.col("us")).alias("neg_us"))).alias("best"),
-        F.count(F.lit(1)).alias("transactions"))
+        F.max(F.struct(F.col("n"), (-F.col("us")).alias("neg_us"))).alias("best"))
     best = per_wallet.select("walletdetailsid", F.col("best.n").alias("peak"),
-                             F.timestamp_add("MICROSECOND", -F.col("best.neg_us"), epoch).alias("peak_start"),
-                             "transactions")
-    top_rows = best.orderBy(F.col("peak").desc(), F.col("walletdetailsid").asc()).limit(top)
-    ranked = top_rows.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.col("peak").desc(), F.col("walletdetailsid").asc())).cast("int"))
+                             F.timestamp_add("MICROSECOND", -F.col("best.neg_us"), epoch).alias("peak_start"))
+    order = [F.col("peak").desc(), F.col("walletdetailsid").asc()]
+    top_rows = best.orderBy(*order).limit(top)
+    totals = dim.join(F.broadcast(top_rows.select("walletdetailsid")), "walletdetailsid", "left_semi") \
+        .groupBy("walletdetailsid").agg(F.count(F.lit(1)).alias("transactions"))
+    ranked = top_rows.join(totals, "walletdetailsid").withColumn(
+        "rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", "walletdetailsid", F.col("peak").cast("bigint").alias("peak"), "peak_start",
                          "transactions")
 
@@ -88,7 +91,10 @@ c AS (SELECT walletdetailsid, ts,
              count(*) OVER (PARTITION BY walletdetailsid ORDER BY ts
                             RANGE BETWEEN CURRENT ROW AND INTERVAL '3599999999 microseconds' FOLLOWING) AS n
       FROM t),
-w AS (SELECT walletdetailsid, max(n) AS peak, count(*) AS transactions FROM c GROUP BY walletdetailsid),
+a AS (SELECT walletdetailsid, count(*) AS transactions FROM transactions_dimension
+      WHERE walletdetailsid IS NOT NULL GROUP BY walletdetailsid),
+w AS (SELECT c.walletdetailsid, max(n) AS peak, any_value(a.transactions) AS transactions
+      FROM c JOIN a ON a.walletdetailsid = c.walletdetailsid GROUP BY c.walletdetailsid),
 p AS (SELECT w.walletdetailsid, w.peak, min(c.ts) AS peak_start, w.transactions
       FROM w JOIN c ON c.walletdetailsid = w.walletdetailsid AND c.n = w.peak
       GROUP BY w.walletdetailsid, w.peak, w.transactions),
