@@ -73,7 +73,9 @@ def merge_upsert(target: DataFrame, batch: DataFrame, keys: list[str], batch_row
     New batch columns are appended, NULL on untouched rows.
     """
     bk = maybe_broadcast(batch_keys(batch, keys), batch_rows, limit)
-    matched_keys = target.select(*keys).join(bk, keys, "left_semi")
+    # Keys of the target rows the batch touches (with multiplicity), checkpointed so the
+    # id check and the final write reuse them instead of scanning the target again.
+    matched_keys = target.select(*keys).join(bk, keys, "left_semi").checkpoint(eager=True)
     repeated = batch.where(all_not_null(keys)).groupBy(*keys).count().where(F.col("count") > 1)
     if not repeated.isEmpty():
         bad = merge_conflicts(target, batch, keys, batch_rows, limit).limit(5).collect()

@@ -49,7 +49,7 @@ from tidemark.operators.scd import (
 )
 from tidemark.plans.common import DEFAULT_RUN_TS, EMITTED, RECORD_ID, duck_instant_sql, read_table
 from tidemark.sources.schemas import WALLET_DIM_SCHEMA
-from tidemark.sources.tables import VersionedTable, new_run_dir, spread, truncate_reload
+from tidemark.sources.tables import VersionedTable, new_run_dir, spread, truncate_reload, write_table
 
 # Business key of a wallet version; refresh and expiry match on both parts.
 WALLET_KEYS = ["walletid", "walletnumber"]
@@ -160,7 +160,9 @@ class WalletRun:
         if dim is None:
             self.slice = None
         else:
-            self.slice = key_slice(dim, self.staged, WALLET_MATCH_KEYS, self.staged_rows)
+            # Written once so the three classifiers share one scan of the dimension.
+            self.slice = write_table(key_slice(dim, self.staged, WALLET_MATCH_KEYS, self.staged_rows),
+                                     f"{run_dir}/wallets_dim_slice")
 
     def _empty(self) -> DataFrame:
         return empty_like(self.staged)
