@@ -240,7 +240,9 @@ def scd2_history_load(spark: SparkSession, raw: DataFrame, dim: DataFrame, run_t
     kept = latest_per_key(inc, WALLET_KEYS, delivery_order(try_parse_instant("lastmodified")))
     staged, staged_rows = write_counted(stage_wallets(kept, None, run_ts), run_dir, "wallets_latest")
 
-    live = key_slice_null_safe(current_rows(dim), staged, WALLET_KEYS, staged_rows)
+    # Current versions of the kept keys, written once: the classification below reads them three times.
+    live = write_table(key_slice_null_safe(current_rows(dim), staged, WALLET_KEYS, staged_rows),
+                       f"{run_dir}/wallets_live_slice")
     p = "_d_"
     d = live.select(*[F.col(c).alias(f"{p}{c}") for c in live.columns])
     cond = (staged["walletid"] == d[f"{p}walletid"]) & staged["walletnumber"].eqNullSafe(d[f"{p}walletnumber"])
