@@ -69,15 +69,13 @@ def dimension_scans(df, table: str) -> int:
 
 
 def test_change_sets_read_the_written_slice_not_the_dimension(spark):
-    from tidemark.operators.scd import scd1_change_set, scd2_change_set
     from tidemark.plans import wallets
 
     tables = data_dir("sf0.01")
     run = wallets.WalletRun(spark, wallets._raw(spark, tables), wallets._dim(spark, tables), wallets.DEFAULT_RUN_TS,
                             new_run_dir(spark, "plan-test"), check_staged_ids=False)
-    assert dimension_scans(scd2_change_set(run.refreshed(), run.expired(), run.new_versions()),
-                           "wallets_dimension") == 0
+    assert dimension_scans(run.classified(), "wallets_dimension") == 0
     trun = transactions.TransactionRun(spark, transactions.raw_transactions(spark, tables),
                                        transactions.transaction_dimension(spark, tables),
                                        transactions.DEFAULT_RUN_TS, new_run_dir(spark, "plan-test"))
-    assert dimension_scans(scd1_change_set(trun.updated_rows(), trun.new_rows()), "transactions_dimension") == 0
+    assert dimension_scans(trun.classified(), "transactions_dimension") == 0

@@ -160,9 +160,8 @@ class WalletRun:
         if dim is None:
             self.slice = None
         else:
-            # Written once so the three classifiers share one scan of the dimension.
-            self.slice = write_table(key_slice(dim, self.staged, WALLET_MATCH_KEYS, self.staged_rows),
-                                     f"{run_dir}/wallets_dim_slice")
+            self.slice = key_slice(dim, self.staged, WALLET_MATCH_KEYS, self.staged_rows)
+        self.slice_stored = False
 
     def _empty(self) -> DataFrame:
         return empty_like(self.staged)
@@ -191,10 +190,17 @@ class WalletRun:
         if self.slice is None and self.staged_checked:
             self.changes, self.change_rows = self.staged, self.staged_rows
             return self.changes
-        parts = scd2_change_set(self.refreshed(), self.expired(), self.new_versions())
-        self.changes, self.change_rows = write_counted(parts, self.run_dir, "wallets_changes")
+        self.changes, self.change_rows = write_counted(self.classified(), self.run_dir, "wallets_changes")
         return self.changes
 
+    def classified(self) -> DataFrame:
+        """Refreshed, expired and new rows (lazy), after storing the dimension slice they share."""
+        if self.slice is not None and not self.slice_stored:
+            # Written once so the three classifiers share one scan of the dimension.
+            self.slice = write_table(self.slice, f"{self.run_dir}/wallets_dim_slice")
+            self.slice_stored = True
+        return scd2_change_set(self.refreshed(), self.expired(), self.new_versions())
+
 
 def load_wallets(spark: SparkSession, raw: DataFrame, dim: DataFrame | None, run_ts: datetime, run_dir: str,
                  merge_keys: list[str] | None = None) -> DataFrame:
