@@ -70,3 +70,26 @@ def test_latest_per_key_with_hot_key_matches_python(spark):
             best[k] = (a, b, v)
     assert got == best
     assert Counter(k for k, *_ in rows)["hot"] == 2000
+
+
+def test_status_transitions_exact_with_hot_wallet_across_days(spark, scratch):
+    from tidemark.sources.schemas import WALLET_RAW_SCHEMA
+
+    rnd = random.Random(5)
+    statuses = ["ACTIVE", " active", "SUSPENDED", "CLOSED", None]
+    rows = []
+    for i in range(2400):
+        wallet = "W0" if i % 3 == 0 else f"W{rnd.randrange(1, 100)}"
+        when = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=rnd.randrange(6 * 86400))
+        text = when.strftime("%Y-%m-%dT%H:%M:%SZ") if i % 50 else when.strftime("%Y-%m-%d %H:%M:%S+00:00")
+        row = {f.name: None for f in WALLET_RAW_SCHEMA.fields}
+        row.update(walletid=wallet, walletnumber="N", walletstatus=rnd.choice(statuses), lastmodified=text,
+                   _airbyte_ab_id=f"ab{i}", _airbyte_emitted_at=when + dt.timedelta(minutes=5))
+        rows.append(tuple(row[f.name] for f in WALLET_RAW_SCHEMA.fields))
+    rows.append(rows[0])
+    path = os.path.join(scratch, "walletdetails.parquet")
+    spark.createDataFrame(rows, WALLET_RAW_SCHEMA).write.parquet(path)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW walletdetails AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    assert_same(activity.wallet_status_transitions(spark, scratch), con, activity.WALLET_STATUS_TRANSITIONS_SQL)
