@@ -81,7 +81,7 @@ def merge_upsert(target: DataFrame, batch: DataFrame, keys: list[str], batch_row
         bad = merge_conflicts(target, batch, keys, batch_rows, limit).limit(5).collect()
         if bad:
             raise ContractViolation(f"merge on {keys}: target rows matched by several batch rows, e.g. {bad}")
-    untouched = target.join(bk, keys, "left_anti")
+    untouched = target.join(bk, keys, "left_anti").select(*target.columns)
     from_batch = batch.join(matched_keys, keys, "left").select(*batch.columns)
     if id_col:
         rows = check_keys(from_batch, [id_col], "merged rows")

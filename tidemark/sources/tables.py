@@ -127,7 +127,7 @@ def delete_insert(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataF
     is appended whole, its repeats included.
     """
     batch_keys = batch.select(*keys).where(_all_not_null(keys)).distinct()
-    kept = target.join(batch_keys, keys, "left_anti")
+    kept = target.join(batch_keys, keys, "left_anti").select(*target.columns)
     return kept.unionByName(batch, allowMissingColumns=True)
 
 
