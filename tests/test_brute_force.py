@@ -276,3 +276,33 @@ def test_upsert_counts_one_update_per_run(spark):
         if r["id"] in before and r["operation"] == "update" and before[r["id"]] is not None and \
                 r["loaddate"] == dt.datetime(2026, 5, 1, 3, 0):
             assert r["upd_counter"] == before[r["id"]] + 1
+
+
+def test_wallet_stream_latest_matches_python(spark, scratch):
+    from tidemark.streaming import jobs as streams
+
+    tables = data_dir("odd")
+    raw_rows = [r for r in read_table(spark, tables, "walletdetails").collect() if r["walletid"] is not None]
+
+    def order(r):
+        lm = r["lastmodified"]
+        instant = None
+        if lm is not None and py_instant_ok(lm):
+            t = lm.strip().upper()
+            if not (t.endswith("Z") or re.search(r"[+-]\d{2}:\d{2}$", t)):
+                t += "Z"
+            instant = dt.datetime.fromisoformat(t.replace("Z", "+00:00"))
+        return (instant is not None, instant or dt.datetime.min.replace(tzinfo=dt.timezone.utc),
+                r["_airbyte_emitted_at"], r["_airbyte_ab_id"])
+
+    want = {}
+    groups = {}
+    for r in raw_rows:
+        groups.setdefault((r["walletid"], r["walletnumber"]), []).append(r)
+    for key, rs in groups.items():
+        best = max(rs, key=order)
+        want[key] = (best["walletstatus"], best["displayname"], py_hash(best), len(rs), len({py_hash(x) for x in rs}))
+    got = {(r["walletid"], r["walletnumber"]): (r["walletstatus"], r["displayname"], r["hash_column"],
+                                                r["deliveries"], r["states"])
+           for r in streams.wallet_stream_latest(spark, tables, os.path.join(scratch, "sink")).collect()}
+    assert got == want
