@@ -205,3 +205,26 @@ def test_history_load_keeps_latest_delivery(spark, scratch):
     got = rows(out, "walletid", "operation", "currentflag", "wallet_status", "wallet_name")
     assert got == sorted([("W1", "exp", False, "ACTIVE", "Ann"), ("W1", "insert", True, "CLOSED", "Ann"),
                           ("W2", "update", True, "ACTIVE", "Bo")])
+
+
+def test_null_wallet_number_never_refreshes_or_expires(spark, scratch):
+    first, second, third = wallet_loads(spark, scratch, [[wallet(1, walletnumber=None)],
+                                                         [wallet(2, walletnumber=None)],
+                                                         [wallet(3, walletnumber=None, status="CLOSED")]], every=True)
+    assert rows(second, "id", "operation") == rows(first, "id", "operation")
+    assert rows(third, "currentflag", "wallet_status") == [(True, "ACTIVE"), (True, "CLOSED")]
+
+
+def test_key_gone_from_the_source_stays_untouched(spark, scratch):
+    first, second = wallet_loads(spark, scratch, [[wallet(1), wallet(1, walletid="W2", walletnumber="N2")],
+                                                  [wallet(2, walletid="W2", walletnumber="N2", name="Bo")]],
+                                 every=True)
+    w1_before = [tuple(r) for r in first.where("walletid = 'W1'").collect()]
+    assert [tuple(r) for r in second.where("walletid = 'W1'").collect()] == w1_before
+
+
+def test_null_emission_stamp_loads_only_on_a_first_load(spark, scratch):
+    first = txn_loads(spark, scratch, [[txn(1, _airbyte_emitted_at=None)]])
+    assert first.count() == 1
+    later = txn_loads(spark, scratch, [[txn(1)], [txn(2, key="T2", _airbyte_emitted_at=None)]])
+    assert rows(later, "txndetailsid") == [("T1",)]
