@@ -191,7 +191,7 @@ def test_point_in_time_after_everything_is_the_live_version(spark):
     later = reports.wallet_point_in_time(spark, tables, as_of=dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc))
     live = reports.live_wallet_version(read_table(spark, tables, "wallets_dimension"))
     assert later.count() == later.select("walletid").distinct().count()
-    assert {r["walletid"] for r in later.collect()} >= {r["walletid"] for r in live.collect()}
+    assert {(r["walletid"], r["id"]) for r in later.collect()} == {(r["walletid"], r["id"]) for r in live.collect()}
 
 
 def test_accumulating_staging_keeps_only_unreplaced_previous_rows(spark):
@@ -306,3 +306,27 @@ def test_wallet_stream_latest_matches_python(spark, scratch):
                                                 r["deliveries"], r["states"])
            for r in streams.wallet_stream_latest(spark, tables, os.path.join(scratch, "sink")).collect()}
     assert got == want
+
+
+def test_point_in_time_follows_the_expiry_chain(spark, scratch):
+    from tidemark.sources.schemas import WALLET_DIM_SCHEMA
+
+    utc = dt.timezone.utc
+
+    def version(vid, status, current, expdate, walletid="W1"):
+        row = {f.name: None for f in WALLET_DIM_SCHEMA.fields}
+        row.update(id=vid, operation="insert" if current else "exp", currentflag=current, expdate=expdate,
+                   walletid=walletid, walletnumber="N1", wallet_status=status, utc=3,
+                   loaddate=dt.datetime(2026, 4, 1, 3))
+        return tuple(row[f.name] for f in WALLET_DIM_SCHEMA.fields)
+
+    rows = [version("a", "ACTIVE", False, dt.datetime(2026, 2, 1, tzinfo=utc)),
+            version("b", "SUSPENDED", False, dt.datetime(2026, 3, 1, tzinfo=utc)),
+            version("c", "CLOSED", True, None),
+            version("d", "ACTIVE", True, None, walletid="W2")]
+    folder = os.path.join(scratch, "tables")
+    spark.createDataFrame(rows, WALLET_DIM_SCHEMA).write.parquet(os.path.join(folder, "wallets_dimension.parquet"))
+    for when, want in ((dt.datetime(2026, 1, 15, tzinfo=utc), "a"), (dt.datetime(2026, 2, 15, tzinfo=utc), "b"),
+                       (dt.datetime(2026, 3, 15, tzinfo=utc), "c")):
+        got = {r["walletid"]: r["id"] for r in reports.wallet_point_in_time(spark, folder, when).collect()}
+        assert got == {"W1": want, "W2": "d"}

@@ -164,21 +164,29 @@ DEFAULT_AS_OF = datetime(2026, 3, 15, tzinfo=timezone.utc)
 
 
 def wallet_point_in_time(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """State of every wallet as of a past instant, from the type 2 versions.
-
-    A version counts from its modification time (wallet_modifiedat_local) and
-    until its expiry instant; per wallet the latest such version at ``as_of``
-    is returned. Versions modified later, or expired by then, are skipped.
+    """State of every wallet as of a past instant, read from the type 2 versions' expiry chain.
+
+    A wallet's versions, ordered by expiry (live versions last), follow one
+    another: each is valid from the expiry of the version before it (the
+    first from the beginning) until its own expiry, live versions without
+    end. The version valid at ``as_of`` is returned per wallet; where two are
+    (two live rows), the latest loaddate, then the largest id. Versions
+    without an expiry that are not live carry no interval and are skipped.
     """
     w = _wallets(spark, tables_dir).where(F.col("walletid").isNotNull())
-    as_of_local = ntz_literal(local_wall_time(as_of))
-    valid = w.where(
-        (F.col("wallet_modifiedat_local").isNull() | (F.col("wallet_modifiedat_local") <= as_of_local))
-        & ((F.col("currentflag") == F.lit(True)) | (F.col("expdate") > F.lit(as_of))))
-    best = latest_per_key(valid, ["walletid"], [F.col("wallet_modifiedat_local"), F.col("loaddate"), F.col("id")])
+    live = F.col("currentflag") == F.lit(True)
+    chain = w.where(live | F.col("expdate").isNotNull())
+    end = F.when(live, F.lit(None).cast("timestamp")).otherwise(F.col("expdate"))
+    order = Window.partitionBy("walletid").orderBy(F.col("_end").asc_nulls_last())
+    ends = chain.withColumn("_end", end)
+    starts = ends.withColumn("_start", F.max("_end").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+    at = F.lit(as_of)
+    valid = starts.where((F.col("_start").isNull() | (F.col("_start") <= at))
+                         & (F.col("_end").isNull() | (F.col("_end") > at)))
+    best = latest_per_key(valid, ["walletid"], [F.col("loaddate"), F.col("id")])
     return best.select("walletid", "walletnumber", "id", "wallet_status", "wallet_type", "partnerid",
-                       "profileid", "hash_column", "wallet_modifiedat_local", "loaddate",
-                       F.lit(as_of).alias("as_of"))
+                       "profileid", "hash_column", F.col("_start").alias("valid_from"),
+                       F.col("_end").alias("valid_to"), "loaddate", F.lit(as_of).alias("as_of"))
 
 
 # ------------------------------------------------------------ transactions
