@@ -124,7 +124,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WOR
     Returns ``doc_id``, ``item_id``, ``first_word`` and ``words`` (the stretch
     in the document, in words) and ``words_equal``. An item counts when at
     least ``min_words`` consecutive words of it, or all of a shorter one, stand
-    in the document with ``percent`` of them unchanged. NULL and empty texts,
+    in the document with ``percent`` of them unchanged. Items of fewer than six
+    words are too common to tell a leak and are not looked for. NULL and empty texts,
     in either table, match nothing; repeated rows are reported each.
     """
     kinds = [t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"), (benchmark, "item_id"))]

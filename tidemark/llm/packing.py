@@ -30,8 +30,8 @@ from tidemark.llm.common import free_names, new_run_dir, store
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
-# Memory a worker may use to remember the ids of chunks it has met, in bytes.
-REMEMBERED_BYTES = 120_000_000
+# Memory a worker may use to remember the ids of chunks it has met, in bytes, and texts it splits at a time.
+REMEMBERED_BYTES, TEXTS_AT_ONCE = 160_000_000, 500
 
 
 class _ChunkIds:
@@ -99,7 +99,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: i
         known = _chunk_ids(spec.value)
         for batch in batches:
             doc, piece, ids = [], [], []
-            for i, packed in enumerate(known.encode(batch.column(1).to_pylist())):
+            texts = (batch.column(1).slice(at, TEXTS_AT_ONCE) for at in range(0, batch.num_rows, TEXTS_AT_ONCE))
+            for i, packed in enumerate(x for some in texts for x in known.encode(some.to_pylist())):
                 packed += end
                 for k, at in enumerate(range(0, len(packed), step)):
                     doc.append(i)
