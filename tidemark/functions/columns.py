@@ -28,7 +28,6 @@ ISO_OFFSET_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
 AMOUNT_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
-
 def ntz_epoch() -> Column:
     """1970-01-01 00:00:00 as timestamp_ntz."""
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -83,29 +82,52 @@ def row_hash(cols: list[Column | str], sep: str = "::") -> Column:
 
 # ----------------------------------------------------------------- JSON
 
+# Closes a text put into an array, to see whether the text was one whole JSON value.
+_JSON_END = "~end~"
+# A JSON string (group 1) or a number outside of strings (group 2), and the mark that numbers carry while parsed.
+_JSON_SCALARS, _NUMBER = r'("(?:[^"\\]++|\\.)*+")|(-?[0-9][0-9.eE+-]*+)', "\ue000"
+
+
+def trimmed(col: Column | str) -> Column:
+    """Text without surrounding white space of any kind."""
+    return F.trim(_col(col), F.lit(" \t\n\x0b\f\r"))
+
+
+def is_json(col: Column | str) -> Column:
+    """True when the text is one valid JSON value and nothing else; NULL stays NULL."""
+    c = _col(col)
+    listed = F.try_parse_json(F.concat(F.lit("["), c, F.lit(f',"{_JSON_END}"]')))
+    whole = F.try_variant_get(listed, "$[1]", "string").eqNullSafe(F.lit(_JSON_END)) & F.try_variant_get(
+        listed, "$[2]", "string").isNull()
+    return F.when(c.isNull(), F.lit(None).cast("boolean")).otherwise(whole)
+
+
 def is_json_object(col: Column | str) -> Column:
     """True when the text parses as JSON and is an object; NULL stays NULL."""
     c = _col(col)
-    return F.when(c.isNull(), F.lit(None).cast("boolean")).otherwise(
-        F.ltrim(c).startswith("{") & F.try_parse_json(c).isNotNull()
-    )
+    return F.when(c.isNull(), F.lit(None).cast("boolean")).otherwise(trimmed(c).startswith("{") & is_json(c))
 
 
-def is_json(col: Column | str) -> Column:
-    """True when the text is any valid JSON value; NULL stays NULL."""
-    c = _col(col)
-    return F.when(c.isNull(), F.lit(None).cast("boolean")).otherwise(F.try_parse_json(c).isNotNull())
+def _numbers_as_text(c: Column) -> Column:
+    """JSON text whose numbers are marked strings, so that parsing keeps their digits."""
+    both = F.regexp_replace(c, _JSON_SCALARS, f"$1{_NUMBER}<$2{_NUMBER}>")
+    numbers = F.replace(both, F.lit(f"{_NUMBER}<{_NUMBER}>"), F.lit(""))
+    return F.replace(F.replace(numbers, F.lit(f"{_NUMBER}<"), F.lit(f'"{_NUMBER}')), F.lit(f"{_NUMBER}>"), F.lit('"'))
+
+
+def _numbers_restored(c: Column) -> Column:
+    return F.replace(F.regexp_replace(c, f'"{_NUMBER}([^"]*+)"', "$1"), F.lit(_NUMBER), F.lit(""))
 
 
 def json_canonical(col: Column | str) -> Column:
-    """Compact JSON text with object keys sorted at every level, non-ASCII unescaped.
+    """Compact JSON text with object keys sorted at every level, non-ASCII unescaped, numbers as written.
 
     Text that is not JSON passes through unchanged, so it still hashes as
     written. Equal JSON values give equal text whatever their spacing or key
     order.
     """
     c = _col(col)
-    return F.coalesce(F.to_json(F.try_parse_json(c)), c)
+    return F.coalesce(F.when(is_json(c), _numbers_restored(F.to_json(F.try_parse_json(_numbers_as_text(c))))), c)
 
 
 def json_text_field(col: Column | str, key: str) -> Column:
@@ -115,20 +137,20 @@ def json_text_field(col: Column | str, key: str) -> Column:
     or holds JSON null there.
     """
     c = _col(col)
-    return F.when(is_json_object(c), F.get_json_object(c, f"$.{key}"))
+    return F.when(is_json_object(c), _numbers_restored(F.get_json_object(_numbers_as_text(c), f"$.{key}")))
 
 
 # ------------------------------------------------------------------ time
 
 def _instant_text(col: Column | str) -> Column:
-    t = F.upper(F.trim(_col(col)))
+    t = F.upper(trimmed(_col(col)))
     return F.when(t.rlike(ISO_OFFSET_PATTERN), t).otherwise(F.concat(t, F.lit("Z")))
 
 
 def is_iso_instant(col: Column | str) -> Column:
     """True when the text is an ISO-8601 date-time naming a real instant; NULL stays NULL."""
     c = _col(col)
-    t = F.upper(F.trim(c))
+    t = F.upper(trimmed(c))
     return F.when(c.isNull(), F.lit(None).cast("boolean")).otherwise(
         t.rlike(ISO_INSTANT_PATTERN) & _instant_text(c).try_cast("timestamp").isNotNull()
     )
@@ -137,7 +159,7 @@ def is_iso_instant(col: Column | str) -> Column:
 def try_parse_instant(col: Column | str) -> Column:
     """Instant named by an ISO-8601 text (no offset means UTC); NULL when it names none."""
     c = _col(col)
-    t = F.upper(F.trim(c))
+    t = F.upper(trimmed(c))
     return F.when(t.rlike(ISO_INSTANT_PATTERN), _instant_text(c).try_cast("timestamp"))
 
 
@@ -194,20 +216,20 @@ def mark_to_instant(mark: datetime, offset_hours: int = DEFAULT_OFFSET_HOURS) ->
 def is_amount(col: Column | str) -> Column:
     """True when the trimmed text is a plain decimal number; NULL stays NULL."""
     c = _col(col)
-    return F.when(c.isNull(), F.lit(None).cast("boolean")).otherwise(F.trim(c).rlike(AMOUNT_PATTERN))
+    return F.when(c.isNull(), F.lit(None).cast("boolean")).otherwise(trimmed(c).rlike(AMOUNT_PATTERN))
 
 
 def try_amount(col: Column | str) -> Column:
     """Double named by a money text (outer spaces ignored); NULL when it is not a number."""
     c = _col(col)
-    return F.when(F.trim(c).rlike(AMOUNT_PATTERN), F.trim(c).try_cast("double"))
+    return F.when(trimmed(c).rlike(AMOUNT_PATTERN), trimmed(c).try_cast("double"))
 
 
 def to_amount(col: Column | str) -> Column:
     """Like :func:`try_amount`, but malformed text fails the query."""
     c = _col(col)
     return F.when(c.isNull(), F.lit(None).cast("double")).when(
-        F.trim(c).rlike(AMOUNT_PATTERN), F.trim(c).cast("double")
+        trimmed(c).rlike(AMOUNT_PATTERN), trimmed(c).cast("double")
     ).otherwise(F.raise_error(F.concat(F.lit("malformed amount text: "), c)))
 
 
@@ -239,4 +261,4 @@ def update_counter(previous: Column | str | None = None) -> Column:
 
 def normalized_label(col: Column | str) -> Column:
     """Status-like text trimmed and upper-cased; NULL stays NULL."""
-    return F.upper(F.trim(_col(col)))
+    return F.upper(trimmed(_col(col)))

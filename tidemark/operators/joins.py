@@ -1,9 +1,8 @@
-"""Join helpers that keep the large dimension from being shuffled.
+"""Join helpers that cut the large dimension down to the rows a run touches.
 
-A run touches few keys of a large dimension. The staged batch's keys are
-broadcast to cut the dimension down to the touched rows with a map-side
-semi join, but only when the batch's row count is known and under a limit;
-otherwise the join is left to Catalyst and AQE (sort-merge, skew splitting).
+The staged batch's keys take part as narrow, distinct rows. Spark broadcasts
+them when they are small in bytes, and otherwise joins by key, splitting
+skewed partitions, so a load works the same way at every size.
 """
 
 from __future__ import annotations
@@ -11,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of key rows broadcast to executors (a few hundred MB of keys).
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def all_not_null(cols: list[str]) -> Column:
     cond = F.lit(True)
@@ -22,29 +18,19 @@ def all_not_null(cols: list[str]) -> Column:
     return cond
 
 
-def maybe_broadcast(df: DataFrame, rows: int | None, limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its (upper bound on) row count is known and within ``limit``."""
-    if rows is not None and rows <= limit:
-        return F.broadcast(df)
-    return df
-
-
 def batch_keys(batch: DataFrame, keys: list[str]) -> DataFrame:
     """Distinct non-NULL keys of a batch (NULL keys never match by plain equality)."""
     return batch.select(*keys).where(all_not_null(keys)).distinct()
 
 
-def key_slice(dim: DataFrame, batch: DataFrame, keys: list[str], batch_rows: int | None = None,
-              limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def key_slice(dim: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """Dimension rows whose (non-NULL) key occurs in the batch."""
-    return dim.join(maybe_broadcast(batch_keys(batch, keys), batch_rows, limit), keys, "left_semi")
+    return dim.join(batch_keys(batch, keys), keys, "left_semi")
 
 
-def key_slice_null_safe(dim: DataFrame, batch: DataFrame, keys: list[str], batch_rows: int | None = None,
-                        limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def key_slice_null_safe(dim: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """Dimension rows whose key occurs in the batch, NULL key parts equal to NULL."""
     bk = batch.select(*[F.col(k).alias(f"_bk_{k}") for k in keys]).distinct()
-    bk = maybe_broadcast(bk, batch_rows, limit)
     cond = None
     for k in keys:
         term = dim[k].eqNullSafe(bk[f"_bk_{k}"])

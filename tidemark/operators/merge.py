@@ -16,45 +16,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.contracts import ContractViolation, check_keys, fail_when
-from tidemark.operators.joins import DEFAULT_BROADCAST_ROWS, all_not_null, batch_keys, maybe_broadcast
+from tidemark.operators.joins import all_not_null, batch_keys
 
 
-def merge_conflicts(target: DataFrame, batch: DataFrame, keys: list[str], batch_rows: int | None = None,
-                    limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def merge_conflicts(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """Keys held by a target row and by two or more batch rows, with the batch row count."""
     repeated = (batch.where(all_not_null(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("batch_rows"))
                 .where(F.col("batch_rows") > 1))
-    return repeated.join(target.select(*keys).join(maybe_broadcast(repeated.select(*keys), batch_rows, limit),
-                                                   keys, "left_semi").distinct(), keys, "left_semi")
+    return repeated.join(target.select(*keys).join(repeated.select(*keys), keys, "left_semi").distinct(), keys, "left_semi")
 
 
-def guard_ids(untouched: DataFrame, new_ids: DataFrame, rows: int | None, id_col: str = "id",
-              limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def guard_ids(untouched: DataFrame, new_ids: DataFrame, id_col: str = "id") -> DataFrame:
     """``untouched`` unchanged, except that the query writing it fails if one of its ids is in ``new_ids``.
 
-    The check rides along with the write of the next table (a map-side join
-    against the broadcast new ids) instead of scanning the table separately.
+    The check rides along with the write of the next table (a join
+    against the new ids) instead of scanning the table separately.
     ``new_ids`` must hold distinct ids.
     """
     taken = new_ids.select(F.col(id_col).alias("_new_id"), F.lit(True).alias("_taken"))
-    j = untouched.join(maybe_broadcast(taken, rows, limit), untouched[id_col] == taken["_new_id"], "left")
+    j = untouched.join(taken, untouched[id_col] == taken["_new_id"], "left")
     return j.select(*[
         (fail_when(F.col("_taken").isNotNull(), f"an {id_col} would be held by two rows", untouched[c]).alias(c)
          if c == id_col else untouched[c]) for c in untouched.columns])
 
 
-def replace_rows(target: DataFrame, changes: DataFrame, change_rows: int | None, replaces: Column,
-                 id_col: str = "id", limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def replace_rows(target: DataFrame, changes: DataFrame, replaces: Column, id_col: str = "id") -> DataFrame:
     """Next table: target rows whose id a replacing change carries are swapped for the changes.
 
     ``replaces`` marks the change rows that stand for a stored row (they carry
     its id); the others are new rows, and the query writing the result fails
-    if one of their ids is already held by a stored row. One map-side join
-    against the broadcast change ids does both, so the large target is read
-    once and never shuffled on the broadcast path. Change ids must be unique.
+    if one of their ids is already held by a stored row. One join
+    against the narrow change ids does both, so the large target is read once,
+    and shuffled only when Spark finds the ids too large to broadcast. Change ids must be unique.
     """
     tags = changes.select(F.col(id_col).alias("_c_id"), replaces.alias("_replaces"))
-    j = target.join(maybe_broadcast(tags, change_rows, limit), target[id_col] == tags["_c_id"], "left")
+    j = target.join(tags, target[id_col] == tags["_c_id"], "left")
     kept = j.where(F.col("_replaces").isNull() | ~F.col("_replaces"))
     kept = kept.select(*[
         (fail_when(F.col("_replaces").isNotNull(), f"an {id_col} would be held by two rows", target[c]).alias(c)
@@ -62,8 +58,8 @@ def replace_rows(target: DataFrame, changes: DataFrame, change_rows: int | None,
     return kept.unionByName(changes, allowMissingColumns=True)
 
 
-def merge_upsert(target: DataFrame, batch: DataFrame, keys: list[str], batch_rows: int | None = None,
-                 id_col: str | None = "id", limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def merge_upsert(target: DataFrame, batch: DataFrame, keys: list[str],
+                 id_col: str | None = "id") -> DataFrame:
     """Merge ``batch`` into ``target`` on ``keys`` and return the next table (lazy).
 
     Raises :class:`ContractViolation` on a merge conflict and, with ``id_col``,
@@ -72,18 +68,18 @@ def merge_upsert(target: DataFrame, batch: DataFrame, keys: list[str], batch_row
     batch side is checked, against the (column-pruned) target ids.
     New batch columns are appended, NULL on untouched rows.
     """
-    bk = maybe_broadcast(batch_keys(batch, keys), batch_rows, limit)
+    bk = batch_keys(batch, keys)
     # Keys of the target rows the batch touches (with multiplicity), checkpointed so the
     # id check and the final write reuse them instead of scanning the target again.
     matched_keys = target.select(*keys).join(bk, keys, "left_semi").checkpoint(eager=True)
     repeated = batch.where(all_not_null(keys)).groupBy(*keys).count().where(F.col("count") > 1)
     if not repeated.isEmpty():
-        bad = merge_conflicts(target, batch, keys, batch_rows, limit).limit(5).collect()
+        bad = merge_conflicts(target, batch, keys).limit(5).collect()
         if bad:
             raise ContractViolation(f"merge on {keys}: target rows matched by several batch rows, e.g. {bad}")
     untouched = target.join(bk, keys, "left_anti").select(*target.columns)
     from_batch = batch.join(matched_keys, keys, "left").select(*batch.columns)
     if id_col:
-        rows = check_keys(from_batch, [id_col], "merged rows")
-        untouched = guard_ids(untouched, from_batch.select(id_col), rows, id_col, limit)
+        check_keys(from_batch, [id_col], "merged rows")
+        untouched = guard_ids(untouched, from_batch.select(id_col), id_col)
     return untouched.unionByName(from_batch, allowMissingColumns=True)

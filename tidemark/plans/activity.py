@@ -36,7 +36,7 @@ def top_wallets_by_volume(spark: SparkSession, tables_dir: str, top: int = 10) -
                          (F.col("rows") / total).cast("double").alias("share"))
 
 
-def approx_daily_active_wallets(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_daily_active_wallets(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
     """Approximate distinct transacting wallets per local day (HyperLogLog++, relative error ``rsd``)."""
     raw = read_table(spark, tables_dir, "transactiondetails")
     day = F.to_date(to_local(try_parse_instant("createdat")))

@@ -23,7 +23,6 @@ from tidemark.functions.columns import (
 )
 from tidemark.operators.contracts import ContractViolation, schema_differences
 from tidemark.operators.cursor import high_water_mark, incremental_filter
-from tidemark.operators.joins import maybe_broadcast
 from tidemark.plans.common import EMITTED, RECORD_ID, duck_instant_sql, read_table
 from tidemark.plans.quality import MONEY_COLUMNS, TRANSACTION_TIME_COLUMNS, WALLET_TIME_COLUMNS
 from tidemark.sources.schemas import TRANSACTION_RAW_SCHEMA, WALLET_RAW_SCHEMA
@@ -240,7 +239,7 @@ def transaction_merge_conflicts(spark: SparkSession, tables_dir: str) -> DataFra
         F.count_distinct(F.struct("transactionstatus", "lastmodified")).alias("distinct_states"))
     dim = read_table(spark, tables_dir, "transactions_dimension")
     keys = staged.select("txndetailsid")
-    held = dim.join(maybe_broadcast(keys, None), "txndetailsid", "left_semi").groupBy("txndetailsid") \
+    held = dim.join(keys, "txndetailsid", "left_semi").groupBy("txndetailsid") \
         .agg(F.count(F.lit(1)).alias("dimension_rows"))
     j = staged.join(held, "txndetailsid", "inner").where(F.col("staged_rows") * F.col("dimension_rows") >= 2)
     return j.select("txndetailsid", "staged_rows", "dimension_rows", "distinct_states")

@@ -17,7 +17,13 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import local_wall_time, normalized_label, ntz_literal
+from tidemark.functions.columns import (
+    DEFAULT_OFFSET_HOURS,
+    load_timestamp,
+    local_wall_time,
+    normalized_label,
+    ntz_literal,
+)
 from tidemark.operators.dedup import latest_per_key
 from tidemark.operators.scd import current_rows
 from tidemark.plans.common import DEFAULT_RUN_TS, read_table
@@ -171,17 +177,21 @@ def wallet_point_in_time(spark: SparkSession, tables_dir: str, as_of: datetime =
     first from the beginning) until its own expiry, live versions without
     end. The version valid at ``as_of`` is returned per wallet; where two are
     (two live rows), the latest loaddate, then the largest id. Versions
-    without an expiry that are not live carry no interval and are skipped.
+    without an expiry that are not live carry no interval and are skipped, as
+    are wallets created after ``as_of``. Expiry stamps lie the local offset
+    after the run that closed the version, which is taken off.
     """
     w = _wallets(spark, tables_dir).where(F.col("walletid").isNotNull())
     live = F.col("currentflag") == F.lit(True)
     chain = w.where(live | F.col("expdate").isNotNull())
-    end = F.when(live, F.lit(None).cast("timestamp")).otherwise(F.col("expdate"))
+    end = F.when(live, F.lit(None).cast("timestamp")).otherwise(
+        F.col("expdate") - F.expr(f"INTERVAL {DEFAULT_OFFSET_HOURS} HOURS"))
     order = Window.partitionBy("walletid").orderBy(F.col("_end").asc_nulls_last())
     ends = chain.withColumn("_end", end)
     starts = ends.withColumn("_start", F.max("_end").over(order.rowsBetween(Window.unboundedPreceding, -1)))
     at = F.lit(as_of)
-    valid = starts.where((F.col("_start").isNull() | (F.col("_start") <= at))
+    existed = F.col("wallet_createdat_local").isNull() | (F.col("wallet_createdat_local") <= load_timestamp(as_of))
+    valid = starts.where(existed & (F.col("_start").isNull() | (F.col("_start") <= at))
                          & (F.col("_end").isNull() | (F.col("_end") > at)))
     best = latest_per_key(valid, ["walletid"], [F.col("loaddate"), F.col("id")])
     return best.select("walletid", "walletnumber", "id", "wallet_status", "wallet_type", "partnerid",

@@ -49,7 +49,7 @@ from tidemark.operators.scd import (
 )
 from tidemark.plans.common import DEFAULT_RUN_TS, EMITTED, RECORD_ID, duck_instant_sql, read_table
 from tidemark.sources.schemas import WALLET_DIM_SCHEMA
-from tidemark.sources.tables import VersionedTable, new_run_dir, spread, truncate_reload, write_table
+from tidemark.sources.tables import VersionedTable, new_run_dir, truncate_reload, write_table
 
 # Business key of a wallet version; refresh and expiry match on both parts.
 WALLET_KEYS = ["walletid", "walletnumber"]
@@ -115,7 +115,7 @@ def stage_wallets(raw: DataFrame, mark: datetime | None, run_ts: datetime,
     Malformed timestamp text fails the query. ``extra_columns`` appends
     further columns computed from the raw row.
     """
-    src = spread(incremental_filter(raw, EMITTED, mark, offset_hours))
+    src = incremental_filter(raw, EMITTED, mark, offset_hours)
     extra = [c.alias(n) for n, c in (extra_columns or {}).items()]
     return src.select(
         wallet_surrogate_id(run_ts).alias("id"),
@@ -160,7 +160,7 @@ class WalletRun:
         if dim is None:
             self.slice = None
         else:
-            self.slice = key_slice(dim, self.staged, WALLET_MATCH_KEYS, self.staged_rows)
+            self.slice = key_slice(dim, self.staged, WALLET_MATCH_KEYS)
         self.slice_stored = False
 
     def _empty(self) -> DataFrame:
@@ -215,7 +215,7 @@ def load_wallets(spark: SparkSession, raw: DataFrame, dim: DataFrame | None, run
     changes = run.change_set()
     if dim is None:
         return changes
-    return merge_upsert(dim, changes, merge_keys or WALLET_MERGE_KEYS, batch_rows=run.change_rows)
+    return merge_upsert(dim, changes, merge_keys or WALLET_MERGE_KEYS)
 
 
 def full_refresh_wallets(spark: SparkSession, raw: DataFrame, dim: DataFrame, run_ts: datetime,
@@ -247,7 +247,7 @@ def scd2_history_load(spark: SparkSession, raw: DataFrame, dim: DataFrame, run_t
     staged, staged_rows = write_counted(stage_wallets(kept, None, run_ts), run_dir, "wallets_latest")
 
     # Current versions of the kept keys, written once: the classification below reads them three times.
-    live = write_table(key_slice_null_safe(current_rows(dim), staged, WALLET_KEYS, staged_rows),
+    live = write_table(key_slice_null_safe(current_rows(dim), staged, WALLET_KEYS),
                        f"{run_dir}/wallets_live_slice")
     p = "_d_"
     d = live.select(*[F.col(c).alias(f"{p}{c}") for c in live.columns])
@@ -271,7 +271,7 @@ def scd2_history_load(spark: SparkSession, raw: DataFrame, dim: DataFrame, run_t
     added = tagged.where((F.col("_any_same") == 0) & (F.col("_first") == 1)).select(*cols)
     changes, change_rows = write_counted(updated.unionByName(expired).unionByName(added), run_dir,
                                          "wallets_history_changes")
-    nxt = replace_rows(dim, changes, change_rows, F.col("operation") != F.lit("insert"))
+    nxt = replace_rows(dim, changes, F.col("operation") != F.lit("insert"))
     return enforce_contract(nxt, WALLET_DIM_SCHEMA, "wallets_dimension")
 
 

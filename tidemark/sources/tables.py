@@ -67,20 +67,6 @@ def scan_source(spark: SparkSession, path: str, schema: StructType | None = None
     return df.select(*[F.col(by_lower[f.name.lower()]).alias(f.name) for f in schema.fields], *locator)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread round-robin over the session's parallelism when it has fewer partitions.
-
-    A table stored in a few large files yields fewer scan tasks than there are
-    cores, and CPU-heavy staging then runs on a few of them. On a cluster
-    reading many files the scan already has more partitions than cores and
-    nothing changes, so no shuffle is added there.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """Read a Parquet table, or None when nothing exists at ``path``."""
     try:

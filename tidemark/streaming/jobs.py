@@ -16,6 +16,7 @@ No watermark is used: late rows must still be counted, so no state is dropped.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -212,7 +213,9 @@ class Scd2StreamFold:
     """Applies each micro-batch as a deduplicating type 2 load of the wallet dimension.
 
     A batch's run instant is its latest emission (at least one microsecond
-    after the previous run's), so reruns of an epoch give the same rows.
+    after the previous run's), so reruns of an epoch give the same rows. Every
+    attempt works in a folder of its own, so an epoch that was cut short can
+    run again.
     """
 
     def __init__(self, spark: SparkSession, seed: DataFrame, work_root: str):
@@ -224,7 +227,7 @@ class Scd2StreamFold:
         last_run = mark_to_instant(high_water_mark(dim))
         latest = last_run if latest_us is None else datetime.fromtimestamp(latest_us / 1e6, timezone.utc)
         run_ts = max(latest, last_run + timedelta(microseconds=1))
-        run_dir = f"{self.work_root}/runs/{run_ts:%Y%m%dT%H%M%S%f}"
+        run_dir = f"{self.work_root}/runs/{run_ts:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
         nxt = scd2_history_load(self.spark, batch, dim, run_ts, run_dir, mark=DEFAULT_MARK)
         return {"dimension": nxt}
 
