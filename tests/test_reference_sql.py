@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 from tidemark.operators.cursor import high_water_mark
-from tidemark.plans import activity, audits, backfill, quality, reports, transactions, wallets
+from tidemark.plans import activity, audits, backfill, quality, reports, statements, transactions, wallets
 from tidemark.plans.common import DEFAULT_RUN_TS, read_table
 from tidemark.streaming import jobs as streams
 
@@ -46,6 +46,10 @@ CASES = [
     (wallets.wallet_surrogate_ids, wallets.WALLET_SURROGATE_IDS_SQL),
     (streams.transaction_stream_latest, streams.TRANSACTION_STREAM_LATEST_SQL),
     (streams.wallet_hourly_activity_stream, streams.WALLET_HOURLY_ACTIVITY_SQL),
+    (statements.wallet_monthly_statements, statements.WALLET_MONTHLY_STATEMENTS_SQL),
+    (statements.transaction_wallet_versions, statements.TRANSACTION_WALLET_VERSIONS_SQL),
+    (statements.wallet_dimension_repair, statements.WALLET_DIMENSION_REPAIR_SQL),
+    (statements.transaction_source_reconciliation, statements.TRANSACTION_SOURCE_RECONCILIATION_SQL),
 ]
 
 

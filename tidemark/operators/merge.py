@@ -59,26 +59,33 @@ def replace_rows(target: DataFrame, changes: DataFrame, replaces: Column, id_col
 
 
 def merge_upsert(target: DataFrame, batch: DataFrame, keys: list[str],
-                 id_col: str | None = "id") -> DataFrame:
+                 id_col: str | None = "id", collapse: bool = False) -> DataFrame:
     """Merge ``batch`` into ``target`` on ``keys`` and return the next table (lazy).
 
     Raises :class:`ContractViolation` on a merge conflict and, with ``id_col``,
     when a row coming from the batch has a NULL id or shares its id with
     another result row. Target ids are taken as already unique, so only the
     batch side is checked, against the (column-pruned) target ids.
-    New batch columns are appended, NULL on untouched rows.
+    New batch columns are appended, NULL on untouched rows; columns that only
+    the target has keep their values. With ``collapse``, target rows that share
+    a key become the one batch row that matches them, instead of a copy each.
     """
+    have = {c.lower() for c in batch.columns}
+    kept = [c for c in target.columns if c.lower() not in have]
     bk = batch_keys(batch, keys)
     # Keys of the target rows the batch touches (with multiplicity), checkpointed so the
     # id check and the final write reuse them instead of scanning the target again.
-    matched_keys = target.select(*keys).join(bk, keys, "left_semi").checkpoint(eager=True)
+    matched = target.select(*keys, *kept).join(bk, keys, "left_semi")
+    if collapse:
+        matched = matched.groupBy(*keys).agg(F.count("*").alias("_rows"), *[F.max(c).alias(c) for c in kept]).drop("_rows")
+    matched_keys = matched.checkpoint(eager=True)
     repeated = batch.where(all_not_null(keys)).groupBy(*keys).count().where(F.col("count") > 1)
     if not repeated.isEmpty():
         bad = merge_conflicts(target, batch, keys).limit(5).collect()
         if bad:
             raise ContractViolation(f"merge on {keys}: target rows matched by several batch rows, e.g. {bad}")
     untouched = target.join(bk, keys, "left_anti").select(*target.columns)
-    from_batch = batch.join(matched_keys, keys, "left").select(*batch.columns)
+    from_batch = batch.join(matched_keys, keys, "left").select(*batch.columns, *kept)
     if id_col:
         check_keys(from_batch, [id_col], "merged rows")
         untouched = guard_ids(untouched, from_batch.select(id_col), id_col)

@@ -27,6 +27,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, locate_rows: boo
     return scan_source(spark, table_path(tables_dir, name), TABLE_SCHEMAS.get(name), locate_rows)
 
 
+def read_dimension(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A dimension to load into: its declared columns, then those that earlier loads added."""
+    return scan_source(spark, table_path(tables_dir, name), TABLE_SCHEMAS.get(name), keep_added=True)
+
+
 def read_any(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Any table of the folder, as stored."""
     return spark.read.parquet(table_path(tables_dir, name))

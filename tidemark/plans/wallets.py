@@ -47,7 +47,7 @@ from tidemark.operators.scd import (
     scd2_new_versions,
     scd2_refreshed_rows,
 )
-from tidemark.plans.common import DEFAULT_RUN_TS, EMITTED, RECORD_ID, duck_instant_sql, read_table
+from tidemark.plans.common import DEFAULT_RUN_TS, EMITTED, RECORD_ID, duck_instant_sql, read_dimension, read_table
 from tidemark.sources.schemas import WALLET_DIM_SCHEMA
 from tidemark.sources.tables import VersionedTable, new_run_dir, truncate_reload, write_table
 
@@ -134,9 +134,10 @@ def stage_wallets(raw: DataFrame, mark: datetime | None, run_ts: datetime,
     )
 
 
-def write_counted(df: DataFrame, run_dir: str, name: str, check_ids: bool = True) -> tuple[DataFrame, int]:
+def write_counted(df: DataFrame, run_dir: str, name: str, check_ids: bool = True,
+                  allow_extra: bool = False) -> tuple[DataFrame, int]:
     """Store a wallet table of this run after checking its schema, then its ids; return it and its size."""
-    written = truncate_reload(enforce_contract(df, WALLET_DIM_SCHEMA, name), run_dir, name)
+    written = truncate_reload(enforce_contract(df, WALLET_DIM_SCHEMA, name, allow_extra), run_dir, name)
     rows = check_keys(written, ["id"], name) if check_ids else written.count()
     return written, rows
 
@@ -160,7 +161,7 @@ class WalletRun:
         if dim is None:
             self.slice = None
         else:
-            self.slice = key_slice(dim, self.staged, WALLET_MATCH_KEYS)
+            self.slice = key_slice(dim.select(*WALLET_DIM_SCHEMA.fieldNames()), self.staged, WALLET_MATCH_KEYS)
         self.slice_stored = False
 
     def _empty(self) -> DataFrame:
@@ -218,6 +219,33 @@ def load_wallets(spark: SparkSession, raw: DataFrame, dim: DataFrame | None, run
     return merge_upsert(dim, changes, merge_keys or WALLET_MERGE_KEYS)
 
 
+def _latest_deliveries(raw: DataFrame, mark: datetime | None) -> DataFrame:
+    """The latest delivery after the cursor per (walletid, walletnumber); rows without a walletid name no wallet and go."""
+    return latest_per_key(incremental_filter(raw, EMITTED, mark).where(F.col("walletid").isNotNull()), WALLET_KEYS,
+                          delivery_order(try_parse_instant("lastmodified")))
+
+
+def _one_per_state(changes: DataFrame) -> DataFrame:
+    """One change per hash: a live row before a closed one, a refreshed row before a new one, then the greatest id."""
+    return latest_per_key(changes, WALLET_MERGE_KEYS, [F.col("currentflag"), F.col("operation") == "update", F.col("id")])
+
+
+def load_latest_wallets(spark: SparkSession, raw: DataFrame, dim: DataFrame, run_ts: datetime, run_dir: str,
+                        full_refresh: bool = False) -> DataFrame:
+    """The hybrid load for feeds that repeat deliveries; returns the next dimension.
+
+    Only the latest delivery of each wallet and number is classified, and of
+    changes with equal tracked attributes one is merged, so ids stay unique
+    where :func:`load_wallets` would stop. Stored rows with the hash of a
+    change become that change. With ``full_refresh``, the changes of the whole
+    raw table are the next dimension.
+    """
+    latest = _latest_deliveries(raw, None if full_refresh else high_water_mark(dim))
+    run = WalletRun(spark, latest, dim, run_ts, run_dir, full_refresh=full_refresh)
+    changes, _ = write_counted(_one_per_state(run.classified()), run_dir, "wallets_changes")
+    return changes if full_refresh else merge_upsert(dim, changes, WALLET_MERGE_KEYS, collapse=True)
+
+
 def full_refresh_wallets(spark: SparkSession, raw: DataFrame, dim: DataFrame, run_ts: datetime,
                          run_dir: str) -> DataFrame:
     """Restage the whole raw table, classify it against the old dimension and keep the change set alone.
@@ -230,7 +258,8 @@ def full_refresh_wallets(spark: SparkSession, raw: DataFrame, dim: DataFrame, ru
 
 
 def scd2_history_load(spark: SparkSession, raw: DataFrame, dim: DataFrame, run_ts: datetime,
-                      run_dir: str, mark: datetime | None = None) -> DataFrame:
+                      run_dir: str, mark: datetime | None = None,
+                      extra_columns: dict[str, Column] | None = None) -> DataFrame:
     """Type 2 load that tolerates repeated deliveries; returns the next dimension (lazy).
 
     Rows with a NULL walletid are dropped; per (walletid, walletnumber), NULL
@@ -239,12 +268,17 @@ def scd2_history_load(spark: SparkSession, raw: DataFrame, dim: DataFrame, run_t
     its id ('update'); each current version with another or NULL hash is
     expired; when no current version had its hash, it is added as a new
     current version. All other rows stay as they are.
+
+    ``extra_columns`` adds columns computed from the raw row, NULL on rows
+    that the run closes or doesn't touch. Columns that earlier loads added
+    keep their values, and are NULL on new versions.
     """
     if mark is None:
         mark = high_water_mark(dim)
     inc = incremental_filter(raw, EMITTED, mark).where(F.col("walletid").isNotNull())
     kept = latest_per_key(inc, WALLET_KEYS, delivery_order(try_parse_instant("lastmodified")))
-    staged, staged_rows = write_counted(stage_wallets(kept, None, run_ts), run_dir, "wallets_latest")
+    staged, _ = write_counted(stage_wallets(kept, None, run_ts, extra_columns=extra_columns), run_dir, "wallets_latest",
+                              allow_extra=True)
 
     # Current versions of the kept keys, written once: the classification below reads them three times.
     live = write_table(key_slice_null_safe(current_rows(dim), staged, WALLET_KEYS),
@@ -259,20 +293,23 @@ def scd2_history_load(spark: SparkSession, raw: DataFrame, dim: DataFrame, run_t
     first = F.row_number().over(Window.partitionBy(staged["id"]).orderBy(d[f"{p}id"].asc_nulls_first()))
     tagged = pairs.select("*", same.alias("_same"), stored.alias("_stored"), any_same.alias("_any_same"),
                           first.alias("_first"))
-    cols = WALLET_DIM_SCHEMA.fieldNames()
+    stored_only = [c for c in dim.columns if c.lower() not in {s.lower() for s in staged.columns}]
+    staged_only = {c: staged.schema[c].dataType for c in staged.columns if c.lower() not in {s.lower() for s in dim.columns}}
+    cols = [*staged.columns, *stored_only]
     updated = tagged.where("_same").select(*[
-        (F.col(f"{p}id") if c == "id" else F.lit("update") if c == "operation" else F.col(c)).alias(c)
-        for c in cols])
+        (F.col(f"{p}id") if c == "id" else F.lit("update") if c == "operation" else
+         F.col(f"{p}{c}") if c in stored_only else F.col(c)).alias(c) for c in cols])
     expired = tagged.where(F.col("_stored") & ~F.col("_same")).select(*[
         (F.lit("exp") if c == "operation" else
          F.lit(False) if c == "currentflag" else
          expiry_timestamp(run_ts) if c == "expdate" else
-         load_timestamp(run_ts) if c == "loaddate" else F.col(f"{p}{c}")).alias(c) for c in cols])
-    added = tagged.where((F.col("_any_same") == 0) & (F.col("_first") == 1)).select(*cols)
-    changes, change_rows = write_counted(updated.unionByName(expired).unionByName(added), run_dir,
-                                         "wallets_history_changes")
+         load_timestamp(run_ts) if c == "loaddate" else
+         F.lit(None).cast(staged_only[c]) if c in staged_only else F.col(f"{p}{c}")).alias(c) for c in cols])
+    added = tagged.where((F.col("_any_same") == 0) & (F.col("_first") == 1)).select(*staged.columns)
+    changes, _ = write_counted(updated.unionByName(expired).unionByName(added, allowMissingColumns=True), run_dir,
+                               "wallets_history_changes", allow_extra=True)
     nxt = replace_rows(dim, changes, F.col("operation") != F.lit("insert"))
-    return enforce_contract(nxt, WALLET_DIM_SCHEMA, "wallets_dimension")
+    return enforce_contract(nxt, WALLET_DIM_SCHEMA, "wallets_dimension", allow_extra=True)
 
 
 def publish(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
@@ -287,7 +324,7 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _dim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "wallets_dimension")
+    return read_dimension(spark, tables_dir, "wallets_dimension")
 
 
 def wallet_staging(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
@@ -336,7 +373,7 @@ def wallet_incremental_load(spark: SparkSession, tables_dir: str, run_ts: dateti
                             target_root: str | None = None) -> DataFrame:
     """Incremental hybrid load of the stored dimension; publishes and returns the next dimension."""
     run_dir = new_run_dir(spark, "wallet_incremental_load")
-    nxt = load_wallets(spark, _raw(spark, tables_dir), _dim(spark, tables_dir), run_ts, run_dir)
+    nxt = load_latest_wallets(spark, _raw(spark, tables_dir), _dim(spark, tables_dir), run_ts, run_dir)
     return publish(spark, nxt, target_root or f"{run_dir}/wallets_dimension")
 
 
@@ -344,7 +381,7 @@ def wallet_full_refresh(spark: SparkSession, tables_dir: str, run_ts: datetime =
                         target_root: str | None = None) -> DataFrame:
     """Full refresh: the change set of the whole raw table replaces the dimension."""
     run_dir = new_run_dir(spark, "wallet_full_refresh")
-    nxt = full_refresh_wallets(spark, _raw(spark, tables_dir), _dim(spark, tables_dir), run_ts, run_dir)
+    nxt = load_latest_wallets(spark, _raw(spark, tables_dir), _dim(spark, tables_dir), run_ts, run_dir, full_refresh=True)
     return publish(spark, nxt, target_root or f"{run_dir}/wallets_dimension")
 
 

@@ -47,14 +47,15 @@ def row_locator() -> Column:
 
 
 def scan_source(spark: SparkSession, path: str, schema: StructType | None = None,
-                locate_rows: bool = False) -> DataFrame:
+                locate_rows: bool = False, keep_added: bool = False) -> DataFrame:
     """Read a raw Parquet table.
 
     With ``schema``, the stored columns must include every declared column
     with its declared type (names match case-insensitively); the result holds
     exactly the declared columns, so later filters and projections still prune
-    the scan. With ``locate_rows``, a :data:`ROW_LOCATOR` column is added from
-    the file metadata.
+    the scan. With ``keep_added``, columns that were added to the stored table
+    later follow the declared ones. With ``locate_rows``, a :data:`ROW_LOCATOR`
+    column is added from the file metadata.
     """
     df = spark.read.parquet(path)
     locator = [row_locator().alias(ROW_LOCATOR)] if locate_rows else []
@@ -64,7 +65,9 @@ def scan_source(spark: SparkSession, path: str, schema: StructType | None = None
     if problems:
         raise ContractViolation(f"{path}: stored columns differ from the declared schema: {problems}")
     by_lower = {f.name.lower(): f.name for f in df.schema.fields}
-    return df.select(*[F.col(by_lower[f.name.lower()]).alias(f.name) for f in schema.fields], *locator)
+    declared = {f.name.lower() for f in schema.fields}
+    added = [c for c in df.columns if keep_added and c.lower() not in declared]
+    return df.select(*[F.col(by_lower[f.name.lower()]).alias(f.name) for f in schema.fields], *added, *locator)
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
