@@ -1,15 +1,15 @@
-"""Helpers shared by the training-data operators: free column names, stored intermediates, task columns."""
+"""Helpers shared by the training-data operators: free column names, stored intermediates, slices of batches."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.sources.tables import new_run_dir, table_path
 
-__all__ = ["free_names", "new_run_dir", "rows_changed", "store", "table"]
+__all__ = ["free_names", "in_slices", "new_run_dir", "store", "table"]
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -40,9 +40,8 @@ def store(df: DataFrame, run_dir: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def rows_changed(change: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable[[Iterator], Iterator]:
-    """A ``mapInArrow`` function that applies ``change`` to each batch on its own."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield change(batch)
-    return run
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows a few hundred at a time, so that what a task builds from each slice stays small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
+from tidemark.llm.common import in_slices
+
 UNDETERMINED = "und"
 # Documents sampled per language for fitting (on average), and the size of a dictionary in bytes.
 SAMPLE_PER_LANGUAGE, DICTIONARY_BYTES = 2_000, 32_768
@@ -112,9 +114,9 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _Scorer(dictionaries)
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [scorer.predict(t.as_py()) for t in batch.column(at)]
-            pred, conf, ok = zip(*found, strict=True) if found else ((), (), ())
+            pred, conf, ok = zip(*found, strict=True)
             yield pa.record_batch([*batch.columns, pa.array(pred, pa.string()), pa.array(conf, pa.float64()),
                                    pa.array(ok, pa.bool_())], [*names, *added])
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, LongType, StructField, StructType
 
-from tidemark.llm.common import free_names, new_run_dir, store
+from tidemark.llm.common import free_names, in_slices, new_run_dir, store
 
 MIN_WORDS = 20
 
@@ -43,7 +43,7 @@ def document_key(docs: DataFrame) -> Column:
 
 def _line_rows(min_words: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             docs, places, high, low, ahead, back = [], [], [], [], [], []
             for doc, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 own = [x for x in (text or "").split("\n") if x.strip()]
@@ -122,7 +122,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, run_dir: st
     joined = docs.withColumn(key, document_key(docs)).join(edits, key, "left").select(*names, gone)
 
     def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             texts, removed = [], []
             for text, own in zip(batch.column(at), batch.column(len(names)), strict=True):
                 kept, count = (without(text.as_py(), own.as_py()) if own.is_valid else (text.as_py(), 0))
