@@ -26,12 +26,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from tidemark.llm.common import free_names, new_run_dir, store
+from tidemark.llm.common import free_names, in_slices, new_run_dir, store
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
-# Memory a worker may use to remember the ids of chunks it has met, in bytes, and texts it splits at a time.
-REMEMBERED_BYTES, TEXTS_AT_ONCE = 160_000_000, 500
+# Memory a worker may use to remember the ids of chunks it has met, in bytes, and chunks it tokenizes at a time.
+REMEMBERED_BYTES, CHUNKS_AT_ONCE = 160_000_000, 1_000
 
 
 class _ChunkIds:
@@ -51,10 +51,12 @@ class _ChunkIds:
         self.size = 0
 
     def learn(self, chunks: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([c.decode() for c in chunks], add_special_tokens=False)
-        for chunk, encoding in zip(chunks, found, strict=True):
-            self.ids[chunk] = np.array(encoding.ids, "<u4").tobytes()
-            self.size += 160 + 3 * len(chunk)
+        for at in range(0, len(chunks), CHUNKS_AT_ONCE):
+            some = chunks[at:at + CHUNKS_AT_ONCE]
+            found = self.tokenizer.encode_batch_fast([c.decode() for c in some], add_special_tokens=False)
+            for chunk, encoding in zip(some, found, strict=True):
+                self.ids[chunk] = np.array(encoding.ids, "<u4").tobytes()
+                self.size += 160 + 3 * len(chunk)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         if self.size > REMEMBERED_BYTES:
@@ -97,10 +99,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _chunk_ids(spec.value)
-        for batch in batches:
+        for batch in in_slices(batches):
             doc, piece, ids = [], [], []
-            texts = (batch.column(1).slice(at, TEXTS_AT_ONCE) for at in range(0, batch.num_rows, TEXTS_AT_ONCE))
-            for i, packed in enumerate(x for some in texts for x in known.encode(some.to_pylist())):
+            for i, packed in enumerate(known.encode(batch.column(1).to_pylist())):
                 packed += end
                 for k, at in enumerate(range(0, len(packed), step)):
                     doc.append(i)
