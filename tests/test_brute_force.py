@@ -122,6 +122,16 @@ def test_transaction_validation_matches_python(spark):
     assert sum(want.values()) > 0
 
 
+def test_validation_stages_all_other_rows(spark, scratch):
+    tables = data_dir("odd")
+    for job, table, staged in ((audits.wallet_raw_validation, "walletdetails", "wallets_stg"),
+                               (audits.transaction_raw_validation, "transactiondetails", "transactions_stg")):
+        run_dir = f"{scratch}/validated-{table}"
+        bad = {r["_airbyte_ab_id"] for r in job(spark, tables, run_dir).collect()}
+        good = [r for r in read_table(spark, tables, table).select("_airbyte_ab_id").collect() if r[0] not in bad]
+        assert bad and spark.read.parquet(f"{run_dir}/{staged}").count() == len(good)
+
+
 def test_transaction_row_ids_distinct_and_repeatable(spark):
     tables = data_dir("odd")
     a = transactions.transaction_row_ids(spark, tables)

@@ -32,7 +32,7 @@ def test_transaction_stream_is_split_independent(spark, scratch):
     src = data_dir("sf0.01")
     one = jobs.transaction_stream_latest(spark, src, os.path.join(scratch, "one"))
     many_dir = split_copy(spark, src, scratch, "transactiondetails", 5)
-    many = jobs.transaction_stream_latest(spark, many_dir, os.path.join(scratch, "many"))
+    many = jobs.transaction_stream_latest(spark, many_dir, os.path.join(scratch, "many"), files_per_batch=1)
     assert rows_of_spark(one) == rows_of_spark(many)
 
 

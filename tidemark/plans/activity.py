@@ -127,7 +127,8 @@ def wallet_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame
     pairs that cross from one day to the next.
     """
     raw = read_table(spark, tables_dir, "walletdetails").where(
-        F.col("walletid").isNotNull() & F.col("lastmodified").isNotNull()).distinct()
+        F.col("walletid").isNotNull() & F.col("lastmodified").isNotNull()).select(
+        "walletid", "walletstatus", "lastmodified", EMITTED, RECORD_ID).distinct()
     lm = try_parse_instant("lastmodified")
     x = raw.select("walletid", normalized_label("walletstatus").alias("status"),
                    F.struct(lm.alias("lm"), F.col(EMITTED).alias("em"), F.col(RECORD_ID).alias("ab")).alias("pos"),

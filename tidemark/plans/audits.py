@@ -23,10 +23,12 @@ from tidemark.functions.columns import (
 )
 from tidemark.operators.contracts import ContractViolation, schema_differences
 from tidemark.operators.cursor import high_water_mark, incremental_filter
-from tidemark.plans.common import EMITTED, RECORD_ID, duck_instant_sql, read_table
+from tidemark.plans.common import DEFAULT_RUN_TS, EMITTED, RECORD_ID, duck_instant_sql, read_table
 from tidemark.plans.quality import MONEY_COLUMNS, TRANSACTION_TIME_COLUMNS, WALLET_TIME_COLUMNS
+from tidemark.plans.transactions import raw_transactions, stage_transactions
+from tidemark.plans.wallets import stage_wallets
 from tidemark.sources.schemas import TRANSACTION_RAW_SCHEMA, WALLET_RAW_SCHEMA
-from tidemark.sources.tables import table_path, write_table
+from tidemark.sources.tables import new_run_dir, table_path, write_table
 
 # (column, reason, predicate that is true for an acceptable value)
 Check = tuple[str, str, Column]
@@ -71,16 +73,28 @@ def split_valid(raw: DataFrame, checks: list[Check], key_col: str) -> tuple[Data
     return raw.where(passes_checks(checks)), failed_checks(raw, checks, key_col)
 
 
-def wallet_raw_validation(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Quarantine of raw wallet rows with unreadable timestamp or JSON text."""
-    _, bad = split_valid(read_table(spark, tables_dir, "walletdetails"), wallet_checks(), "walletid")
-    return write_table(bad, quarantine_dir) if quarantine_dir else bad
+def wallet_raw_validation(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Quarantine of raw wallet rows with unreadable timestamp or JSON text.
 
+    It is stored under ``run_dir`` as ``quarantine``, beside ``wallets_stg``:
+    the remaining rows, staged.
+    """
+    run_dir = run_dir or new_run_dir(spark, "wallet_raw_validation")
+    good, bad = split_valid(read_table(spark, tables_dir, "walletdetails"), wallet_checks(), "walletid")
+    write_table(stage_wallets(good, None, DEFAULT_RUN_TS), f"{run_dir}/wallets_stg")
+    return write_table(bad, f"{run_dir}/quarantine")
+
+
+def transaction_raw_validation(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Quarantine of raw transaction rows with unreadable amount, timestamp or JSON text.
 
-def transaction_raw_validation(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Quarantine of raw transaction rows with unreadable amount, timestamp or JSON text."""
-    _, bad = split_valid(read_table(spark, tables_dir, "transactiondetails"), transaction_checks(), "txndetailsid")
-    return write_table(bad, quarantine_dir) if quarantine_dir else bad
+    It is stored under ``run_dir`` as ``quarantine``, beside
+    ``transactions_stg``: the remaining rows, staged.
+    """
+    run_dir = run_dir or new_run_dir(spark, "transaction_raw_validation")
+    good, bad = split_valid(raw_transactions(spark, tables_dir), transaction_checks(), "txndetailsid")
+    write_table(stage_transactions(good, None, DEFAULT_RUN_TS), f"{run_dir}/transactions_stg")
+    return write_table(bad, f"{run_dir}/quarantine")
 
 
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,11 +269,17 @@ SELECT 'transactiondetails', _airbyte_ab_id, txndetailsid, copies FROM t WHERE c
 
 
 def raw_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw rows delivered more than once, identical in every column."""
+    """Raw rows delivered more than once, identical in every column.
+
+    Only rows whose record id repeats are compared whole, so the bulk of the
+    table is grouped by its id alone.
+    """
     out = []
     for name, key in (("walletdetails", "walletid"), ("transactiondetails", "txndetailsid")):
         raw = read_table(spark, tables_dir, name)
-        g = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+        repeated = raw.groupBy(F.col(RECORD_ID).alias("_repeated")).count().where("count > 1")
+        again = raw.join(repeated, F.col(RECORD_ID).eqNullSafe(F.col("_repeated")), "left_semi")
+        g = again.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
         out.append(g.select(F.lit(name).alias("table_name"), RECORD_ID, F.col(key).alias("business_key"), "copies"))
     return out[0].unionByName(out[1])
 

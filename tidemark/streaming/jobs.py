@@ -9,8 +9,9 @@ The latest-state and hourly streams keep their aggregates in Spark's state
 store and upsert only the keys each micro-batch touched into an
 :class:`UpsertLog`; distinct pairs and quarantined rows go to exactly-once
 file sinks. The type 2 stream folds each micro-batch into the published
-dimension with a :class:`FoldingSink`. All results are independent of how
-rows are split into micro-batches and survive restarts through checkpoints.
+dimension with a :class:`FoldingSink`, so its versions depend on which rows
+arrive together; the other results don't. All survive restarts through
+checkpoints.
 No watermark is used: late rows must still be counted, so no state is dropped.
 """
 
@@ -81,7 +82,8 @@ def transaction_latest_view(state: DataFrame) -> DataFrame:
                         "last_emitted")
 
 
-def transaction_stream_latest(spark: SparkSession, tables_dir: str, sink_root: str | None = None) -> DataFrame:
+def transaction_stream_latest(spark: SparkSession, tables_dir: str, sink_root: str | None = None,
+                              files_per_batch: int | None = None) -> DataFrame:
     """Read raw transactions as a stream and keep the latest state of every transaction key.
 
     The state store keeps one aggregate row per key; each micro-batch upserts
@@ -89,7 +91,7 @@ def transaction_stream_latest(spark: SparkSession, tables_dir: str, sink_root: s
     append-only quarantine (an exactly-once file sink) instead.
     """
     root = sink_root or new_run_dir(spark, "transaction_stream_latest")
-    stream = read_raw_stream(spark, tables_dir, "transactiondetails", TRANSACTION_RAW_SCHEMA)
+    stream = read_raw_stream(spark, tables_dir, "transactiondetails", TRANSACTION_RAW_SCHEMA, files_per_batch)
     state = transaction_latest_state(stream)
     sink = UpsertLog(spark, f"{root}/latest", ["txndetailsid"])
     run_available(state.writeStream.outputMode("update").foreachBatch(sink)

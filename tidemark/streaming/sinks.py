@@ -25,15 +25,18 @@ Fold = Callable[[State | None, DataFrame], State]
 
 
 def read_raw_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
-                    files_per_batch: int = 1) -> DataFrame:
+                    files_per_batch: int | None = None) -> DataFrame:
     """The raw table ``<tables_dir>/<name>.parquet`` (a file or a folder of files) as a stream.
 
     The path is given as a one-match glob so that a table stored as a single
-    file streams as well as a folder (or nested folders) of files.
+    file streams as well as a folder (or nested folders) of files. A
+    micro-batch takes all files that are there, or at most ``files_per_batch``.
     """
     path = f"{tables_dir.rstrip('/')}/{name}.parque[t]"
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("recursiveFileLookup", "true").parquet(path))
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 class FoldingSink:
