@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 import uuid
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of_spark
 from tests.conftest import data_dir
 from tidemark.plans.common import EMITTED
+from tidemark.sources.tables import VersionedTable
 from tidemark.streaming import jobs
 
 
@@ -76,3 +79,18 @@ def test_null_keys_are_quarantined(spark, scratch):
     jobs.transaction_stream_latest(spark, src, root)
     raw = spark.read.parquet(os.path.join(src, "transactiondetails.parquet"))
     assert jobs.quarantined_rows(spark, root).count() == raw.where("txndetailsid IS NULL").count() > 0
+
+
+def test_type_2_stream_restarts_after_a_crash_before_publishing(spark, scratch, monkeypatch):
+    src = data_dir("sf0.001")
+    clean = jobs.wallet_stream_scd2(spark, src, os.path.join(scratch, "clean"))
+
+    def crash(*args, **kwargs):
+        raise OSError("stopped after the writes")
+
+    cut = os.path.join(scratch, "cut")
+    with monkeypatch.context() as patched:
+        patched.setattr(VersionedTable, "publish", crash)
+        with pytest.raises(StreamingQueryException):
+            jobs.wallet_stream_scd2(spark, src, cut)
+    assert rows_of_spark(jobs.wallet_stream_scd2(spark, src, cut)) == rows_of_spark(clean)
