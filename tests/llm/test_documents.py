@@ -133,6 +133,16 @@ def test_leaks_are_found_despite_replaced_words(spark, odd_docs):
     assert decontamination.drop_contaminated(odd_docs, benchmark).count() == odd_docs.count()
 
 
+def test_an_excerpt_from_the_middle_of_an_item_is_found_between_other_documents(spark):
+    item = sentence(71, 50)
+    texts = [sentence(72, 100), " ".join(item.split()[15:35]), sentence(73, 100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(100, item)], "item_id long, text string")
+    found = decontamination.contaminated(docs, benchmark).collect()
+    assert [tuple(r) for r in found] == [(1, 100, 0, 20, 20)]
+    assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()) == [0, 2]
+
+
 def test_held_out_documents_get_their_language(spark):
     docs = table(spark, data_dir("sf0.01"), "documents").select("doc_id", "text", "lang")
     learned = language.fit_dictionaries(docs.where("doc_id % 3 != 0"))

@@ -87,7 +87,7 @@ class SeedIndex:
         return np.logical_and.reduce([words[i:i + n] > 0 for i, bit in enumerate(mask) if bit == "1"])
 
     def hits(self, words: np.ndarray) -> np.ndarray:
-        """Distinct rows (item, place in ``words`` where the item would begin) that a mask points at."""
+        """Rows (item, place in ``words`` where the item would begin, where the window begins) that a mask points at."""
         found = []
         for mask, (hashes, places, present, shift) in zip(MASKS, self.tables, strict=True):
             own = _window_hashes(words, mask)
@@ -98,8 +98,8 @@ class SeedIndex:
             inner = np.arange(len(at)) - np.repeat(np.cumsum(count) - count, count)
             place = places[np.repeat(low, count) + inner]
             item = np.searchsorted(self.first, place, "right") - 1
-            found.append(np.stack([item, at - (place - self.first[item])], axis=1))
-        return np.unique(np.concatenate(found), axis=0)
+            found.append(np.stack([item, at - (place - self.first[item]), at], axis=1))
+        return np.concatenate(found)
 
 
 def _benchmark_blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
@@ -175,16 +175,16 @@ def _matches(index: SeedIndex, texts: list[str | None], start: int, min_words: i
     words, begin = np.concatenate(parts), np.array(begins)
     end = np.append(begin[1:], len(words)) - len(index.gap)
     best: dict[tuple[int, int], tuple] = {}
-    for item, place in index.hits(words):
+    hits = index.hits(words)
+    # The document is the one that holds the window: the item may reach past it on both sides.
+    hits[:, 2] = np.searchsorted(begin, hits[:, 2], "right") - 1
+    for item, place, d in np.unique(hits, axis=0):
         passage = index.items[item]
-        doc = int(np.searchsorted(begin, place + len(passage) - 1, "right")) - 1
-        doc = max(doc, 0)
-        for d in {doc, max(0, int(np.searchsorted(begin, place, "right")) - 1)}:
-            low, high = max(place, begin[d]), min(place + len(passage), end[d])
-            if high <= low:
-                continue
-            same = words[low:high] == passage[low - place:high - place]
-            a, b = longest_agreement(same, percent)
-            if b - a >= min(min_words, len(passage)) and b - a > best.get((d, item), (0,) * 5)[3]:
-                best[d, item] = (start + d, item, low + a - begin[d], b - a, same[a:b].sum())
+        low, high = max(place, begin[d]), min(place + len(passage), end[d])
+        if high <= low:
+            continue
+        same = words[low:high] == passage[low - place:high - place]
+        a, b = longest_agreement(same, percent)
+        if b - a >= min(min_words, len(passage)) and b - a > best.get((d, item), (0,) * 5)[3]:
+            best[d, item] = (start + d, item, low + a - begin[d], b - a, same[a:b].sum())
     return [best[k] for k in sorted(best)]
