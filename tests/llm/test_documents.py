@@ -151,6 +151,28 @@ def test_held_out_documents_get_their_language(spark):
     assert rows > 300 and right > 0.97
 
 
+def test_texts_of_unlearned_languages_are_rejected_and_clean_ones_stay(spark):
+    docs = table(spark, data_dir("sf0.01"), "documents").select("doc_id", "text", "lang")
+    learned = language.fit_dictionaries(docs.where("doc_id % 3 != 0"))
+    found = language.identify(docs.where("doc_id % 3 = 0 and length(text) >= 100"), learned)
+    assert found.count() > 300 and found.where("not accepted").count() == 0
+    pick = random.Random(1)
+    letters = [" ".join("".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=pick.randint(2, 9))) for _ in range(300))
+               for _ in range(20)]
+    # Italian and Dutch, written for this test.
+    foreign = [
+        "Il governo ha annunciato ieri una nuova legge che riguarda le scuole e gli ospedali del paese, ma molti cittadini non "
+        "sono ancora convinti che questa scelta sia davvero la migliore per tutti quelli che lavorano nelle grandi città. Dopo la "
+        "riunione il ministro ha detto che i lavori cominceranno il prossimo anno e che ogni regione potrà decidere come usare i "
+        "soldi.",
+        "De regering heeft gisteren een nieuwe wet aangekondigd over scholen en ziekenhuizen in het land, maar veel burgers zijn "
+        "er nog niet van overtuigd dat deze keuze echt de beste is voor iedereen die in de grote steden werkt. Na de vergadering "
+        "zei de minister dat het werk volgend jaar begint en dat elke regio zelf mag bepalen hoe het geld wordt gebruikt.",
+    ]
+    others = spark.createDataFrame([(t,) for t in foreign + letters], "text string")
+    assert [r.text for r in language.identify(others, learned).where("accepted").collect()] == []
+
+
 def test_languages_of_odd_rows(odd_docs):
     found = language.identify(odd_docs, {"xx": sentence(1, 500).encode(), "yy": b"completely different words " * 50})
     rows = {(r.doc_id, r.text): r for r in found.collect()}

@@ -22,9 +22,11 @@ UNDETERMINED = "und"
 # Documents sampled per language for fitting (on average), and the size of a dictionary in bytes.
 SAMPLE_PER_LANGUAGE, DICTIONARY_BYTES = 2_000, 32_768
 BLOCK, LEVEL = 1024, 6
-# Margins up to this many bytes are measured again. A margin below this share of the text's bytes rejects it, unless
-# the text is so short that no margin can be expected.
-CLOSE_CALL, NARROW, SHORT = 6, 0.0004, 60
+# Margins up to this many bytes are measured again. A margin below this share of the smallest compressed size rejects
+# the text, unless it is so short that no margin can be expected. Documents in a learned language have about 20 % and
+# hardly ever less than 2 %; those below mix languages. Texts in other languages and random letters stay near 1 %.
+# The text's own length would be no measure: repetitions add to it, but hardly to any of the sizes.
+CLOSE_CALL, NARROW, SHORT = 6, 0.015, 40
 # Put before every block: without some redundancy, short blocks are stored as they are and all sizes are equal.
 _PADDING = bytes(40)
 
@@ -96,7 +98,7 @@ class _Scorer:
             low, next_low = sorted(sizes)[:2]
         margin = next_low - low
         return (self.languages[sizes.index(low)], 1 / (1 + 2.0 ** -min(margin, 60)),
-                margin > NARROW * len(letters) or len(letters) < SHORT)
+                margin > NARROW * low or len(letters) < SHORT)
 
 
 def identify(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
