@@ -5,12 +5,43 @@ Runs on built-in functions only.
 
 from __future__ import annotations
 
+from itertools import starmap
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import free_names
 from tidemark.llm.spans import located, matches
 
+# Countries by the length that they prescribe for account numbers, also those that use the format without registration.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST",
+    26: "DZ|IR|IS|TR",
+    27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _iban_form(length: int, countries: str) -> str:
+    """Account numbers of one length, whole or in groups of four characters."""
+    groups, rest = divmod(length - 4, 4)
+    return rf"(?:{countries})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}}" + (rf" ?[A-Z0-9]{{{rest}}}" if rest else "")
+
+
 # Possessive quantifiers keep matching linear and without recursion; they change no match, because what follows each
 # can't start with what it repeats. A lookbehind skips starts inside a run of characters that was tried from its start.
 PATTERNS = {
@@ -18,7 +49,8 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    # Each country's own length ends the match, so that words in capitals after the number stay out.
+    "iban": rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(starmap(_iban_form, IBAN_COUNTRIES.items()))})(?![A-Za-z0-9])",
 }
 # A character that every match of the kind contains, as a cheap first look at the text.
 NEEDED = {"email": "@", "ip": ".", "card": None, "phone": "+", "iban": None}
