@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -143,6 +144,14 @@ def test_an_excerpt_from_the_middle_of_an_item_is_found_between_other_documents(
     assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()) == [0, 2]
 
 
+@pytest.mark.parametrize("words", range(6, 18))
+def test_no_allowed_replacement_hides_a_short_item(words):
+    item = [f"w{i}" for i in range(words)]
+    texts = [" ".join("x" if i in gone else w for i, w in enumerate(item)) for gone in combinations(range(words), words // 5)]
+    found = decontamination._matches(decontamination.SeedIndex([(1, " ".join(item))]), texts, 0, 13, 80)
+    assert [(r[0], r[3]) for r in found] == [(i, words) for i in range(len(texts))]
+
+
 def test_held_out_documents_get_their_language(spark):
     docs = table(spark, data_dir("sf0.01"), "documents").select("doc_id", "text", "lang")
     learned = language.fit_dictionaries(docs.where("doc_id % 3 != 0"))

@@ -24,8 +24,11 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.shingles import mixed
 
-# 1: the word counts, 0: any word may stand there. Each keeps six words.
-MASKS = ("111111", "11011011", "1101001101", "1010110011")
+# 1: the word counts, 0: any word may stand there. Each keeps six words; together they hit every stretch of MIN_WORDS
+# or more words of which PERCENT agree.
+MASKS = ("111111", "11011011", "1101001101", "1010110011", "1110010101")
+# The same for whole items of SHORTEST to MIN_WORDS - 1 words, in which fewer words in a row stay unchanged.
+SHORT_MASKS, SHORTEST = ("1111", "110011"), 6
 # A document is contaminated by a stretch of this many words (or a whole shorter item), of which this percentage agree.
 MIN_WORDS, PERCENT = 13, 80
 BLOCK_CHARS = 20_000_000
@@ -71,14 +74,19 @@ class SeedIndex:
         self.first = np.cumsum([len(gap), *(len(own) + len(gap) for own in self.items)])[:-1]
         self.gap = gap
         self.tables = []
-        for mask in MASKS:
+        short = np.array([SHORTEST <= len(own) < MIN_WORDS for own in self.items], bool)
+        for mask in MASKS + SHORT_MASKS:
             hashes = _window_hashes(self.flat, mask)
             whole = np.flatnonzero(self.counted(self.flat, mask))
+            if mask in SHORT_MASKS:
+                whole = whole[short[np.searchsorted(self.first, whole, "right") - 1]]
+            if not len(whole):
+                continue
             order = whole[np.argsort(hashes[whole], kind="stable")]
             bits = max(16, int(len(order)).bit_length() + 5)
             present = np.zeros(1 << bits, bool)
             present[hashes[order] >> np.uint64(64 - bits)] = True
-            self.tables.append((hashes[order], order, present, np.uint64(64 - bits)))
+            self.tables.append((mask, hashes[order], order, present, np.uint64(64 - bits)))
 
     @staticmethod
     def counted(words: np.ndarray, mask: str) -> np.ndarray:
@@ -88,8 +96,8 @@ class SeedIndex:
 
     def hits(self, words: np.ndarray) -> np.ndarray:
         """Rows (item, place in ``words`` where the item would begin, where the window begins) that a mask points at."""
-        found = []
-        for mask, (hashes, places, present, shift) in zip(MASKS, self.tables, strict=True):
+        found = [np.empty((0, 3), "i8")]
+        for mask, hashes, places, present, shift in self.tables:
             own = _window_hashes(words, mask)
             at = np.flatnonzero(present[own >> shift])
             low, high = (np.searchsorted(hashes, own[at], side) for side in ("left", "right"))
