@@ -9,7 +9,8 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["walletdetails", "transactiondetails", "walletprofiles", "wallets_dimension", "transactions_dimension"]
+TABLES = ["walletdetails", "transactiondetails", "walletprofiles", "wallets_dimension", "transactions_dimension",
+          "walletdetails_latest", "transactiondetails_latest"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
-from tidemark.operators.cursor import high_water_mark
 from tidemark.plans import activity, audits, backfill, quality, reports, statements, transactions, wallets
-from tidemark.plans.common import DEFAULT_RUN_TS, read_table
 from tidemark.streaming import jobs as streams
 
 CASES = [
@@ -83,7 +81,5 @@ def test_staging_and_new_rows_match_reference_sql(spark, scale):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_wallet_staging_columns_match_reference_sql(spark, scale):
     tables = data_dir(scale)
-    raw = read_table(spark, tables, "walletdetails")
-    mark = high_water_mark(read_table(spark, tables, "wallets_dimension"))
-    staged = wallets.stage_wallets(raw, mark, DEFAULT_RUN_TS).withColumn("hash_column", F.lit(None).cast("string"))
+    staged = wallets.wallet_staging(spark, tables).withColumn("hash_column", F.lit(None).cast("string"))
     assert_same(staged, duck(tables), wallets.WALLET_STAGING_MASKED_SQL)

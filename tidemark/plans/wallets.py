@@ -323,6 +323,11 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "walletdetails")
 
 
+def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One raw row per wallet: what the strict jobs read, which stop at a repeated id."""
+    return read_table(spark, tables_dir, "walletdetails_latest")
+
+
 def _dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_dimension(spark, tables_dir, "wallets_dimension")
 
@@ -330,34 +335,34 @@ def _dim(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wallet_staging(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Staged wallet increment of one run (fails on a NULL or repeated id)."""
     run_dir = new_run_dir(spark, "wallet_staging")
-    return WalletRun(spark, _raw(spark, tables_dir), _dim(spark, tables_dir), run_ts, run_dir).staged
+    return WalletRun(spark, _latest(spark, tables_dir), _dim(spark, tables_dir), run_ts, run_dir).staged
 
 
 def wallet_new_versions(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """New versions of one run, stored as their own staging table (fails on a repeated id)."""
     run_dir = new_run_dir(spark, "wallet_new_versions")
-    run = WalletRun(spark, _raw(spark, tables_dir), _dim(spark, tables_dir), run_ts, run_dir, check_staged_ids=False)
+    run = WalletRun(spark, _latest(spark, tables_dir), _dim(spark, tables_dir), run_ts, run_dir, check_staged_ids=False)
     return write_checked(run.new_versions(), run_dir, "wallets_stg_new")
 
 
 def wallet_refreshed_rows(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Refreshed (type 1) rows of one run (fails on a repeated id)."""
     run_dir = new_run_dir(spark, "wallet_refreshed_rows")
-    run = WalletRun(spark, _raw(spark, tables_dir), _dim(spark, tables_dir), run_ts, run_dir, check_staged_ids=False)
+    run = WalletRun(spark, _latest(spark, tables_dir), _dim(spark, tables_dir), run_ts, run_dir, check_staged_ids=False)
     return write_checked(run.refreshed(), run_dir, "wallets_stg_update")
 
 
 def wallet_expired_rows(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Versions closed by one run (fails on a repeated id)."""
     run_dir = new_run_dir(spark, "wallet_expired_rows")
-    run = WalletRun(spark, _raw(spark, tables_dir), _dim(spark, tables_dir), run_ts, run_dir, check_staged_ids=False)
+    run = WalletRun(spark, _latest(spark, tables_dir), _dim(spark, tables_dir), run_ts, run_dir, check_staged_ids=False)
     return write_checked(run.expired(), run_dir, "wallets_stg_exp")
 
 
 def wallet_change_set(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """All changes of one run, ready to merge (fails on a NULL or repeated id)."""
     run_dir = new_run_dir(spark, "wallet_change_set")
-    run = WalletRun(spark, _raw(spark, tables_dir), _dim(spark, tables_dir), run_ts, run_dir, check_staged_ids=False)
+    run = WalletRun(spark, _latest(spark, tables_dir), _dim(spark, tables_dir), run_ts, run_dir, check_staged_ids=False)
     return run.change_set()
 
 
@@ -365,7 +370,7 @@ def wallet_first_load(spark: SparkSession, tables_dir: str, run_ts: datetime = D
                       target_root: str | None = None) -> DataFrame:
     """First load: every raw row becomes a current version of a new dimension."""
     run_dir = new_run_dir(spark, "wallet_first_load")
-    nxt = load_wallets(spark, _raw(spark, tables_dir), None, run_ts, run_dir)
+    nxt = load_wallets(spark, _latest(spark, tables_dir), None, run_ts, run_dir)
     return publish(spark, nxt, target_root or f"{run_dir}/wallets_dimension")
 
 
@@ -401,7 +406,7 @@ def _duck_local(col: str) -> str:
 # left NULL (it needs canonical JSON, checked separately).
 WALLET_STAGING_MASKED_SQL = f"""
 WITH m AS (SELECT coalesce(max(loaddate), TIMESTAMP '1900-01-01') AS mark FROM wallets_dimension),
-inc AS (SELECT w.* FROM walletdetails w, m WHERE _airbyte_emitted_at > timezone('UTC', m.mark - INTERVAL 3 HOUR))
+inc AS (SELECT w.* FROM walletdetails_latest w, m WHERE _airbyte_emitted_at > timezone('UTC', m.mark - INTERVAL 3 HOUR))
 SELECT md5(coalesce(walletid, '') || '-' || coalesce(walletnumber, '') || '-' || coalesce(lastmodified, '')
            || '-' || '2026-05-01 00:00:00+00') AS id,
        'insert' AS operation, true AS currentflag, CAST(NULL AS TIMESTAMPTZ) AS expdate, walletid, walletnumber,

@@ -93,6 +93,8 @@ TRANSACTION_DIM_SCHEMA = StructType(_fields(f"{_TXN_HEAD}, upd_counter int, {_TX
 TABLE_SCHEMAS = {
     "walletdetails": WALLET_RAW_SCHEMA,
     "transactiondetails": TRANSACTION_RAW_SCHEMA,
+    "walletdetails_latest": WALLET_RAW_SCHEMA,
+    "transactiondetails_latest": TRANSACTION_RAW_SCHEMA,
     "walletprofiles": WALLET_PROFILE_SCHEMA,
     "wallets_dimension": WALLET_DIM_SCHEMA,
     "transactions_dimension": TRANSACTION_DIM_SCHEMA,
