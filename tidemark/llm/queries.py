@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import (
     decontamination,
+    hard_negatives,
     impact_search,
     language,
     lines,
@@ -94,3 +95,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = table(spark, tables_dir, "embeddings").select(
         "vec_id", impact_search.whole_numbers("embedding", 256).alias("vector"))
     return impact_search.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh label is moved on by one, so that labels are noisy."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, tables_dir, "embeddings").select(
+        "vec_id", label.alias("label"), impact_search.whole_numbers("embedding", 256).alias("vector"))
+    return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)
