@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 # Segments per dimension; looks at the bounds per query; vectors per index block and queries per query block.
 SEGMENTS, LOOKS = 8, 10
-INDEX_BLOCK, QUERY_BLOCK = 60_000, 2_000
+INDEX_BLOCK, QUERY_BLOCK = 60_000, 20_000
 
 
 class ImpactIndex:
@@ -85,11 +85,14 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     the smaller ``vec_id``. Rows with the query's own ``vec_id`` are left out;
     equal queries are answered once; fewer than ``k`` other rows give all.
 
-    Index and queries are cut into blocks of bounded size that meet pairwise.
+    Index and queries are cut into blocks of bounded size that meet pairwise;
+    small indexes are cut further, to keep all cores busy.
     """
     rows = vectors.select("vec_id", "vector").dropna()
     asked = queries.select("vec_id", "vector").dropna().distinct()
-    parts, asks = (max(1, math.ceil(t.count() / n)) for t, n in ((rows, INDEX_BLOCK), (asked, QUERY_BLOCK)))
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, math.ceil(count / INDEX_BLOCK), min(2 * cores, count // 1000))
+    asks = max(1, math.ceil(asked.count() / QUERY_BLOCK))
     own = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     tiles = rows.select("*", own(parts).alias("part"), F.lit(False).alias("asks")).select("*", each(asks).alias("ask")).unionByName(
@@ -109,6 +112,6 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 found.append(pd.DataFrame({"query_id": query_id, "vec_id": best, "score": score}))
         return pd.concat(found) if found else pd.DataFrame({c: pd.Series(dtype="i8") for c in ("query_id", "vec_id", "score")})
 
-    best = tiles.groupBy("part", "ask").applyInPandas(search, "query_id long, vec_id long, score long")
+    best = tiles.repartition(parts * asks, "part", "ask").groupBy("part", "ask").applyInPandas(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

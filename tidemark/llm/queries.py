@@ -13,6 +13,7 @@ from tidemark.llm import (
     lines,
     packing,
     personal_data,
+    prefix_trie,
     secrets,
     sharding,
     similarity,
@@ -103,3 +104,18 @@ def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = table(spark, tables_dir, "embeddings").select(
         "vec_id", label.alias("label"), impact_search.whole_numbers("embedding", 256).alias("vector"))
     return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)
+
+
+def conversation_trie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trie of openings; up to three first turns of every conversation are those of the first one of its twenty."""
+    own = prefix_trie.conversation_turns(table(spark, tables_dir, "conversations"))
+    first = own.select(F.col("conv_id").alias("first_id"), F.slice("turns", 1, 3).alias("opening"))
+    taken = F.pmod(F.crc32(F.col("conv_id").cast("string").cast("binary")), F.lit(4)).cast("int")
+    opening = F.when(F.col("opening").isNull(), F.slice("turns", 1, 0)).otherwise(F.slice("opening", F.lit(1), taken))
+    rebuilt = own.join(first, F.col("first_id") == F.col("conv_id") - F.col("conv_id") % 20, "left").select(
+        "conv_id", F.concat(opening, F.slice("turns", taken + 1, F.size("turns"))).alias("turns"))
+    nodes, ends = prefix_trie.build_trie(rebuilt)
+    values = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
+    ended = nodes.where("ends is not null").join(prefix_trie.listed_digests(ends), "ends")
+    return nodes.where("ends is null").select(*values, F.sha2(F.lit("").cast("binary"), 256).alias("ends_sha256")).union(
+        ended.select(*values, "digest"))
