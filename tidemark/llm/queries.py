@@ -17,6 +17,7 @@ from tidemark.llm import (
     secrets,
     sharding,
     similarity,
+    suffix_index,
     warc,
 )
 from tidemark.llm.common import new_run_dir, table
@@ -119,3 +120,11 @@ def conversation_trie(spark: SparkSession, tables_dir: str) -> DataFrame:
     ended = nodes.where("ends is not null").join(prefix_trie.listed_digests(ends), "ends")
     return nodes.where("ends is null").select(*values, F.sha2(F.lit("").cast("binary"), 256).alias("ends_sha256")).union(
         ended.select(*values, "digest"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats 100 bytes or more of earlier text, and a digest of the rest."""
+    docs = suffix_index.drop_repeated_bytes(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    length = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return docs.select("doc_id", length.alias("n_bytes"), (length - F.octet_length("kept")).alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
