@@ -123,3 +123,28 @@ def test_run_time_text():
     assert run_time_text(dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)) == "2026-05-01 00:00:00+00"
     assert run_time_text(dt.datetime(2026, 5, 1, 3, 0, 0, 500000, tzinfo=dt.timezone.utc)) == \
         "2026-05-01 03:00:00.5+00"
+
+
+def test_canonical_json_orders_by_code_point_and_keeps_every_string(spark):
+    # Given text and the expected one, both written by hand.
+    cases = [
+        ('{"\U0001f600": 1, "\uffee": 2}', '{"\uffee":2,"\U0001f600":1}'),
+        ('{"\\ud83d\\ude00": 1, "\\uffee": {"\ud7fc": 0, "\ue000": 1, "\ud7a3": 2}}',
+         '{"\uffee":{"\ud7a3":2,"\ud7fc":0,"\ue000":1},"\U0001f600":1}'),
+        ('{"a": "\ue000x"}', '{"a":"\ue000x"}'), ('{"a": "\\ue000<1>"}', '{"a":"\ue000<1>"}'),
+        ('{"b": ["n12", 12, "s", "", -1.50e+3, null, true], "a": "q\\"n5\\", \\"s"}',
+         '{"a":"q\\"n5\\", \\"s","b":["n12",12,"s","",-1.50e+3,null,true]}'),
+        ('"\ue000"', '"\ue000"'), (" 1.0 ", "1.0"), ('{"a": 1', '{"a": 1'), ('{"a": 1, "a": 2}', '{"a": 1, "a": 2}'), (None, None),
+    ]
+    df = spark.createDataFrame([(i, given) for i, (given, _) in enumerate(cases)], "i int, t string")
+    got = {r.i: r.c for r in df.select("i", json_canonical("t").alias("c")).collect()}
+    assert [got[i] for i in range(len(cases))] == [want for _, want in cases]
+
+
+def test_json_fields_as_text(spark):
+    cases = [('{"userId": "s1"}', "s1"), ('{"userId": "n1"}', "n1"), ('{"userId": 12.50}', "12.50"), ('{"userId": "\ue0001"}', "\ue0001"),
+             ('{"userId": {"a": 1, "b": "x"}}', '{"a":1,"b":"x"}'), ('{"userId": true}', "true"), ('{"userid": 1}', None),
+             ('{"userId": null}', None), ("[1]", None), ("{", None), (None, None)]
+    df = spark.createDataFrame([(i, given) for i, (given, _) in enumerate(cases)], "i int, t string")
+    got = {r.i: r.c for r in df.select("i", json_text_field("t", "userId").alias("c")).collect()}
+    assert [got[i] for i in range(len(cases))] == [want for _, want in cases]

@@ -9,9 +9,9 @@ import pytest
 
 from tests.conftest import data_dir
 from tidemark.operators.cursor import high_water_mark, incremental_filter
-from tidemark.plans import activity, audits, reports, transactions
+from tidemark.plans import activity, audits, reports, transactions, wallets
 from tidemark.plans.common import read_table
-from tidemark.sources.tables import new_run_dir
+from tidemark.sources.tables import new_run_dir, write_table
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -31,15 +31,24 @@ def test_cursor_reaches_parquet_scan(spark):
     assert "PushedFilters: [IsNotNull(_airbyte_emitted_at), GreaterThan(_airbyte_emitted_at" in text
 
 
-def test_latest_upsert_plan_reads_dimension_map_side(spark):
-    tables = data_dir("sf0.01")
-    nxt = transactions.latest_upsert(spark, transactions.raw_transactions(spark, tables),
-                                     transactions.transaction_dimension(spark, tables), transactions.DEFAULT_RUN_TS,
-                                     new_run_dir(spark, "plan-test"))
-    text = plan_text(nxt)
-    assert "BroadcastHashJoin" in text
-    assert not any(f in text for f in FORBIDDEN)
-    assert "Exchange hashpartitioning(id" not in text
+@pytest.mark.parametrize("broadcast", ["10MB", "-1"])
+def test_loads_scan_the_dimension_once(spark, scratch, broadcast):
+    tables, run_ts = data_dir("sf0.01"), transactions.DEFAULT_RUN_TS
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        for raw, stage, update, name in (
+                (transactions.latest_transactions(spark, tables), transactions.stage_transactions,
+                 lambda dim, staged: transactions.overwritten(dim, staged), "transactions_dimension"),
+                (read_table(spark, tables, "walletdetails_latest"), wallets.stage_wallets,
+                 lambda dim, staged: wallets.versioned(dim, staged, run_ts), "wallets_dimension")):
+            dim = read_table(spark, tables, name)
+            staged = write_table(stage(raw, high_water_mark(dim), run_ts), f"{scratch}/{name}")
+            text = plan_text(update(dim, staged))
+            assert text.count("FileScan") == 2 and not any(f in text for f in FORBIDDEN)
+            assert ("BroadcastHashJoin" in text) == (broadcast != "-1") == ("Exchange hashpartitioning" not in text)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 @pytest.mark.parametrize("fn", [reports.partner_transaction_volume, reports.wallet_transaction_activity,
@@ -69,8 +78,6 @@ def dimension_scans(df, table: str) -> int:
 
 
 def test_change_sets_read_the_written_slice_not_the_dimension(spark):
-    from tidemark.plans import wallets
-
     tables = data_dir("sf0.01")
     run = wallets.WalletRun(spark, wallets._raw(spark, tables), wallets._dim(spark, tables), wallets.DEFAULT_RUN_TS,
                             new_run_dir(spark, "plan-test"), check_staged_ids=False)

@@ -69,8 +69,6 @@ def test_replayed_epoch_is_not_counted_twice(spark, scratch):
     got = {r["txndetailsid"]: r["n"] for r in sink.read().collect()}
     want = {r["txndetailsid"]: (r["n"] * 10 if r["n"] > 1 else r["n"]) for r in state.collect()}
     assert got == want
-    sink.compact()
-    assert {r["txndetailsid"]: r["n"] for r in sink.read().collect()} == want
 
 
 def test_null_keys_are_quarantined(spark, scratch):

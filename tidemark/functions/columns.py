@@ -84,8 +84,10 @@ def row_hash(cols: list[Column | str], sep: str = "::") -> Column:
 
 # Closes a text put into an array, to see whether the text was one whole JSON value.
 _JSON_END = "~end~"
-# A JSON string (group 1) or a number outside of strings (group 2), and the mark that numbers carry while parsed.
-_JSON_SCALARS, _NUMBER = r'("(?:[^"\\]++|\\.)*+")|(-?[0-9][0-9.eE+-]*+)', "\ue000"
+# A JSON string without its first quote (group 1), or a number outside of strings (group 2).
+_JSON_SCALARS = r'"((?:[^"\\]++|\\.)*+")|(-?[0-9][0-9.eE+-]*+)'
+# Characters whose order by code point differs from that by UTF-16 unit, on either side of the surrogates.
+_HIGH, _HIGHEST = "([\ud7fc-\ud7ff\ue000-\uffff])", r"([\x{10000}-\x{10ffff}])"
 
 
 def trimmed(col: Column | str) -> Column:
@@ -108,26 +110,43 @@ def is_json_object(col: Column | str) -> Column:
     return F.when(c.isNull(), F.lit(None).cast("boolean")).otherwise(trimmed(c).startswith("{") & is_json(c))
 
 
-def _numbers_as_text(c: Column) -> Column:
-    """JSON text whose numbers are marked strings, so that parsing keeps their digits."""
-    both = F.regexp_replace(c, _JSON_SCALARS, f"$1{_NUMBER}<$2{_NUMBER}>")
-    numbers = F.replace(both, F.lit(f"{_NUMBER}<{_NUMBER}>"), F.lit(""))
-    return F.replace(F.replace(numbers, F.lit(f"{_NUMBER}<"), F.lit(f'"{_NUMBER}')), F.lit(f"{_NUMBER}>"), F.lit('"'))
+def _typed_texts(c: Column) -> Column:
+    """JSON text whose strings begin with 's', and whose numbers are strings that begin with 'n', so parsing keeps their digits.
 
+    The marks in between are control characters, which no JSON text holds as such.
+    """
+    out = F.regexp_replace(c, _JSON_SCALARS, "\x03$1\x01$2\x02")
+    for mark, text in (("\x03\x01", '"n'), ("\x01\x02", ""), ("\x03", '"s'), ("\x02", '"')):
+        out = F.replace(out, F.lit(mark), F.lit(text))
+    return out
+
+
+def _untyped_texts(c: Column) -> Column:
+    """Undo :func:`_typed_texts` in compact JSON; quotes within strings follow a backslash, so they don't count."""
+    return F.regexp_replace(F.regexp_replace(c, r'(?<=^|[\[:,])"n([^"]*+)"', "$1"), r'(?<=^|[\[{:,])"s', '"')
 
-def _numbers_restored(c: Column) -> Column:
-    return F.replace(F.regexp_replace(c, f'"{_NUMBER}([^"]*+)"', "$1"), F.lit(_NUMBER), F.lit(""))
+
+def _sorted_keys(c: Column) -> Column:
+    """Compact JSON with keys ordered by code point.
+
+    The parser orders them by UTF-16 unit. A character where that differs gets
+    one in front that puts it in its place, and loses it afterwards.
+    """
+    compact = F.to_json(F.try_parse_json(c))
+    placed = F.regexp_replace(F.regexp_replace(compact, _HIGH, "\ud7fc$1"), _HIGHEST, "\ud7fd$1")
+    again = F.regexp_replace(F.to_json(F.try_parse_json(placed)), "(?s)[\ud7fc\ud7fd](.)", "$1")
+    return F.when(compact.rlike(f"{_HIGH}|{_HIGHEST}"), again).otherwise(compact)
 
 
 def json_canonical(col: Column | str) -> Column:
-    """Compact JSON text with object keys sorted at every level, non-ASCII unescaped, numbers as written.
+    """Compact JSON text with keys sorted by code point at every level, non-ASCII unescaped, numbers as written.
 
     Text that is not JSON passes through unchanged, so it still hashes as
-    written. Equal JSON values give equal text whatever their spacing or key
-    order.
+    written; so does an object that repeats a key. Equal JSON values give
+    equal text whatever their spacing or key order.
     """
     c = _col(col)
-    return F.coalesce(F.when(is_json(c), _numbers_restored(F.to_json(F.try_parse_json(_numbers_as_text(c))))), c)
+    return F.coalesce(F.when(is_json(c), _untyped_texts(_sorted_keys(_typed_texts(c)))), c)
 
 
 def json_text_field(col: Column | str, key: str) -> Column:
@@ -137,7 +156,9 @@ def json_text_field(col: Column | str, key: str) -> Column:
     or holds JSON null there.
     """
     c = _col(col)
-    return F.when(is_json_object(c), _numbers_restored(F.get_json_object(_numbers_as_text(c), f"$.{key}")))
+    value = F.get_json_object(_typed_texts(c), f"$.s{key}")
+    plain = F.when(value.rlike("^[sn]"), F.substring(value, 2, 2 ** 31 - 1)).otherwise(_untyped_texts(value))
+    return F.when(is_json_object(c), plain)
 
 
 # ------------------------------------------------------------------ time

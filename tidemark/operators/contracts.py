@@ -63,16 +63,6 @@ def _any_null(cols: list[str]) -> Column:
     return cond
 
 
-def not_null_violations(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows where any of ``cols`` is NULL."""
-    return df.where(_any_null(cols))
-
-
-def primary_key_violations(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Key values held by two or more rows, with their row count."""
-    return df.groupBy(*cols).count().where(F.col("count") > 1)
-
-
 def key_violation_counts(df: DataFrame, cols: list[str]) -> tuple[int, int, int]:
     """(rows, rows with a NULL key part, distinct keys on two or more rows) in one aggregate."""
     per_key = df.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))

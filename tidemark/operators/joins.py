@@ -26,13 +26,3 @@ def batch_keys(batch: DataFrame, keys: list[str]) -> DataFrame:
 def key_slice(dim: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """Dimension rows whose (non-NULL) key occurs in the batch."""
     return dim.join(batch_keys(batch, keys), keys, "left_semi")
-
-
-def key_slice_null_safe(dim: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Dimension rows whose key occurs in the batch, NULL key parts equal to NULL."""
-    bk = batch.select(*[F.col(k).alias(f"_bk_{k}") for k in keys]).distinct()
-    cond = None
-    for k in keys:
-        term = dim[k].eqNullSafe(bk[f"_bk_{k}"])
-        cond = term if cond is None else cond & term
-    return dim.join(bk, cond, "left_semi")

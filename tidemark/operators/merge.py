@@ -12,6 +12,8 @@ large target is scanned map-side and never shuffled on the broadcast path.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,22 +42,28 @@ def guard_ids(untouched: DataFrame, new_ids: DataFrame, id_col: str = "id") -> D
          if c == id_col else untouched[c]) for c in untouched.columns])
 
 
-def replace_rows(target: DataFrame, changes: DataFrame, replaces: Column, id_col: str = "id") -> DataFrame:
-    """Next table: target rows whose id a replacing change carries are swapped for the changes.
+# Prefix of the batch's columns beside those of the table that it updates.
+NEW = "_new_"
+
+
+def tagged(target: DataFrame, batch: DataFrame, match: Callable[[Callable[[str], Column]], Column]) -> DataFrame:
+    """``target`` beside the batch row that ``match`` finds for each row: one join, which reads ``target`` once.
 
-    ``replaces`` marks the change rows that stand for a stored row (they carry
-    its id); the others are new rows, and the query writing the result fails
-    if one of their ids is already held by a stored row. One join
-    against the narrow change ids does both, so the large target is read once,
-    and shuffled only when Spark finds the ids too large to broadcast. Change ids must be unique.
+    ``match`` gets a function from a batch column's name to the column. Batch
+    columns are prefixed with :data:`NEW` and NULL where nothing matches. Only
+    the batch moves, if it is small or ``target`` is bucketed by the key.
     """
-    tags = changes.select(F.col(id_col).alias("_c_id"), replaces.alias("_replaces"))
-    j = target.join(tags, target[id_col] == tags["_c_id"], "left")
-    kept = j.where(F.col("_replaces").isNull() | ~F.col("_replaces"))
-    kept = kept.select(*[
-        (fail_when(F.col("_replaces").isNotNull(), f"an {id_col} would be held by two rows", target[c]).alias(c)
-         if c == id_col else target[c]) for c in target.columns])
-    return kept.unionByName(changes, allowMissingColumns=True)
+    new = batch.select(*[F.col(c).alias(f"{NEW}{c}") for c in batch.columns])
+    return target.join(new, match(lambda c: new[f"{NEW}{c}"]), "left")
+
+
+def check_new_ids(table: DataFrame, is_new: Column, what: str) -> None:
+    """Raise :class:`ContractViolation` if an id of the rows marked by ``is_new`` is NULL or on another row too."""
+    new = table.where(is_new).select("id")
+    held = table.select("id").join(new.distinct(), "id", "left_semi").groupBy("id").count().where("count > 1")
+    bad = held.select("id").union(new.where("id is null")).limit(5).collect()
+    if bad:
+        raise ContractViolation(f"{what}: ids that are NULL or held by several rows, e.g. {[r[0] for r in bad]}")
 
 
 def merge_upsert(target: DataFrame, batch: DataFrame, keys: list[str],

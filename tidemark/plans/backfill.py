@@ -156,9 +156,7 @@ def transaction_backfill(spark: SparkSession, raw: DataFrame, first_day: date, l
         end = min(last_day, start + timedelta(days=chunk_days - 1))
         lo = None if start == first_day else _us(midnight(start - timedelta(days=1)))
         nxt = transaction_chunk(raw, prev, first_us, lo, _us(midnight(end)))
-        path = table.write_version(nxt)
-        table.publish(path, note=end.isoformat())
-        prev = spark.read.schema(nxt.schema).parquet(path)
+        prev = table.publish_new(nxt, note=end.isoformat())
         start = end + timedelta(days=1)
     return prev
 

@@ -32,11 +32,6 @@ def read_dimension(spark: SparkSession, tables_dir: str, name: str) -> DataFrame
     return scan_source(spark, table_path(tables_dir, name), TABLE_SCHEMAS.get(name), keep_added=True)
 
 
-def read_any(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Any table of the folder, as stored."""
-    return spark.read.parquet(table_path(tables_dir, name))
-
-
 def duck_instant_sql(col: str) -> str:
     """DuckDB expression for the instant an ISO-8601 text names (no offset means UTC), else NULL."""
     t = f"upper(trim({col}))"

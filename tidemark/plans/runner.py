@@ -15,10 +15,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.sources.tables import VersionedTable, new_run_dir
+from tidemark.sources.tables import FolderVersion, VersionedTable, new_run_dir
 
-# (spark, raw, dimension, run_ts, run_dir) -> next dimension
-Load = Callable[[SparkSession, DataFrame, DataFrame, datetime, str], DataFrame]
+# (spark, raw, dimension, run_ts, run_dir, into=version), writes the next dimension to the version
+Load = Callable[..., DataFrame]
 
 
 class LoadRunner:
@@ -42,9 +42,10 @@ class LoadRunner:
         dim = self.table.read()
         if dim is None:
             raise ValueError(f"{self.table.root}: no published dimension to load into")
-        nxt = self.load(self.spark, raw, dim, run_ts, new_run_dir(self.spark, self.job))
-        path = self.table.write_version(nxt)
-        if before_publish is not None:
-            before_publish(path)
-        self.table.publish(path, note=run_ts.isoformat())
-        return self.spark.read.schema(nxt.schema).parquet(path)
+
+        def write(version: FolderVersion) -> None:
+            self.load(self.spark, raw, dim, run_ts, new_run_dir(self.spark, self.job), into=version)
+            if before_publish is not None:
+                before_publish(version.path)
+
+        return self.table.publish_load(write, note=run_ts.isoformat())

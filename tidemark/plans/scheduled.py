@@ -36,7 +36,8 @@ def load_dimension(spark: SparkSession, raw: DataFrame, target: VersionedTable,
     visible = emitted_until(raw, EMITTED, run_ts)
     mark = high_water_mark(dim)
     read_rows = incremental_filter(visible, EMITTED, mark).count()
-    written = target.publish_new(load(spark, visible, dim, run_ts, run_dir, mark=mark), note=run_ts.isoformat())
+    written = target.publish_load(lambda version: load(spark, visible, dim, run_ts, run_dir, mark=mark, into=version),
+                                  note=run_ts.isoformat())
     own = lambda operation: F.count_if((F.col("loaddate") == load_timestamp(run_ts)) & (F.col("operation") == operation))
     counts = written.agg(own("insert"), own("update"), own("exp"), F.count(F.lit(1)),
                          F.count_if(F.col("currentflag") == F.lit(True)), F.max("loaddate")).first()

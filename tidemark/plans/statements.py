@@ -158,11 +158,7 @@ def wallet_dimension_repair(spark: SparkSession, tables_dir: str, repair_ts: dat
     """Close surplus live versions of each wallet; publishes the repaired dimension once its ids are checked."""
     repaired = one_live_version(read_dimension(spark, tables_dir, "wallets_dimension"), repair_ts)
     target = VersionedTable(spark, target_root or f"{new_run_dir(spark, 'wallet_dimension_repair')}/wallets_dimension")
-    path = target.write_version(repaired)
-    written = spark.read.schema(repaired.schema).parquet(path)
-    check_keys(written, ["id"], "wallets_dimension")
-    target.publish(path, note="repair")
-    return written
+    return target.publish_load(lambda version: check_keys(version.write(repaired), ["id"], "wallets_dimension"), note="repair")
 
 
 TRANSACTION_SOURCE_RECONCILIATION_SQL = f"""

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import (
@@ -36,10 +36,8 @@ from tidemark.functions.columns import (
 from tidemark.operators.contracts import check_keys, enforce_contract
 from tidemark.operators.cursor import high_water_mark, incremental_filter
 from tidemark.operators.dedup import delivery_order, latest_per_key
-from tidemark.operators.joins import key_slice, key_slice_null_safe
-from tidemark.operators.merge import merge_upsert, replace_rows
+from tidemark.operators.merge import NEW, check_new_ids, merge_upsert, tagged
 from tidemark.operators.scd import (
-    current_rows,
     empty_like,
     hash_equal,
     scd2_change_set,
@@ -49,7 +47,7 @@ from tidemark.operators.scd import (
 )
 from tidemark.plans.common import DEFAULT_RUN_TS, EMITTED, RECORD_ID, duck_instant_sql, read_dimension, read_table
 from tidemark.sources.schemas import WALLET_DIM_SCHEMA
-from tidemark.sources.tables import VersionedTable, new_run_dir, truncate_reload, write_table
+from tidemark.sources.tables import FolderVersion, VersionedTable, new_run_dir, truncate_reload, write_table
 
 # Business key of a wallet version; refresh and expiry match on both parts.
 WALLET_KEYS = ["walletid", "walletnumber"]
@@ -147,6 +145,10 @@ def write_checked(df: DataFrame, run_dir: str, name: str, check_ids: bool = True
     return write_counted(df, run_dir, name, check_ids)[0]
 
 
+def _wallet_or_empty(column: str) -> Column:
+    return F.coalesce(F.col(column), F.lit(""))
+
+
 class WalletRun:
     """One wallet run: the cursor, the staged batch and the dimension slice it touches."""
 
@@ -161,7 +163,9 @@ class WalletRun:
         if dim is None:
             self.slice = None
         else:
-            self.slice = key_slice(dim.select(*WALLET_DIM_SCHEMA.fieldNames()), self.staged, WALLET_MATCH_KEYS)
+            # A NULL id counts as an empty one, as in the hash.
+            ids = self.staged.select(_wallet_or_empty("walletid").alias("_staged")).distinct()
+            self.slice = dim.join(ids, _wallet_or_empty("walletid") == F.col("_staged"), "left_semi")
         self.slice_stored = False
 
     def _empty(self) -> DataFrame:
@@ -203,20 +207,37 @@ class WalletRun:
         return scd2_change_set(self.refreshed(), self.expired(), self.new_versions())
 
 
+def _write_merged(run: WalletRun, changes: DataFrame, merge_keys: list[str], into: FolderVersion,
+                  collapse: bool = False) -> DataFrame:
+    """Write the next dimension: rows of other wallets as they are, and the touched wallets' rows merged with ``changes``.
+
+    Equal hashes mean equal wallet ids, so the merge only needs the slice that the run has stored.
+    """
+    touched = run.slice.select(_wallet_or_empty("walletid").alias("_touched")).distinct()
+    others = run.dim.join(touched, _wallet_or_empty("walletid") == F.col("_touched"), "left_anti")
+    merged = merge_upsert(run.slice, changes, merge_keys, collapse=collapse)
+    out = into.write(others.unionByName(merged, allowMissingColumns=True))
+    is_new = (F.col("loaddate") == load_timestamp(run.run_ts)) & (F.col("operation") == "insert")
+    check_new_ids(out, is_new, "wallets_dimension")
+    return out
+
+
 def load_wallets(spark: SparkSession, raw: DataFrame, dim: DataFrame | None, run_ts: datetime, run_dir: str,
-                 merge_keys: list[str] | None = None) -> DataFrame:
-    """Whole hybrid type 2 / type 1 load; returns the next dimension (lazy over stored parts).
+                 merge_keys: list[str] | None = None, into: FolderVersion | None = None) -> DataFrame:
+    """Whole hybrid type 2 / type 1 load; writes the next dimension to ``into`` and returns it.
 
     Without a dimension every staged row is a new current version. Otherwise
     the change set is merged on ``merge_keys`` (default: the hash, so a
     wallet returning to an earlier state overwrites that expired version;
     ``["id"]`` keeps every version).
     """
-    run = WalletRun(spark, raw, dim, run_ts, run_dir)
-    changes = run.change_set()
+    into = into or FolderVersion(spark, f"{run_dir}/next_dimension")
     if dim is None:
-        return changes
-    return merge_upsert(dim, changes, merge_keys or WALLET_MERGE_KEYS)
+        out = into.write(enforce_contract(stage_wallets(raw, None, run_ts), WALLET_DIM_SCHEMA, "wallets_dimension"))
+        check_keys(out, ["id"], "wallets_dimension")
+        return out
+    run = WalletRun(spark, raw, dim, run_ts, run_dir)
+    return _write_merged(run, run.change_set(), merge_keys or WALLET_MERGE_KEYS, into)
 
 
 def _latest_deliveries(raw: DataFrame, mark: datetime | None) -> DataFrame:
@@ -231,8 +252,8 @@ def _one_per_state(changes: DataFrame) -> DataFrame:
 
 
 def load_latest_wallets(spark: SparkSession, raw: DataFrame, dim: DataFrame, run_ts: datetime, run_dir: str,
-                        full_refresh: bool = False) -> DataFrame:
-    """The hybrid load for feeds that repeat deliveries; returns the next dimension.
+                        full_refresh: bool = False, into: FolderVersion | None = None) -> DataFrame:
+    """The hybrid load for feeds that repeat deliveries; writes the next dimension to ``into`` and returns it.
 
     Only the latest delivery of each wallet and number is classified, and of
     changes with equal tracked attributes one is merged, so ids stay unique
@@ -242,8 +263,12 @@ def load_latest_wallets(spark: SparkSession, raw: DataFrame, dim: DataFrame, run
     """
     latest = _latest_deliveries(raw, None if full_refresh else high_water_mark(dim))
     run = WalletRun(spark, latest, dim, run_ts, run_dir, full_refresh=full_refresh)
-    changes, _ = write_counted(_one_per_state(run.classified()), run_dir, "wallets_changes")
-    return changes if full_refresh else merge_upsert(dim, changes, WALLET_MERGE_KEYS, collapse=True)
+    into, changes = into or FolderVersion(spark, f"{run_dir}/next_dimension"), _one_per_state(run.classified())
+    if full_refresh:
+        out = into.write(enforce_contract(changes, WALLET_DIM_SCHEMA, "wallets_dimension"))
+        check_keys(out, ["id"], "wallets_dimension")
+        return out
+    return _write_merged(run, write_checked(changes, run_dir, "wallets_changes"), WALLET_MERGE_KEYS, into, collapse=True)
 
 
 def full_refresh_wallets(spark: SparkSession, raw: DataFrame, dim: DataFrame, run_ts: datetime,
@@ -257,10 +282,33 @@ def full_refresh_wallets(spark: SparkSession, raw: DataFrame, dim: DataFrame, ru
     return run.change_set()
 
 
+def versioned(dim: DataFrame, staged: DataFrame, run_ts: datetime) -> DataFrame:
+    """The dimension after its current versions met the staged row of their key (lazy; one join, one scan of it).
+
+    A version with the staged hash takes the staged values and keeps its id; one with another or no hash is closed.
+    """
+    both = tagged(dim, staged, lambda new: (dim["walletid"] == new("walletid")) & dim["walletnumber"].eqNullSafe(
+        new("walletnumber")) & (dim["currentflag"] == F.lit(True)))
+    hit = F.col(f"{NEW}id").isNotNull()
+    same = hit & hash_equal(dim["hash_column"], F.col(f"{NEW}hash_column"))
+    arrived, known = {c.lower(): c for c in staged.columns}, {c.lower() for c in dim.columns}
+    closed = {"operation": F.lit("exp"), "currentflag": F.lit(False), "expdate": expiry_timestamp(run_ts),
+              "loaddate": load_timestamp(run_ts)}
+
+    def value(c: str) -> Column:
+        refreshed = {"id": dim["id"], "operation": F.lit("update")}.get(c)
+        if refreshed is None:
+            refreshed = F.col(f"{NEW}{arrived[c.lower()]}") if c.lower() in arrived else dim[c]
+        return F.when(same, refreshed).when(hit, closed.get(c, dim[c])).otherwise(dim[c]).alias(c)
+
+    return both.select(*map(value, dim.columns),
+                       *[F.when(same, F.col(f"{NEW}{c}")).alias(c) for c in staged.columns if c.lower() not in known])
+
+
 def scd2_history_load(spark: SparkSession, raw: DataFrame, dim: DataFrame, run_ts: datetime,
-                      run_dir: str, mark: datetime | None = None,
-                      extra_columns: dict[str, Column] | None = None) -> DataFrame:
-    """Type 2 load that tolerates repeated deliveries; returns the next dimension (lazy).
+                      run_dir: str, mark: datetime | None = None, extra_columns: dict[str, Column] | None = None,
+                      into: FolderVersion | None = None) -> DataFrame:
+    """Type 2 load that tolerates repeated deliveries; writes the next dimension to ``into`` and returns it.
 
     Rows with a NULL walletid are dropped; per (walletid, walletnumber), NULL
     number equal to NULL, the latest delivery is kept. For a kept row, each
@@ -275,46 +323,18 @@ def scd2_history_load(spark: SparkSession, raw: DataFrame, dim: DataFrame, run_t
     """
     if mark is None:
         mark = high_water_mark(dim)
-    inc = incremental_filter(raw, EMITTED, mark).where(F.col("walletid").isNotNull())
-    kept = latest_per_key(inc, WALLET_KEYS, delivery_order(try_parse_instant("lastmodified")))
-    staged, _ = write_counted(stage_wallets(kept, None, run_ts, extra_columns=extra_columns), run_dir, "wallets_latest",
-                              allow_extra=True)
-
-    # Current versions of the kept keys, written once: the classification below reads them three times.
-    live = write_table(key_slice_null_safe(current_rows(dim), staged, WALLET_KEYS),
-                       f"{run_dir}/wallets_live_slice")
-    p = "_d_"
-    d = live.select(*[F.col(c).alias(f"{p}{c}") for c in live.columns])
-    cond = (staged["walletid"] == d[f"{p}walletid"]) & staged["walletnumber"].eqNullSafe(d[f"{p}walletnumber"])
-    pairs = staged.join(d, cond, "left")
-    stored = d[f"{p}id"].isNotNull()
-    same = stored & hash_equal(d[f"{p}hash_column"], staged["hash_column"])
-    any_same = F.max(same.cast("int")).over(Window.partitionBy(staged["id"]))
-    first = F.row_number().over(Window.partitionBy(staged["id"]).orderBy(d[f"{p}id"].asc_nulls_first()))
-    tagged = pairs.select("*", same.alias("_same"), stored.alias("_stored"), any_same.alias("_any_same"),
-                          first.alias("_first"))
-    stored_only = [c for c in dim.columns if c.lower() not in {s.lower() for s in staged.columns}]
-    staged_only = {c: staged.schema[c].dataType for c in staged.columns if c.lower() not in {s.lower() for s in dim.columns}}
-    cols = [*staged.columns, *stored_only]
-    updated = tagged.where("_same").select(*[
-        (F.col(f"{p}id") if c == "id" else F.lit("update") if c == "operation" else
-         F.col(f"{p}{c}") if c in stored_only else F.col(c)).alias(c) for c in cols])
-    expired = tagged.where(F.col("_stored") & ~F.col("_same")).select(*[
-        (F.lit("exp") if c == "operation" else
-         F.lit(False) if c == "currentflag" else
-         expiry_timestamp(run_ts) if c == "expdate" else
-         load_timestamp(run_ts) if c == "loaddate" else
-         F.lit(None).cast(staged_only[c]) if c in staged_only else F.col(f"{p}{c}")).alias(c) for c in cols])
-    added = tagged.where((F.col("_any_same") == 0) & (F.col("_first") == 1)).select(*staged.columns)
-    changes, _ = write_counted(updated.unionByName(expired).unionByName(added, allowMissingColumns=True), run_dir,
-                               "wallets_history_changes", allow_extra=True)
-    nxt = replace_rows(dim, changes, F.col("operation") != F.lit("insert"))
-    return enforce_contract(nxt, WALLET_DIM_SCHEMA, "wallets_dimension", allow_extra=True)
-
-
-def publish(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
-    """Write a complete new version of a dimension, publish it, and return it read back."""
-    return VersionedTable(spark, root).publish_new(df)
+    into = into or FolderVersion(spark, f"{run_dir}/next_dimension")
+    staged = stage_wallets(_latest_deliveries(raw, mark), None, run_ts, extra_columns=extra_columns)
+    staged = truncate_reload(enforce_contract(staged, WALLET_DIM_SCHEMA, "wallets_latest", allow_extra=True), run_dir,
+                             "wallets_latest")
+    written = into.write(enforce_contract(versioned(dim, staged, run_ts), WALLET_DIM_SCHEMA, "wallets_dimension", allow_extra=True))
+    loaded = F.col("loaddate") == load_timestamp(run_ts)
+    held = written.where(loaded & (F.col("operation") == "update")).select(*[F.col(c).alias(f"_held_{c}") for c in WALLET_KEYS])
+    added = staged.join(held, (staged["walletid"] == held["_held_walletid"]) & staged["walletnumber"].eqNullSafe(
+        held["_held_walletnumber"]), "left_anti")
+    out = into.append(added)
+    check_new_ids(out, loaded & (F.col("operation") == "insert"), "wallets_dimension")
+    return out
 
 
 # ------------------------------------------------------------------ jobs
@@ -370,32 +390,36 @@ def wallet_first_load(spark: SparkSession, tables_dir: str, run_ts: datetime = D
                       target_root: str | None = None) -> DataFrame:
     """First load: every raw row becomes a current version of a new dimension."""
     run_dir = new_run_dir(spark, "wallet_first_load")
-    nxt = load_wallets(spark, _latest(spark, tables_dir), None, run_ts, run_dir)
-    return publish(spark, nxt, target_root or f"{run_dir}/wallets_dimension")
+    target = VersionedTable(spark, target_root or f"{run_dir}/wallets_dimension")
+    return target.publish_load(lambda version: load_wallets(
+        spark, _latest(spark, tables_dir), None, run_ts, run_dir, into=version))
 
 
 def wallet_incremental_load(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
                             target_root: str | None = None) -> DataFrame:
     """Incremental hybrid load of the stored dimension; publishes and returns the next dimension."""
     run_dir = new_run_dir(spark, "wallet_incremental_load")
-    nxt = load_latest_wallets(spark, _raw(spark, tables_dir), _dim(spark, tables_dir), run_ts, run_dir)
-    return publish(spark, nxt, target_root or f"{run_dir}/wallets_dimension")
+    target = VersionedTable(spark, target_root or f"{run_dir}/wallets_dimension")
+    return target.publish_load(lambda version: load_latest_wallets(
+        spark, _raw(spark, tables_dir), _dim(spark, tables_dir), run_ts, run_dir, into=version))
 
 
 def wallet_full_refresh(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
                         target_root: str | None = None) -> DataFrame:
     """Full refresh: the change set of the whole raw table replaces the dimension."""
     run_dir = new_run_dir(spark, "wallet_full_refresh")
-    nxt = load_latest_wallets(spark, _raw(spark, tables_dir), _dim(spark, tables_dir), run_ts, run_dir, full_refresh=True)
-    return publish(spark, nxt, target_root or f"{run_dir}/wallets_dimension")
+    target = VersionedTable(spark, target_root or f"{run_dir}/wallets_dimension")
+    return target.publish_load(lambda version: load_latest_wallets(
+        spark, _raw(spark, tables_dir), _dim(spark, tables_dir), run_ts, run_dir, full_refresh=True, into=version))
 
 
 def wallet_scd2_history_load(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
                              target_root: str | None = None) -> DataFrame:
     """Deduplicating type 2 load of the stored dimension; publishes and returns the next dimension."""
     run_dir = new_run_dir(spark, "wallet_scd2_history_load")
-    nxt = scd2_history_load(spark, _raw(spark, tables_dir), _dim(spark, tables_dir), run_ts, run_dir)
-    return publish(spark, nxt, target_root or f"{run_dir}/wallets_dimension")
+    target = VersionedTable(spark, target_root or f"{run_dir}/wallets_dimension")
+    return target.publish_load(lambda version: scd2_history_load(
+        spark, _raw(spark, tables_dir), _dim(spark, tables_dir), run_ts, run_dir, into=version))
 
 
 def _duck_local(col: str) -> str:

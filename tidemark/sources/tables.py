@@ -9,6 +9,7 @@ published dimension untouched, and a rerun starts from it again.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -80,14 +81,6 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet table, or a typed empty frame when it does not exist yet."""
-    df = read_or_none(spark, path)
-    if df is None:
-        return spark.createDataFrame([], schema).limit(0)
-    return df
-
-
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to a new location and return the written table read back.
 
@@ -120,15 +113,6 @@ def delete_insert(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataF
     return kept.unionByName(batch, allowMissingColumns=True)
 
 
-def append_new_columns(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Target with the batch's new columns appended (NULL), none dropped or retyped."""
-    have = {f.name.lower() for f in target.schema.fields}
-    extra = [f for f in batch.schema.fields if f.name.lower() not in have]
-    for f in extra:
-        target = target.withColumn(f.name, F.lit(None).cast(f.dataType))
-    return target
-
-
 def _all_not_null(cols: list[str]) -> Column:
     cond = F.lit(True)
     for c in cols:
@@ -136,6 +120,34 @@ def _all_not_null(cols: list[str]) -> Column:
     return cond
 
 
+class FolderVersion:
+    """A version of a table in a folder of its own, written in one or more parts before anybody reads it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path, self.schema = spark, path, None
+
+    def _save(self, df: DataFrame, mode: str) -> None:
+        df.write.mode(mode).parquet(self.path)
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Store the first part; a contract check failing inside the write raises ContractViolation."""
+        self.schema = df.schema
+        try:
+            self._save(df, "errorifexists")
+        except Exception as exc:
+            raise_marked(exc)
+        return self.read()
+
+    def append(self, df: DataFrame) -> DataFrame:
+        """Add rows; columns that they lack are NULL."""
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema if f.name not in df.columns]
+        self._save(df.select("*", *missing).select(*self.schema.names), "append")
+        return self.read()
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+
 _LOG_SCHEMA = StructType([
     StructField("seq", LongType(), False),
     StructField("path", StringType(), False),
@@ -147,7 +159,7 @@ _LOG_SCHEMA = StructType([
 class VersionedTable:
     """A table whose versions live in separate folders, published through an append-only log.
 
-    ``write_version`` stores a complete new version; ``publish`` appends one
+    A load writes a complete :meth:`new_version`; ``publish`` appends one
     log row naming it. Readers take the newest log row, so a run that stops
     between the two leaves the published version unchanged.
     """
@@ -171,23 +183,20 @@ class VersionedTable:
         cur = self.current()
         return None if cur is None else self.spark.read.parquet(cur[1])
 
-    def publish_new(self, df: DataFrame, note: str | None = None) -> DataFrame:
-        """Write ``df`` as a new version, publish it, and return it read back."""
-        path = self.write_version(df)
-        self.publish(path, note)
-        return self.spark.read.schema(df.schema).parquet(path)
+    def new_version(self) -> FolderVersion:
+        """An empty place for the next version."""
+        return FolderVersion(self.spark, f"{self.root}/versions/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}")
 
-    def new_version_path(self) -> str:
-        return f"{self.root}/versions/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    def publish_load(self, load: Callable[[FolderVersion], object], note: str | None = None) -> DataFrame:
+        """Let ``load`` write the next version, publish it as written, and return it read back."""
+        version = self.new_version()
+        load(version)
+        self.publish(version.path, note)
+        return version.read()
 
-    def write_version(self, df: DataFrame) -> str:
-        """Store a complete version; a contract check failing inside the write raises ContractViolation."""
-        path = self.new_version_path()
-        try:
-            df.write.mode("errorifexists").parquet(path)
-        except Exception as exc:
-            raise_marked(exc)
-        return path
+    def publish_new(self, df: DataFrame, note: str | None = None) -> DataFrame:
+        """Write ``df`` as a new version, publish it, and return it read back."""
+        return self.publish_load(lambda version: version.write(df), note)
 
     def publish(self, path: str, note: str | None = None) -> int:
         cur = self.current()

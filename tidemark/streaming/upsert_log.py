@@ -1,12 +1,11 @@
-"""A keyed sink for streaming aggregations: per-epoch deltas plus compacted bases.
+"""A keyed sink for streaming aggregations: one delta per epoch.
 
 A streaming aggregation in update mode emits, per micro-batch, the current
 state of only the keys that batch touched (the state store holds the rest).
 ``UpsertLog`` writes those rows as the batch's delta, tagged with its epoch
 id, and publishes the delta through a log. Reading takes, per key, the row of
 the newest epoch, so the sink behaves as a keyed upsert table while each
-batch writes only what it changed. ``compact`` folds the deltas into a base
-so reads stay short.
+batch writes only what it changed.
 
 A batch that Spark replays after a failure carries the same epoch id and the
 same rows; the log keeps the last publication of each epoch, so replays
@@ -37,24 +36,13 @@ class UpsertLog:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         path = f"{self.root}/deltas/epoch={epoch_id}-{uuid.uuid4().hex[:12]}"
         batch.withColumn(EPOCH, F.lit(epoch_id).cast("bigint")).write.mode("errorifexists").parquet(path)
-        self.log.publish(path, note=f"delta:{epoch_id}")
-
-    def _entries(self) -> list[tuple[str, int, str]]:
-        log = read_or_none(self.spark, self.log.log_path)
-        rows = [] if log is None else log.orderBy("seq").collect()
-        latest: dict[tuple[str, int], str] = {}
-        for r in rows:
-            kind, epoch = r["note"].split(":")
-            latest[(kind, int(epoch))] = r["path"]
-        return [(kind, epoch, path) for (kind, epoch), path in latest.items()]
+        self.log.publish(path, note=str(epoch_id))
 
     def read(self, schema: StructType | None = None) -> DataFrame | None:
-        """Current content: per key, the row of the newest epoch (after the latest base)."""
-        entries = self._entries()
-        bases = [e for e in entries if e[0] == "base"]
-        base_epoch = max((e[1] for e in bases), default=-1)
-        paths = [p for kind, epoch, p in entries
-                 if (kind == "base" and epoch == base_epoch) or (kind == "delta" and epoch > base_epoch)]
+        """Current content: per key, the row of the newest epoch."""
+        log = read_or_none(self.spark, self.log.log_path)
+        # Of an epoch published again, the last delta counts.
+        paths = [] if log is None else [r[0] for r in log.groupBy("note").agg(F.max_by("path", "seq").alias("path")).select("path").collect()]
         if not paths:
             return None
         reader = self.spark.read
@@ -63,16 +51,6 @@ class UpsertLog:
         rows = reader.parquet(*paths)
         return latest_per_key(rows, self.keys, [F.col(EPOCH)])
 
-    def compact(self) -> None:
-        """Write the current content as a base; later reads skip the deltas it covers."""
-        current = self.read()
-        if current is None:
-            return
-        top = current.agg(F.max(EPOCH)).first()[0]
-        path = f"{self.root}/bases/epoch={top}-{uuid.uuid4().hex[:12]}"
-        current.write.mode("errorifexists").parquet(path)
-        self.log.publish(path, note=f"base:{top}")
-
 
 def run_available(stream_writer) -> None:
     """Start a configured stream writer, process everything available now, and wait for it."""
