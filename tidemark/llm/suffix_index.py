@@ -240,6 +240,14 @@ def merged_spans(starts: np.ndarray, stops: np.ndarray) -> list[tuple[int, int]]
     return list(zip(starts[first].tolist(), reach[np.append(first[1:], len(starts)) - 1].tolist(), strict=True))
 
 
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's spans merged, so that few are left to join with its text."""
+    for batch in batches:
+        spans = [[{"start": a, "stop": b} for a, b in merged_spans(*(own.values.field(i).to_numpy() for i in range(2)))]
+                 for own in batch.column(1)]
+        yield pa.record_batch([batch.column(0), pa.array(spans, batch.schema.field(1).type)], batch.schema.names)
+
+
 def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, batches: int = 2, run_dir: str | None = None) -> DataFrame:
     """``docs`` with ``removed`` (spans of UTF-8 bytes) and ``kept`` (the other bytes).
 
@@ -263,8 +271,8 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, batches: int = 2,
         spans = index.add(part, low, last=n + 1 == len(cuts))
         found = spans if found is None else found.union(spans)
     key, own = free_names(docs, "edited", "spans")
-    edits = store(found.groupBy(F.col("doc_id").alias(key)).agg(F.collect_list(F.struct("start", "stop")).alias(own)),
-                  index.run_dir, "edits")
+    edits = found.groupBy(F.col("doc_id").alias(key)).agg(F.collect_list(F.struct("start", "stop")).alias(own))
+    edits = store(edits.mapInArrow(_merged, edits.schema), index.run_dir, "edits")
     names = [c for c in docs.columns if c.lower() not in ("removed", "kept")]
     at = names.index("text")
     joined = docs.join(edits, docs["doc_id"] == edits[key], "left").select(*[docs[c] for c in names], own)
@@ -272,13 +280,11 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, batches: int = 2,
     def edit(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(parts):
             removed, kept = [], []
-            for text, spans in zip(batch.column(at).to_pylist(), batch.column(len(names)), strict=True):
-                text, gone = (text or "").encode(), []
-                if spans.is_valid:
-                    gone = merged_spans(*(spans.values.field(i).to_numpy() for i in range(2)))
-                ends = [0, *(x for span in gone for x in span), len(text)]
+            for text, gone in zip(batch.column(at).to_pylist(), batch.column(len(names)).to_pylist(), strict=True):
+                text, gone = (text or "").encode(), gone or []
+                ends = [0, *(x for span in gone for x in span.values()), len(text)]
                 kept.append(b"".join(text[a:b] for a, b in zip(ends[::2], ends[1::2], strict=True)))
-                removed.append([{"start": a, "stop": b} for a, b in gone])
+                removed.append(gone)
             yield pa.record_batch([*batch.columns[:-1], pa.array(removed, batch.schema.field(len(names)).type), pa.array(kept, pa.binary())],
                                   [*names, "removed", "kept"])
 
