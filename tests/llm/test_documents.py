@@ -128,9 +128,8 @@ def test_leaks_are_found_despite_replaced_words(spark, odd_docs):
         "doc_id long, text string")
     benchmark = spark.createDataFrame([(100, item), (101, short), (102, None), (103, "")], "item_id long, text string")
     found = Counter((r.doc_id, r.item_id, r.words, r.words_equal) for r in decontamination.contaminated(docs, benchmark).collect())
-    # Items with fewer words than a seed counts are not looked for.
-    assert found == Counter([(1, 100, 30, 30), (2, 100, 30, 28), (3, 100, 15, 15), (1, 100, 30, 30)])
-    assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()) == [4, 5, 6, 7, 8]
+    assert found == Counter([(1, 100, 30, 30), (2, 100, 30, 28), (3, 100, 15, 15), (7, 101, 4, 4), (1, 100, 30, 30)])
+    assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()) == [4, 5, 6, 8]
     assert decontamination.drop_contaminated(odd_docs, benchmark).count() == odd_docs.count()
 
 
@@ -152,6 +151,54 @@ def test_no_allowed_replacement_hides_a_short_item(words):
     assert [(r[0], r[3]) for r in found] == [(i, words) for i in range(len(texts))]
 
 
+def stretches(text, item, percent=80, min_words=13):
+    """The longest counting stretch (first word, words, equal words) along any offset between the two lists of words."""
+    best = None
+    for offset in range(1 - len(item), len(text)):
+        low, high = max(offset, 0), min(offset + len(item), len(text))
+        same = [text[i] == item[i - offset] for i in range(low, high)]
+        whole = len(same) == len(item) and 100 * sum(same) >= (100 if len(item) < 6 else percent) * len(item)
+        own = [(len(same), -low, sum(same))] if whole else [
+            (b - a, -low - a, sum(same[a:b])) for a in range(len(same)) for b in range(a + min_words, len(same) + 1)
+            if same[a] and same[b - 1] and 100 * sum(same[a:b]) >= percent * (b - a)]
+        best = max([*own, *([best] if best else [])], default=None)
+    return best and (-best[1], best[0], best[2])
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_leaks_equal_a_comparison_along_all_offsets(seed):
+    pick = random.Random(seed)
+    items = [[f"w{pick.randrange(3000)}" for _ in range(n)] for n in (1, 3, 5, 6, 9, 12, 13, 20, 40)]
+    texts = []
+    for _ in range(60):
+        item = pick.choice(items)
+        a = pick.randrange(len(item))
+        part = [w if pick.random() > 0.1 else "x" for w in item[a * (pick.random() < 0.5):][:pick.choice([12, 14, 50])]]
+        texts.append([f"v{pick.randrange(99)}" for _ in range(pick.randrange(9))] + part + ["y"] * pick.randrange(9))
+    index = decontamination.SeedIndex([(n, " ".join(item)) for n, item in enumerate(items)])
+    found = {(d, i): rest for d, i, *rest in decontamination._matches(index, [" ".join(t) for t in texts], 0, 13, 80)}
+    want = {(d, i): list(best) for d, text in enumerate(texts) for i, item in enumerate(items) if (best := stretches(text, item))}
+    assert found == want
+
+
+def test_a_phrase_of_many_items_is_no_leak():
+    phrase = [f"p{i}" for i in range(12)]
+    items = [(n, " ".join([f"a{n}", f"b{n}", *phrase, f"c{n}", f"d{n}"])) for n in range(4000)]
+    index = decontamination.SeedIndex(items)
+    texts = [" ".join(["before", *phrase, "after it"])] * 20 + [items[7][1]]
+    assert decontamination._matches(index, texts, 0, 13, 80) == [(20, 7, 0, 16, 16)]
+
+
+def test_special_tokens_are_only_those_written_as_such(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["end <|ENDOFTEXT|> Of", "a<|endoftext|>b", "<|EndOfText|>\n<|endoftext|>", "Plain TEXT."]
+    rows = packing.token_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect()
+    want = {n: [*Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids, 1] for n, t in enumerate(texts)}
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in rows} == want
+
+
 def test_held_out_documents_get_their_language(spark):
     docs = table(spark, data_dir("sf0.01"), "documents").select("doc_id", "text", "lang")
     learned = language.fit_dictionaries(docs.where("doc_id % 3 != 0"))

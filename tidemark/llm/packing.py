@@ -16,11 +16,12 @@ import os
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,6 +48,7 @@ class _ChunkIds:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         self.tokenizer = Tokenizer.from_str(spec)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.ids: dict[bytes, bytes] = {}
         self.size = 0
 
@@ -58,21 +60,35 @@ class _ChunkIds:
                 self.ids[chunk] = np.array(encoding.ids, "<u4").tobytes()
                 self.size += 160 + 3 * len(chunk)
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def plain(self, texts: pa.Array) -> pa.Array:
+        """Texts in lower case without line ends, unless that could turn ordinary text into a special token."""
+        lower = pc.ascii_lower(texts)
+        special = reduce(pc.or_, [pc.match_substring(lower, t, ignore_case=True) for t in self.special], pa.scalar(False))
+        return pc.replace_substring(pc.if_else(special, texts, lower), "\n", " ")
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text; NULL counts as empty."""
         if self.size > REMEMBERED_BYTES:
             self.ids, self.size = {}, 0
-        split = [(t or "").encode().lower().replace(b"\n", b" ").split(b" ") for t in texts]
-        new: set[bytes] = set()
-        for chunks in split:
-            new.update(chunks)
-        new -= self.ids.keys()
+        split = pc.split_pattern(self.plain(pc.fill_null(texts, "")), " ")
+        coded = split.flatten().cast(pa.binary()).dictionary_encode()
+        chunks = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = {c for c in chunks if c not in self.ids}
         # A full stop or comma after a letter is a token of its own.
         stems = {c[:-1] if c[-1:] in (b".", b",") and c[-2:-1].isalpha() else c for c in new}
         self.learn(list(({b".", b","} | stems) - self.ids.keys()))
         for chunk in new - stems:
             self.ids[chunk] = self.ids[chunk[:-1]] + self.ids[chunk[-1:]]
         self.size += 160 * len(new - stems)
-        return [b"".join(map(self.ids.__getitem__, chunks)) for chunks in split]
+        # Ids of the distinct chunks one after another, from which every chunk's ids are copied.
+        own = [self.ids[c] for c in chunks]
+        lengths = np.fromiter(map(len, own), "i8", len(own)) // 4
+        starts, which = np.cumsum(lengths) - lengths, coded.indices.to_numpy()
+        ends = np.concatenate(([0], np.cumsum(lengths[which])))
+        place = np.arange(ends[-1]) + np.repeat(starts[which] - ends[:-1], lengths[which])
+        ids = np.frombuffer(b"".join(own), "<u4")[place].tobytes()
+        bounds = 4 * ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        return [ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
 
 
 @lru_cache(maxsize=1)
@@ -101,7 +117,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: i
         known = _chunk_ids(spec.value)
         for batch in in_slices(batches):
             doc, piece, ids = [], [], []
-            for i, packed in enumerate(known.encode(batch.column(1).to_pylist())):
+            for i, packed in enumerate(known.encode(batch.column(1))):
                 packed += end
                 for k, at in enumerate(range(0, len(packed), step)):
                     doc.append(i)
