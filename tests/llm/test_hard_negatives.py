@@ -43,6 +43,7 @@ def test_equals_a_comparison_of_all_rows(spark, monkeypatch):
     docs = spark.createDataFrame([(*r, "x", None) for r in rows + odd], SCHEMA).repartition(3)
     monkeypatch.setattr(hard_negatives, "TREE_ROWS", 300)
     monkeypatch.setattr(hard_negatives, "QUERY_ROWS", 30)
+    monkeypatch.setattr(hard_negatives, "LEAF_ROWS", 8)
     assert found(hard_negatives.mine(docs, F.col("vec_id") % 9 == 0)) == expected(rows, set(range(0, 999, 9)))
 
 

@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import new_run_dir, store
 
 # Rows of a tree and queries that meet it at a time; rows of a leaf; children of a node at most.
-TREE_ROWS, QUERY_ROWS, LEAF_ROWS, CHILDREN = 20_000, 20_000, 64, 16
+TREE_ROWS, QUERY_ROWS, LEAF_ROWS, CHILDREN = 20_000, 20_000, 1_000, 16
 
 
 class CoverTree:
     """Cover tree over whole-number vectors (one row each) with their ids and labels."""
 
-    def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, leaf_rows: int):
         squares = np.einsum("ij,ij->i", vectors.astype("f8"), vectors.astype("f8"))
         self.top = float(squares.max())
         points = np.column_stack([vectors, np.sqrt(self.top - squares)])
@@ -45,7 +45,7 @@ class CoverTree:
             radii.append(away.max())
             children.append([])
             spans.append((len(order), len(order) + len(rows)))
-            if len(rows) <= LEAF_ROWS or not radii[own]:
+            if len(rows) <= leaf_rows or not radii[own]:
                 order.extend(rows)
                 continue
             # The next level halves the radius: the farthest row becomes a centre until all are covered.
@@ -117,6 +117,7 @@ def _search(rows: DataFrame, queries: DataFrame, k: int, same_label: bool) -> Da
         rows.select("vec_id", "label", "vector", own(trees).alias("tree"), each(asks).alias("ask")),
         queries.select(F.col("vec_id").alias("anchor_id"), F.col("label").alias("own_label"), F.col("vector").alias("query"), "windows",
                        own(asks).alias("ask"), each(trees).alias("tree")))]
+    leaf_rows = LEAF_ROWS
     result = pa.schema([(c, pa.int64()) for c in ("anchor_id", "window", "vec_id", "score")])
 
     def search(block: pa.Table, asked: pa.Table) -> pa.Table:
@@ -124,7 +125,7 @@ def _search(rows: DataFrame, queries: DataFrame, k: int, same_label: bool) -> Da
             return result.empty_table()
         width = max(int(t.combine_chunks().value_lengths().to_numpy(zero_copy_only=False).max()) for t in (block["vector"], asked["query"]))
         labels, codes = np.unique(np.array(block["label"].to_pylist(), object).astype(str), return_inverse=True)
-        tree = CoverTree(block["vec_id"].to_numpy().astype("i8"), codes, _matrix(block["vector"], width))
+        tree = CoverTree(block["vec_id"].to_numpy().astype("i8"), codes, _matrix(block["vector"], width), leaf_rows)
         number = {label: n for n, label in enumerate(labels.tolist())}
         parts = []
         for anchor, label, query, windows in zip(asked["anchor_id"].to_pylist(), asked["own_label"].to_pylist(),

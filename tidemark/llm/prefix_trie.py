@@ -157,29 +157,32 @@ def seam(left: bytes, right: bytes, words: list[int]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, schema=_PIECES)
 
 
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _linked(block_turns: int):
     """Nodes of a task's sorted paths, block by block, then its first and last path."""
-    task, ends, block, turns = TaskContext.get().partitionId(), [], [], 0
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, ends, block, turns = TaskContext.get().partitionId(), [], [], 0
 
-    def finished() -> Iterator[pa.RecordBatch]:
-        if ends:
-            yield seam(ends[-1][0], block[0][0], block[0][3])
-        yield Forest(*map(list, zip(*block, strict=True))).pieces()
-        ends[1:] = [(block[-1][0], block[-1][3])]
-        if len(ends) == 1:
-            ends.insert(0, (block[0][0], block[0][3]))
+        def finished() -> Iterator[pa.RecordBatch]:
+            if ends:
+                yield seam(ends[-1][0], block[0][0], block[0][3])
+            yield Forest(*map(list, zip(*block, strict=True))).pieces()
+            ends[1:] = [(block[-1][0], block[-1][3])]
+            if len(ends) == 1:
+                ends.insert(0, (block[0][0], block[0][3]))
 
-    for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            block.append(row)
-            turns += 1 + len(row[3])
-            if turns >= BLOCK_TURNS:
-                yield from finished()
-                block, turns = [], 0
-    if block:
-        yield from finished()
-    yield pa.RecordBatch.from_pylist([{"kind": EDGE, "depth": task, "n_leaves": n, "name": path, "words": words}
-                                      for n, (path, words) in enumerate(ends)], schema=_PIECES)
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                block.append(row)
+                turns += 1 + len(row[3])
+                if turns >= block_turns:
+                    yield from finished()
+                    block, turns = [], 0
+        if block:
+            yield from finished()
+        yield pa.RecordBatch.from_pylist([{"kind": EDGE, "depth": task, "n_leaves": n, "name": path, "words": words}
+                                          for n, (path, words) in enumerate(ends)], schema=_PIECES)
+
+    return linked
 
 
 def _seams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +214,8 @@ def build_trie(conversations: DataFrame, run_dir: str | None = None) -> tuple[Da
                   run_dir, "paths")
     # Equal conversations become one path before any order is made.
     paths = whole.groupBy("path").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n"), F.min("words").alias("words"))
-    pieces = store(paths.repartitionByRange("path").sortWithinPartitions("path").mapInArrow(_linked, _PIECES_SQL), run_dir, "pieces")
+    pieces = store(paths.repartitionByRange("path").sortWithinPartitions("path").mapInArrow(
+        _linked(BLOCK_TURNS), _PIECES_SQL), run_dir, "pieces")
     # One row per task: its first path beside the last one of the task before.
     ends = pieces.where(f"kind = {EDGE}").groupBy("depth").agg(F.min_by("name", "n_leaves").alias("right"), F.min_by(
         "words", "n_leaves").alias("words"), F.max_by("name", "n_leaves").alias("last"))

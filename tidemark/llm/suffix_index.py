@@ -62,7 +62,7 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(own[:len(own) - rest], own[rest:])
 
 
-def _joined(pieces: Iterator[tuple[int, int, bytes]], length: int) -> Iterator[tuple[np.ndarray, ...]]:
+def _joined(pieces: Iterator[tuple[int, int, bytes]], length: int, size_limit: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Pieces (document, place in it, bytes) joined up to a bounded size.
 
     Yields the bytes, and for each stretch of ``length`` that lies within a
@@ -81,10 +81,10 @@ def _joined(pieces: Iterator[tuple[int, int, bytes]], length: int) -> Iterator[t
 
     for doc, start, text in pieces:
         # A piece of a long text repeats the end of the one before, so that each stretch lies in one piece.
-        for at in range(0, len(text) - length + 1, SLICE_BYTES):
-            held.append((doc, start + at, text[at:at + SLICE_BYTES + length - 1]))
+        for at in range(0, len(text) - length + 1, size_limit):
+            held.append((doc, start + at, text[at:at + size_limit + length - 1]))
             size += len(held[-1][2])
-            if size >= SLICE_BYTES:
+            if size >= size_limit:
                 yield joined()
                 held, size = [], 0
     if held:
@@ -93,11 +93,13 @@ def _joined(pieces: Iterator[tuple[int, int, bytes]], length: int) -> Iterator[t
 
 def runs_of(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """The sampled suffixes of ``docs``: ``anchor``, ``run`` (hashes), ``doc_id``, ``start`` and ``count`` of its stretches."""
+    slice_bytes = SLICE_BYTES
+
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             ids = batch.column(0).to_numpy()
             texts = ((n, 0, t.encode()) for n, t in enumerate(batch.column(1).to_pylist()))
-            for text, place, doc, start in _joined(texts, length):
+            for text, place, doc, start in _joined(texts, length, slice_bytes):
                 anchors, halves = _hashes(text)
                 bits = np.uint64(len(text).bit_length())
                 ordered = (anchors >> bits << bits) | np.arange(len(anchors), dtype="u8")
@@ -147,12 +149,14 @@ def _later_stretches(docs: DataFrame, runs: DataFrame, length: int, run_dir: str
     """``doc_id`` and ``start`` of the stretches within ``runs`` that equal an earlier one there."""
     own = runs.groupBy("doc_id").agg(F.collect_set(F.struct("start", "count")).alias("runs"))
 
+    slice_bytes = SLICE_BYTES
+
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, 100):
             ids, texts, wanted = (c.to_pylist() for c in batch.columns)
             pieces = ((i, r["start"], text[r["start"]:r["start"] + r["count"] + length - 1])
                       for i, text, rs in zip(ids, (t.encode() for t in texts), wanted, strict=True) for r in rs)
-            for text, place, doc, start in _joined(pieces, length):
+            for text, place, doc, start in _joined(pieces, length, slice_bytes):
                 halves = _hashes(text)[1].view("i8")
                 yield pa.record_batch([pa.array(halves[place]), pa.array(halves[place + length - HALF]), pa.array(doc),
                                        pa.array(start.astype("i4"))], ORDER)
