@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
-from tidemark.plans import activity, audits, backfill, quality, reports, statements, transactions, wallets
+from tidemark.plans import activity, audits, backfill, quality, reports, statements, transactions, upkeep, wallets
 from tidemark.streaming import jobs as streams
 
 CASES = [
@@ -48,6 +48,9 @@ CASES = [
     (statements.transaction_wallet_versions, statements.TRANSACTION_WALLET_VERSIONS_SQL),
     (statements.wallet_dimension_repair, statements.WALLET_DIMENSION_REPAIR_SQL),
     (statements.transaction_source_reconciliation, statements.TRANSACTION_SOURCE_RECONCILIATION_SQL),
+    (statements.daily_wallet_float, statements.DAILY_WALLET_FLOAT_SQL),
+    (upkeep.wallet_source_deletions, upkeep.WALLET_SOURCE_DELETIONS_SQL),
+    (upkeep.personal_data_erasure, upkeep.PERSONAL_DATA_ERASURE_SQL),
 ]
 
 

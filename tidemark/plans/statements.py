@@ -1,4 +1,4 @@
-"""Statements and audits over the whole history: balances by month, past wallet versions, repair, reconciliation."""
+"""Statements and audits over the whole history: balances by month and day, past wallet versions, repair, reconciliation."""
 
 from __future__ import annotations
 
@@ -16,11 +16,14 @@ from tidemark.plans.common import DEFAULT_RUN_TS, EMITTED, duck_instant_sql, rea
 from tidemark.plans.reports import cents
 from tidemark.sources.tables import VersionedTable, new_run_dir
 
-WALLET_MONTHLY_STATEMENTS_SQL = """
-WITH kept AS (
+# The latest state of each stored transaction, as the first part of a WITH clause.
+_KEPT_SQL = """kept AS (
   SELECT * FROM transactions_dimension
   QUALIFY txndetailsid IS NULL OR row_number() OVER (
-    PARTITION BY txndetailsid ORDER BY transaction_modifiedat_local DESC NULLS LAST, loaddate DESC NULLS LAST, id DESC) = 1),
+    PARTITION BY txndetailsid ORDER BY transaction_modifiedat_local DESC NULLS LAST, loaddate DESC NULLS LAST, id DESC) = 1)"""
+
+WALLET_MONTHLY_STATEMENTS_SQL = f"""
+WITH {_KEPT_SQL},
 posted AS (
   SELECT *, CAST(date_trunc('month', transaction_createdat_local) AS DATE) AS month FROM kept
   WHERE transactionstatus = 'POSTED' AND walletdetailsid IS NOT NULL AND transaction_createdat_local IS NOT NULL),
@@ -37,21 +40,30 @@ FROM placed GROUP BY walletdetailsid, month
 """
 
 
-def wallet_monthly_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Opening and closing balance, money in and out, fees and number of posted transactions per wallet and month.
+def posted_transactions(dim: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of the posted transactions with a wallet and a time of creation, each in its latest stored state.
 
-    A transaction stored twice counts once, in its latest state. Balances are
-    those before the month's first and after its last transaction.
+    A transaction stored twice counts once; rows without a key each count.
     """
-    t = read_table(spark, tables_dir, "transactions_dimension").select(
-        "id", "txndetailsid", "walletdetailsid", "transactionstatus", "transactionaction", "transaction_createdat_local",
-        "transaction_modifiedat_local", "loaddate", "balance_before", "balance_after", "txn_amount", "service_fees")
+    needed = ["id", "txndetailsid", "walletdetailsid", "transactionstatus", "transaction_createdat_local",
+              "transaction_modifiedat_local", "loaddate"]
+    t = dim.select(*needed, *columns)
     latest = latest_per_key(t.where(F.col("txndetailsid").isNotNull()), ["txndetailsid"],
                             [F.col(c) for c in ("transaction_modifiedat_local", "loaddate", "id")])
-    posted = latest.union(t.where(F.col("txndetailsid").isNull())).where(
+    return latest.union(t.where(F.col("txndetailsid").isNull())).where(
         (F.col("transactionstatus") == "POSTED") & F.col("walletdetailsid").isNotNull()
         & F.col("transaction_createdat_local").isNotNull())
 
+
+def wallet_monthly_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opening and closing balance, money in and out, fees and number of posted transactions per wallet and month.
+
+    A transaction stored twice counts once, in its latest state. Balances are
+    those before the month's first and after its last transaction.
+    """
+    posted = posted_transactions(read_table(spark, tables_dir, "transactions_dimension"),
+                                 ["transactionaction", "balance_before", "balance_after", "txn_amount", "service_fees"])
+
     def total(col: str, action: str | None = None) -> Column:
         value = F.col(col) if action is None else F.when(F.col("transactionaction") == action, F.col(col))
         return F.coalesce(cents(value), F.lit(0).cast("decimal(38,2)"))
@@ -64,6 +76,47 @@ def wallet_monthly_statements(spark: SparkSession, tables_dir: str) -> DataFrame
         total("service_fees").alias("fees"), F.count(F.lit(1)).alias("transactions"))
 
 
+DAILY_WALLET_FLOAT_SQL = f"""
+WITH {_KEPT_SQL},
+posted AS (
+  SELECT walletdetailsid, transaction_createdat_local AS at, CAST(transaction_createdat_local AS DATE) AS day, id, balance_after
+  FROM kept WHERE transactionstatus = 'POSTED' AND walletdetailsid IS NOT NULL AND transaction_createdat_local IS NOT NULL
+    AND balance_after IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM posted),
+held AS (
+  SELECT d.day, p.day = d.day AS active, p.balance_after FROM days d JOIN posted p ON p.day <= d.day
+  QUALIFY row_number() OVER (PARTITION BY d.day, p.walletdetailsid ORDER BY p.at DESC, p.id DESC) = 1)
+SELECT day, count(*) AS wallets, count(*) FILTER (WHERE active) AS active_wallets, sum(balance_after) AS total_balance
+FROM held GROUP BY day
+"""
+
+
+def daily_wallet_float(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money held in all wallets at the end of each day, to compare with the funds that back it.
+
+    A wallet keeps its last balance until its next transaction. Instead of a
+    row per wallet and day, each wallet contributes the change of its balance
+    on the days it was active, and the changes are summed up over the days:
+    first by day, so that the running totals read one row per calendar day.
+    Sums are decimal, so they don't depend on the order of the rows.
+    """
+    posted = posted_transactions(read_table(spark, tables_dir, "transactions_dimension"), ["balance_after"]).where(
+        F.col("balance_after").isNotNull())
+    closing = posted.groupBy("walletdetailsid", F.col("transaction_createdat_local").cast("date").alias("day")).agg(
+        F.max(F.struct("transaction_createdat_local", "id", "balance_after"))["balance_after"].cast("decimal(38,10)").alias("balance"))
+    before = F.lag("balance").over(Window.partitionBy("walletdetailsid").orderBy("day"))
+    by_day = closing.withColumn("before", before).groupBy("day").agg(
+        F.count(F.lit(1)).alias("active"), F.count_if(F.col("before").isNull()).alias("joined"),
+        F.sum(F.col("balance") - F.coalesce("before", F.lit(0))).alias("change"))
+    days = by_day.agg(F.min("day").alias("first"), F.max("day").alias("last")).select(
+        F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.join(by_day, "day", "left").select(
+        "day", F.sum(F.coalesce("joined", F.lit(0))).over(so_far).alias("wallets"),
+        F.coalesce("active", F.lit(0)).cast("bigint").alias("active_wallets"),
+        F.sum(F.coalesce("change", F.lit(0))).over(so_far).cast("double").alias("total_balance"))
+
+
 TRANSACTION_WALLET_VERSIONS_SQL = """
 WITH t AS (SELECT row_number() OVER () AS row, id, txndetailsid, walletdetailsid, transaction_createdat_local AS at
            FROM transactions_dimension),
@@ -138,19 +191,26 @@ FROM ranked
 """
 
 
+def close_versions(wallets: DataFrame, closes: Column, at: datetime, columns: list[str]) -> DataFrame:
+    """``columns`` of ``wallets`` with the versions where ``closes`` is true closed as of ``at``.
+
+    ``loaddate`` stays: the largest one is the next load's cursor, and moving
+    it would skip deliveries.
+    """
+    closed = {"operation": F.lit("exp"), "currentflag": F.lit(False), "expdate": expiry_timestamp(at)}
+    return wallets.select(*[F.when(closes, closed[c]).otherwise(F.col(c)).alias(c) if c in closed else F.col(c) for c in columns])
+
+
 def one_live_version(wallets: DataFrame, repair_ts: datetime) -> DataFrame:
     """``wallets`` with every live version but the latest of its walletid closed as of ``repair_ts``.
 
-    ``loaddate`` stays: the largest one is the next load's cursor, and moving
-    it would skip deliveries. Rows with a NULL walletid are unchanged.
+    Rows with a NULL walletid are unchanged.
     """
     live = current_rows(wallets).where(F.col("walletid").isNotNull())
     latest = F.max(F.struct("wallet_modifiedat_local", "loaddate", "id"))["id"]
     several = live.groupBy("walletid").agg(F.count(F.lit(1)).alias("_live"), latest.alias("_stays")).where("_live > 1")
     closes = F.col("_stays").isNotNull() & (F.col("currentflag") == F.lit(True)) & (F.col("id") != F.col("_stays"))
-    closed = {"operation": F.lit("exp"), "currentflag": F.lit(False), "expdate": expiry_timestamp(repair_ts)}
-    return wallets.join(several, "walletid", "left").select(
-        *[F.when(closes, closed[c]).otherwise(F.col(c)).alias(c) if c in closed else F.col(c) for c in wallets.columns])
+    return close_versions(wallets.join(several, "walletid", "left"), closes, repair_ts, wallets.columns)
 
 
 def wallet_dimension_repair(spark: SparkSession, tables_dir: str, repair_ts: datetime = DEFAULT_RUN_TS,
@@ -185,14 +245,20 @@ SELECT txndetailsid, finding, dimension_rows, source_status, source_modified_loc
 
 
 def transaction_source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Transactions that the dimension lacks, holds without a source, holds twice, or holds in an outdated state.
+    """Transactions that the dimension lacks, holds without a source, holds twice, or holds in an outdated state."""
+    return source_findings(read_table(spark, tables_dir, "transactiondetails"),
+                           read_table(spark, tables_dir, "transactions_dimension"))
+
+
+def source_findings(raw: DataFrame, dimension: DataFrame) -> DataFrame:
+    """One row per transaction and way in which ``dimension`` departs from its source.
 
     The source is what had been delivered by the last load. Both sides shrink
     to a row per transaction before they meet.
     """
-    dim = read_table(spark, tables_dir, "transactions_dimension").where(F.col("txndetailsid").isNotNull())
-    loaded = high_water_mark(read_table(spark, tables_dir, "transactions_dimension"))
-    raw = read_table(spark, tables_dir, "transactiondetails").where(F.col("txndetailsid").isNotNull())
+    dim = dimension.where(F.col("txndetailsid").isNotNull())
+    loaded = high_water_mark(dimension)
+    raw = raw.where(F.col("txndetailsid").isNotNull())
     order = [c.alias(f"o{i}") for i, c in enumerate(delivery_order(try_parse_instant("lastmodified")))]
     seen = F.when(F.col(EMITTED) <= F.lit(mark_to_instant(loaded)), F.struct(*order, "transactionstatus"))
     source = raw.groupBy("txndetailsid").agg(F.max(seen).alias("source"), F.lit(True).alias("delivered"))

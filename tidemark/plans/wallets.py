@@ -88,14 +88,14 @@ WALLET_ATTRIBUTES = [
 ]
 
 
-def wallet_hash() -> Column:
-    """hash_column of a raw wallet row: MD5 of the tracked attributes joined by '::'.
+def wallet_hash(tracked: list[str] = WALLET_TRACKED) -> Column:
+    """hash_column of a raw wallet row: MD5 of the ``tracked`` attributes joined by '::'.
 
     NULL reads as '', the decimal amount keeps two places, the flag is
     'true'/'false', and clientdata is hashed in canonical JSON form so key
     order and spacing do not count as a change.
     """
-    parts = [json_canonical("clientdata") if c == "clientdata" else F.col(c) for c in WALLET_TRACKED]
+    parts = [json_canonical("clientdata") if c == "clientdata" else F.col(c) for c in tracked]
     return row_hash(parts, "::")
 
 
@@ -106,12 +106,13 @@ def wallet_surrogate_id(run_ts: datetime) -> Column:
 
 def stage_wallets(raw: DataFrame, mark: datetime | None, run_ts: datetime,
                   offset_hours: int = DEFAULT_OFFSET_HOURS,
-                  extra_columns: dict[str, Column] | None = None) -> DataFrame:
+                  extra_columns: dict[str, Column] | None = None, tracked: list[str] = WALLET_TRACKED) -> DataFrame:
     """Raw wallets after the cursor as the 26 dimension columns (lazy).
 
     ``mark=None`` means there is no dimension yet, so nothing is filtered.
     Malformed timestamp text fails the query. ``extra_columns`` appends
-    further columns computed from the raw row.
+    further columns computed from the raw row. ``tracked`` names the
+    attributes whose change makes a new version.
     """
     src = incremental_filter(raw, EMITTED, mark, offset_hours)
     extra = [c.alias(n) for n, c in (extra_columns or {}).items()]
@@ -122,7 +123,7 @@ def stage_wallets(raw: DataFrame, mark: datetime | None, run_ts: datetime,
         F.lit(None).cast("timestamp").alias("expdate"),
         F.col("walletid"),
         F.col("walletnumber"),
-        wallet_hash().alias("hash_column"),
+        wallet_hash(tracked).alias("hash_column"),
         *[to_local(parse_instant(raw_col), offset_hours).alias(name) for name, raw_col in WALLET_LOCAL_TIMES],
         F.lit(offset_hours).cast("int").alias("utc"),
         *[F.col(raw_col).alias(name) for name, raw_col in WALLET_ATTRIBUTES],
@@ -153,12 +154,13 @@ class WalletRun:
     """One wallet run: the cursor, the staged batch and the dimension slice it touches."""
 
     def __init__(self, spark: SparkSession, raw: DataFrame, dim: DataFrame | None, run_ts: datetime,
-                 run_dir: str, check_staged_ids: bool = True, full_refresh: bool = False):
+                 run_dir: str, check_staged_ids: bool = True, full_refresh: bool = False,
+                 tracked: list[str] = WALLET_TRACKED):
         self.spark, self.dim, self.run_ts, self.run_dir = spark, dim, run_ts, run_dir
         mark = None if (dim is None or full_refresh) else high_water_mark(dim)
         self.mark = mark
-        self.staged, self.staged_rows = write_counted(stage_wallets(raw, mark, run_ts), run_dir, "wallets_stg",
-                                                      check_staged_ids)
+        self.staged, self.staged_rows = write_counted(stage_wallets(raw, mark, run_ts, tracked=tracked), run_dir,
+                                                      "wallets_stg", check_staged_ids)
         self.staged_checked = check_staged_ids
         if dim is None:
             self.slice = None
@@ -223,20 +225,22 @@ def _write_merged(run: WalletRun, changes: DataFrame, merge_keys: list[str], int
 
 
 def load_wallets(spark: SparkSession, raw: DataFrame, dim: DataFrame | None, run_ts: datetime, run_dir: str,
-                 merge_keys: list[str] | None = None, into: FolderVersion | None = None) -> DataFrame:
+                 merge_keys: list[str] | None = None, into: FolderVersion | None = None,
+                 tracked: list[str] = WALLET_TRACKED) -> DataFrame:
     """Whole hybrid type 2 / type 1 load; writes the next dimension to ``into`` and returns it.
 
     Without a dimension every staged row is a new current version. Otherwise
     the change set is merged on ``merge_keys`` (default: the hash, so a
     wallet returning to an earlier state overwrites that expired version;
-    ``["id"]`` keeps every version).
+    ``["id"]`` keeps every version). ``tracked`` must be the attributes that
+    the dimension's hashes were made of.
     """
     into = into or FolderVersion(spark, f"{run_dir}/next_dimension")
     if dim is None:
-        out = into.write(enforce_contract(stage_wallets(raw, None, run_ts), WALLET_DIM_SCHEMA, "wallets_dimension"))
+        out = into.write(enforce_contract(stage_wallets(raw, None, run_ts, tracked=tracked), WALLET_DIM_SCHEMA, "wallets_dimension"))
         check_keys(out, ["id"], "wallets_dimension")
         return out
-    run = WalletRun(spark, raw, dim, run_ts, run_dir)
+    run = WalletRun(spark, raw, dim, run_ts, run_dir, tracked=tracked)
     return _write_merged(run, run.change_set(), merge_keys or WALLET_MERGE_KEYS, into)
 
 
@@ -252,17 +256,18 @@ def _one_per_state(changes: DataFrame) -> DataFrame:
 
 
 def load_latest_wallets(spark: SparkSession, raw: DataFrame, dim: DataFrame, run_ts: datetime, run_dir: str,
-                        full_refresh: bool = False, into: FolderVersion | None = None) -> DataFrame:
+                        full_refresh: bool = False, into: FolderVersion | None = None,
+                        tracked: list[str] = WALLET_TRACKED) -> DataFrame:
     """The hybrid load for feeds that repeat deliveries; writes the next dimension to ``into`` and returns it.
 
     Only the latest delivery of each wallet and number is classified, and of
     changes with equal tracked attributes one is merged, so ids stay unique
     where :func:`load_wallets` would stop. Stored rows with the hash of a
     change become that change. With ``full_refresh``, the changes of the whole
-    raw table are the next dimension.
+    raw table are the next dimension. ``tracked`` is as in :func:`load_wallets`.
     """
     latest = _latest_deliveries(raw, None if full_refresh else high_water_mark(dim))
-    run = WalletRun(spark, latest, dim, run_ts, run_dir, full_refresh=full_refresh)
+    run = WalletRun(spark, latest, dim, run_ts, run_dir, full_refresh=full_refresh, tracked=tracked)
     into, changes = into or FolderVersion(spark, f"{run_dir}/next_dimension"), _one_per_state(run.classified())
     if full_refresh:
         out = into.write(enforce_contract(changes, WALLET_DIM_SCHEMA, "wallets_dimension"))
@@ -307,7 +312,7 @@ def versioned(dim: DataFrame, staged: DataFrame, run_ts: datetime) -> DataFrame:
 
 def scd2_history_load(spark: SparkSession, raw: DataFrame, dim: DataFrame, run_ts: datetime,
                       run_dir: str, mark: datetime | None = None, extra_columns: dict[str, Column] | None = None,
-                      into: FolderVersion | None = None) -> DataFrame:
+                      into: FolderVersion | None = None, tracked: list[str] = WALLET_TRACKED) -> DataFrame:
     """Type 2 load that tolerates repeated deliveries; writes the next dimension to ``into`` and returns it.
 
     Rows with a NULL walletid are dropped; per (walletid, walletnumber), NULL
@@ -319,12 +324,12 @@ def scd2_history_load(spark: SparkSession, raw: DataFrame, dim: DataFrame, run_t
 
     ``extra_columns`` adds columns computed from the raw row, NULL on rows
     that the run closes or doesn't touch. Columns that earlier loads added
-    keep their values, and are NULL on new versions.
+    keep their values, and are NULL on new versions. ``tracked`` is as in :func:`load_wallets`.
     """
     if mark is None:
         mark = high_water_mark(dim)
     into = into or FolderVersion(spark, f"{run_dir}/next_dimension")
-    staged = stage_wallets(_latest_deliveries(raw, mark), None, run_ts, extra_columns=extra_columns)
+    staged = stage_wallets(_latest_deliveries(raw, mark), None, run_ts, extra_columns=extra_columns, tracked=tracked)
     staged = truncate_reload(enforce_contract(staged, WALLET_DIM_SCHEMA, "wallets_latest", allow_extra=True), run_dir,
                              "wallets_latest")
     written = into.write(enforce_contract(versioned(dim, staged, run_ts), WALLET_DIM_SCHEMA, "wallets_dimension", allow_extra=True))
