@@ -170,12 +170,30 @@ def test_approx_quantiles_rank_error(spark):
             assert ranks and min(abs(k / n - q) for k in ranks) <= 0.01 + 1.0 / n, (r["txntype"], q)
 
 
-def test_reversal_model_beats_chance_on_held_out_rows(spark):
-    txns = read_table(spark, data_dir("sf0.1"), "transactions_dimension")
-    train, held_out = risk.training_rows(txns).randomSplit([0.7, 0.3], seed=11)
-    scored = risk.score(risk.fit_reversal_model(train), held_out)
-    auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label").evaluate(scored)
-    assert auc > 0.7
+def test_reversal_scores_of_later_transactions_beat_the_type_alone(spark):
+    settled = read_table(spark, data_dir("sf0.1"), "settled_transactions")
+
+    def auc(scored):
+        held_out = scored.where("reversal_score IS NOT NULL").select(
+            "reversal_score", F.col("isreversedflag").cast("double").alias("label"))
+        return BinaryClassificationEvaluator(rawPredictionCol="reversal_score", labelCol="label").evaluate(held_out)
+
+    scored = risk.scores_from_the_past(settled)
+    assert scored.count() == settled.count()
+    by_type = risk.scores_from_the_past(settled, pipeline=risk.reversal_pipeline(["type_label"], ["created_hour"]))
+    assert auc(scored) > max(0.7, auc(by_type) + 0.1)
+
+
+def test_reversal_scores_never_use_later_rows(spark):
+    settled = read_table(spark, data_dir("sf0.001"), "settled_transactions")
+    cut = settled.agg(F.percentile_approx(risk.CREATED, 0.5)).first()[0]
+    later = F.col(risk.CREATED) >= F.lit(cut.isoformat(sep=" ")).cast("timestamp_ntz")
+    # Outcomes turned around for the test in the second half.
+    turned = settled.withColumn("isreversedflag", F.when(later, ~F.col("isreversedflag")).otherwise(F.col("isreversedflag")))
+    one, two = ({r.txndetailsid: r.reversal_score for r in risk.scores_from_the_past(t, periods=2).collect()}
+                for t in (settled, turned))
+    assert one == pytest.approx(two) and any(one.values())
+    assert risk.scores_from_the_past(settled.limit(0)).count() == 0
 
 
 def test_raw_schema_check_flags_changes(spark, scratch):

@@ -1,11 +1,11 @@
-"""Reversal risk: a logistic regression over past reversal flags, scored on posted transactions.
-
-Training rows are transactions that reached the posted state (status POSTED
-or REVERSED) with a known reversal flag; the label is the flag. The status
-itself is not a feature, since a reversal sets it. Features are built with
-Spark ML transformers (string indexing, one-hot encoding, assembling and
-scaling), and the model is fitted with Spark's distributed optimiser, so
-training scales with the table like any other aggregation.
+"""Reversal risk: how likely a settled transaction is to be reversed, from what was known when it was made.
+
+Each transaction is scored by a logistic regression that was fitted on earlier
+transactions only, as a model in use would be: the history is cut into periods
+of about equal size, and each period is scored by a model of all those before
+it. Features are built with Spark ML transformers and the model is fitted with
+Spark's distributed optimiser, so training scales with the table like any
+other aggregation.
 """
 
 from __future__ import annotations
@@ -20,56 +20,72 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import normalized_label
 from tidemark.plans.common import read_table
 
-CATEGORICAL = ["type_label", "transactionchannel", "transactiondomain", "transactionaction", "interchangeaction"]
-NUMERIC = ["log_amount", "service_fees_f", "fees_flag", "has_fees_flag", "created_hour", "commit_hours"]
+CATEGORICAL = ["type_label", "channel_label", "receiver", "age_known"]
+NUMERIC = ["log_amount", "failed_attempts_f", "log_age", "created_hour"]
+CREATED = "transaction_createdat_local"
 
 
-def reversal_features(txns: DataFrame) -> DataFrame:
-    """Model inputs of each transaction row (NULLs mapped to neutral values)."""
-    commit_hours = F.timestamp_diff("SECOND", F.col("transaction_createdat_local"),
-                                    F.col("transaction_commitat_local")) / F.lit(3600.0)
-    return txns.select(
+def reversal_features(settled: DataFrame) -> DataFrame:
+    """Model inputs of each transaction; unknown values are categories of their own or neutral numbers."""
+    def log(col: str):
+        return F.log1p(F.greatest(F.coalesce(F.col(col).cast("double"), F.lit(0.0)), F.lit(0.0)))
+
+    return settled.select(
         "*",
         F.coalesce(normalized_label("txntype"), F.lit("NONE")).alias("type_label"),
-        F.log1p(F.greatest(F.coalesce("txn_amount", F.lit(0.0)), F.lit(0.0))).alias("log_amount"),
-        F.coalesce("service_fees", F.lit(0.0)).alias("service_fees_f"),
-        F.col("is_fees").cast("double").alias("fees_flag"),
-        F.coalesce(F.col("hasservicefees").cast("double"), F.lit(0.0)).alias("has_fees_flag"),
-        F.coalesce(F.hour("transaction_createdat_local").cast("double"), F.lit(-1.0)).alias("created_hour"),
-        F.coalesce(commit_hours.cast("double"), F.lit(-1.0)).alias("commit_hours"),
-    ).fillna("NONE", subset=["transactionchannel", "transactiondomain", "transactionaction", "interchangeaction"])
-
-
-def training_rows(txns: DataFrame) -> DataFrame:
-    """Transactions that reached the posted state with a known reversal flag, labelled 1.0 when reversed."""
-    rows = txns.where(F.col("transactionstatus").isin("POSTED", "REVERSED") & F.col("isreversedflag").isNotNull())
-    return rows.withColumn("label", F.col("isreversedflag").cast("double"))
-
-
-def reversal_pipeline(reg_param: float = 0.01) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL],
+        F.coalesce(normalized_label("transactionchannel"), F.lit("NONE")).alias("channel_label"),
+        F.coalesce(F.col("receiver_known").cast("string"), F.lit("NONE")).alias("receiver"),
+        F.col("wallet_age_days").isNotNull().cast("string").alias("age_known"),
+        log("txn_amount").alias("log_amount"), log("wallet_age_days").alias("log_age"),
+        F.col("failed_attempts").cast("double").alias("failed_attempts_f"),
+        F.hour(CREATED).cast("double").alias("created_hour"))
+
+
+def reversal_pipeline(categorical: list[str] = CATEGORICAL, numeric: list[str] = NUMERIC, reg_param: float = 0.001) -> Pipeline:
+    """Untrained model over the named features; categories that training lacks count as one more category."""
+    indexers = StringIndexer(inputCols=categorical, outputCols=[f"{c}_ix" for c in categorical], handleInvalid="keep")
+    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical], outputCols=[f"{c}_oh" for c in categorical],
                             handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[*NUMERIC, *[f"{c}_oh" for c in CATEGORICAL]], outputCol="raw_features")
+    assembler = VectorAssembler(inputCols=[*numeric, *[f"{c}_oh" for c in categorical]], outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True)
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=100)
-    return Pipeline(stages=[*indexers, encoder, assembler, scaler, model])
+    return Pipeline(stages=[indexers, encoder, assembler, scaler, model])
 
 
-def fit_reversal_model(txns: DataFrame, reg_param: float = 0.01) -> PipelineModel:
-    return reversal_pipeline(reg_param).fit(reversal_features(training_rows(txns)))
+def fit_reversal_model(settled: DataFrame, pipeline: Pipeline | None = None) -> PipelineModel:
+    """The model of the given transactions, labelled by whether they were reversed."""
+    labelled = reversal_features(settled).withColumn("label", F.col("isreversedflag").cast("double"))
+    return (pipeline or reversal_pipeline()).fit(labelled)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Probability of reversal for each row."""
-    scored = model.transform(reversal_features(rows))
-    return scored.withColumn("reversal_score", vector_to_array("probability")[1])
+    """``rows`` with their probability of reversal."""
+    scored = model.transform(reversal_features(rows)).withColumn("reversal_score", vector_to_array("probability")[1])
+    return scored.select(*rows.columns, "reversal_score")
+
+
+def scores_from_the_past(settled: DataFrame, periods: int = 4, pipeline: Pipeline | None = None) -> DataFrame:
+    """Every transaction with the score of a model that saw earlier periods only.
+
+    The score is NULL in the first period, which has nothing before it. Rows
+    created at the same time are in the same period.
+    """
+    shares = [i / periods for i in range(1, periods)]
+    cuts = sorted(set(settled.agg(F.percentile_approx(CREATED, shares)).first()[0] or []))
+    starts = [F.lit(c.isoformat(sep=" ")).cast("timestamp_ntz") for c in cuts]
+    out = settled.where(F.col(CREATED) < starts[0]) if starts else settled
+    out = out.withColumn("reversal_score", F.lit(None).cast("double"))
+    for i, start in enumerate(starts):
+        past, period = settled.where(F.col(CREATED) < start), settled.where(F.col(CREATED) >= start)
+        if i + 1 < len(starts):
+            period = period.where(F.col(CREATED) < starts[i + 1])
+        known = not past.isEmpty()
+        out = out.union(score(fit_reversal_model(past, pipeline), period) if known
+                        else period.withColumn("reversal_score", F.lit(None).cast("double")))
+    return out
 
 
 def reversal_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every currently posted transaction with the model trained on the whole dimension."""
-    txns = read_table(spark, tables_dir, "transactions_dimension")
-    model = fit_reversal_model(txns)
-    posted = txns.where(F.col("transactionstatus") == "POSTED")
-    return score(model, posted).select("id", "txndetailsid", "walletdetailsid", "txntype", "transactionchannel",
-                                       "txn_amount", F.col("reversal_score").cast("double").alias("reversal_score"))
+    """Score every settled transaction with a model of the transactions before its period."""
+    return scores_from_the_past(read_table(spark, tables_dir, "settled_transactions")).select(
+        "txndetailsid", "walletdetailsid", CREATED, "txntype", "transactionchannel", "txn_amount", "reversal_score")

@@ -59,6 +59,13 @@ WALLET_PROFILE_SCHEMA = StructType(_fields(
     "_airbyte_emitted_at timestamp"
 ))
 
+# Settled transactions with what was known when they were made, and whether they were reversed later.
+SETTLED_SCHEMA = StructType(_fields(
+    "txndetailsid string, walletdetailsid string, transaction_createdat_local timestamp_ntz, txntype string, "
+    "transactionchannel string, txn_amount double, receiver_known boolean, failed_attempts int, wallet_age_days int, "
+    "isreversedflag boolean"
+))
+
 # Wallet staging batch, change sets and dimension (hybrid type 2 / type 1).
 WALLET_DIM_SCHEMA = StructType(_fields(
     "id string, operation string, currentflag boolean, expdate timestamp, walletid string, "
@@ -96,6 +103,7 @@ TABLE_SCHEMAS = {
     "walletdetails_latest": WALLET_RAW_SCHEMA,
     "transactiondetails_latest": TRANSACTION_RAW_SCHEMA,
     "walletprofiles": WALLET_PROFILE_SCHEMA,
+    "settled_transactions": SETTLED_SCHEMA,
     "wallets_dimension": WALLET_DIM_SCHEMA,
     "transactions_dimension": TRANSACTION_DIM_SCHEMA,
 }
