@@ -157,8 +157,11 @@ def _later_stretches(docs: DataFrame, runs: DataFrame, length: int, run_dir: str
             pieces = ((i, r["start"], text[r["start"]:r["start"] + r["count"] + length - 1])
                       for i, text, rs in zip(ids, (t.encode() for t in texts), wanted, strict=True) for r in rs)
             for text, place, doc, start in _joined(pieces, length, slice_bytes):
-                halves = _hashes(text)[1].view("i8")
-                yield pa.record_batch([pa.array(halves[place]), pa.array(halves[place + length - HALF]), pa.array(doc),
+                halves = _hashes(text)[1]
+                end = halves[place + length - HALF]
+                # Both halves are in the first hash; half of the second one's bits more tell stretches apart that agree in it.
+                yield pa.record_batch([pa.array(_mixed(halves[place], end).view("i8")),
+                                       pa.array((end >> np.uint64(32)).astype("u4").view("i4")), pa.array(doc),
                                        pa.array(start.astype("i4"))], ORDER)
 
     def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,9 +189,9 @@ def _later_stretches(docs: DataFrame, runs: DataFrame, length: int, run_dir: str
 
     names = [*ORDER, "task", "end"]
     hashed = docs.select(F.col("doc_id").cast("long"), "text").join(own, "doc_id").select("doc_id", "text", "runs").mapInArrow(
-        stretches, "anchor long, run long, doc_id long, start int")
+        stretches, "anchor long, run int, doc_id long, start int")
     found = store(hashed.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER).mapInArrow(
-        later, "anchor long, run long, doc_id long, start int, task long, end long"), run_dir, f"{name}_stretches")
+        later, "anchor long, run int, doc_id long, start int, task long, end long"), run_dir, f"{name}_stretches")
     before = Window.orderBy("task", "end")
     first = found.where("task is not null").select("*", *[F.lag(c).over(before).alias(f"last_{c}") for c in ORDER]).where(
         "end = 0 and anchor = last_anchor and run = last_run and (doc_id != last_doc_id or start != last_start)")
