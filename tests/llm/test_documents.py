@@ -118,6 +118,25 @@ def test_large_clusters_are_joined_in_blocks(spark, monkeypatch):
     assert {found[i] for i in range(len(texts), len(found))} == {len(texts)}
 
 
+def test_documents_chained_by_common_passages_are_taken_apart(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(similarity, "MANY_SETS", 10)
+    passages = [sentence(200 + i, 30) for i in range(4)]
+    texts = [f"{passages[i % 4]} {passages[(i + 1) % 4]} {sentence(300 + i, 14)}" for i in range(40)]
+    # The last ten repeat the first ten, but for one word.
+    texts += [f"{t} again" for t in texts[:10]]
+    docs = spark.createDataFrame([*enumerate(texts), (3, texts[3])], "doc_id long, text string")
+    found = similarity.similar_groups(docs, words=4, percent=85, run_dir=str(tmp_path)).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(i, i if i < 40 else i - 40) for i in range(50)} and len(found) == 51
+    sizes = [sorted(r["count"] for r in spark.read.parquet(f"{tmp_path}/{name}").groupBy("cluster").count().collect())
+             for name in ("clusters", "clusters_apart")]
+    assert sizes[0][-1] > 10 and sizes[1] == [2] * 10
+
+
+def test_groups_found_by_rare_shingles_equal_all_pairs(odd_docs, monkeypatch):
+    monkeypatch.setattr(similarity, "MANY_SETS", 1)
+    test_similar_groups_equal_all_pairs(odd_docs)
+
+
 def test_leaks_are_found_despite_replaced_words(spark, odd_docs):
     item, short = sentence(70, 30), "only four little words"
     words = item.split()

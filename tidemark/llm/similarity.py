@@ -4,10 +4,13 @@
 2. Minimum hashes bring classes that may be similar into common clusters. The
    number of hash bands follows from the threshold, so that a pair exactly at
    it is missed with a chance of at most ``MISSED``.
-3. Each cluster is joined exactly by a signature tree. A large cluster is cut
+3. The more documents there are, the more of them are chained into one cluster
+   by passages that many share. Clusters of many sets are therefore taken apart
+   by rare shingles: similar sets share one of the few rarest of either.
+4. Each cluster is joined exactly by a signature tree. A large cluster is cut
    into blocks of bounded size; first every block meets the cluster's first
    block, and only if that leaves the cluster in pieces do all blocks meet.
-4. The links' connected components are the groups.
+5. The links' connected components are the groups.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ from tidemark.llm.signature_tree import SignatureTree
 ROWS_PER_BAND, MISSED = 3, 1e-9
 # Shingles per block of a cluster (8 bytes each) and per group of small clusters.
 BLOCK_SHINGLES = 1_500_000
+# Sets per block, and sets from which on a cluster is taken apart by rare shingles: a tree's work can grow with their square.
+BLOCK_SETS, MANY_SETS = 10_000, 10_000
 
 
 def bands_for(percent: int) -> int:
@@ -78,6 +83,33 @@ def _shingles(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("text").mapInArrow(read, "set_key binary, tokens binary")
 
 
+def _by_rare_shingles(sets: DataFrame, percent: int, run_dir: str) -> DataFrame:
+    """``set_key`` and ``cluster`` of those ``sets`` that may be similar to another one of them.
+
+    A set lacks at most ``100 - percent`` percent of its shingles in a similar
+    one. So of that many and one more, the rarest first, both sets have one in
+    common. Shingles that no other set has are the rarest and lead nowhere.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            own = [np.frombuffer(t, "i8") for t in batch.column(1).to_pylist()]
+            sizes = np.array([len(t) for t in own], "i4")
+            which = np.repeat(np.arange(len(own)), sizes)
+            yield pa.record_batch([batch.column(0).take(pa.array(which)), pa.array(sizes[which]), pa.array(np.concatenate(own))],
+                                  ["set_key", "n", "token"])
+
+    tokens = sets.select("set_key", "tokens").mapInArrow(read, "set_key binary, n int, token long")
+    common = tokens.groupBy("token").count().where("count > 1")
+    shared = tokens.join(common, "token").groupBy("set_key").agg(
+        F.first("n").alias("n"), F.sort_array(F.collect_set(F.struct("count", "token"))).alias("shared"))
+    wanted = F.floor(F.col("n") * (100 - percent) / 100).cast("int") + 1 - (F.col("n") - F.size("shared"))
+    rare = store(shared.where(wanted > 0).select("set_key", F.explode(F.slice("shared", F.lit(1), wanted)).alias("rare")).select(
+        "set_key", "rare.token"), run_dir, "rare")
+    leaders = rare.groupBy("token").agg(F.min("set_key").alias("leader"), F.count("*").alias("n")).where("n > 1")
+    near = rare.join(leaders, "token").select(F.col("set_key").alias("a"), F.col("leader").alias("b"))
+    return components(near, run_dir, "parts").select(F.col("node").alias("set_key"), F.col("root").alias("cluster"))
+
+
 def _tree_links(members: DataFrame, percent: int, *by: str) -> DataFrame:
     """Links ``a``, ``b`` between ``set_key`` values of one cluster, from the rows that each group of ``by`` holds."""
     def join(rows: pd.DataFrame) -> pd.DataFrame:
@@ -105,20 +137,32 @@ def _grouped(docs: DataFrame, words: int, percent: int, run_dir: str | None) ->
         F.col("node").alias("set_key"), F.col("root").alias("cluster")), run_dir, "clusters")
 
     # Shingle sets of the clustered classes only, each read from one of its documents.
-    chosen = clusters.join(classes.select("set_key", "first_id", "n"), "set_key")
-    weight = chosen.groupBy("cluster").agg(F.sum("n").alias("weight"))
-    blocks = weight.select("cluster", F.ceil(F.col("weight") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    total = weight.agg(F.sum("weight")).first()[0] or 0
+    chosen = clusters.join(classes.select("set_key", "first_id"), "set_key")
     texts = docs.select("doc_id", "text").join(
         chosen.select(F.col("first_id").alias("_id")).distinct(), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    sets = store(_shingles(texts, words), run_dir, "sets")
+
+    many = clusters.groupBy("cluster").count().where(F.col("count") > MANY_SETS).select("cluster")
+    chained = clusters.join(many, "cluster", "left_semi")
+    if not many.isEmpty():
+        parts = _by_rare_shingles(sets.join(chained, "set_key", "left_semi"), percent, run_dir)
+        clusters = store(clusters.join(many, "cluster", "left_anti").select("set_key", "cluster").union(parts), run_dir, "clusters_apart")
+
+    weight = clusters.join(classes.select("set_key", "n"), "set_key").groupBy("cluster").agg(
+        F.sum("n").alias("weight"), F.count("*").alias("sets"))
+    blocks = store(weight.select("cluster", "weight", F.ceil(F.greatest(
+        F.col("weight") / BLOCK_SHINGLES, F.col("sets") / BLOCK_SETS)).cast("int").alias("blocks")), run_dir, "blocks")
+    total = blocks.agg(F.sum("weight")).first()[0] or 0
     block = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
-    members = store(_shingles(texts, words).join(clusters, "set_key").join(blocks, "cluster").select(
-        "cluster", "set_key", "tokens", "blocks", block.alias("block")), run_dir, "members")
+    places = clusters.join(blocks, "cluster").select("cluster", "set_key", "blocks", block.alias("block"))
+
+    def members(which: str) -> DataFrame:
+        return sets.join(places.where(which), "set_key").select("cluster", "set_key", "tokens", "blocks", "block")
 
     bins = max(1, math.ceil(total / BLOCK_SHINGLES))
-    small = members.where("blocks = 1").withColumn("piece", F.col("set_key")).withColumn(
+    small = members("blocks = 1").withColumn("piece", F.col("set_key")).withColumn(
         "bin", F.pmod(F.xxhash64("cluster"), F.lit(bins)))
-    large = members.where("blocks > 1").withColumn("piece", F.col("set_key"))
+    large = store(members("blocks > 1").withColumn("piece", F.col("set_key")), run_dir, "large")
     meets_first = F.when(F.col("block") == 0, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
     links = store(_tree_links(small, percent, "bin").union(
         _tree_links(large.withColumn("tile", F.explode(meets_first)), percent, "cluster", "tile")), run_dir, "links")
@@ -126,7 +170,7 @@ def _grouped(docs: DataFrame, words: int, percent: int, run_dir: str | None) ->
 
     # Large clusters still in pieces: every two further blocks meet, knowing what is connected.
     pieces = large.drop("piece").join(roots.select(F.col("node").alias("set_key"), F.col("root")), "set_key", "left").select(
-        *members.columns, F.coalesce("root", "set_key").alias("piece"))
+        *[c for c in large.columns if c != "piece"], F.coalesce("root", "set_key").alias("piece"))
     apart = pieces.groupBy("cluster").agg(F.min("piece").alias("low"), F.max("piece").alias("high")).where(
         "low != high").select("cluster")
     if not apart.isEmpty():
