@@ -40,6 +40,29 @@ def test_pieces_are_the_tokenizers_ids_and_fill_sequences_without_gaps(odd_docs)
         assert end <= capacity
 
 
+def test_words_tokenized_together_keep_their_own_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as f:
+        known = packing._ChunkIds(f.read())
+    calls, encode = [], known.tokenizer.encode_batch_fast
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            calls.extend(texts)
+            return encode(texts, **options)
+
+    known.tokenizer = Counting()
+    # The dotted capital I becomes two characters in lower case, of which one is no letter.
+    for words in (sentence(80, 300).split() + ["straße", "漢字", "naïve"], ["İzmir", "plain", "ªº", "e\u0301t"]):
+        known.learn([w.encode() for w in words])
+        for w in words:
+            assert np.frombuffer(known.ids[w.encode()], "<u4").tolist() == tokenizer.encode(w, add_special_tokens=False).ids
+    assert len(calls) < 10
+
+
 @pytest.mark.parametrize("seed", range(12))
 def test_planned_sequences_hold_every_piece_and_few_more_than_the_bound(seed):
     pick, capacity = random.Random(seed), 100

@@ -12,6 +12,7 @@ looks up its own pieces there, so no piece list is ever gathered in one place.
 
 from __future__ import annotations
 
+import json
 import os
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
@@ -49,16 +50,34 @@ class _ChunkIds:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         self.tokenizer = Tokenizer.from_str(spec)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Which ids close a word, if the vocabulary marks them.
+        mark, vocabulary = json.loads(spec)["model"].get("end_of_word_suffix"), self.tokenizer.get_vocab()
+        self.closing = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.closing[[i for token, i in vocabulary.items() if mark and token.endswith(mark)]] = True
+        self.forget()
+
+    def forget(self) -> None:
         self.ids: dict[bytes, bytes] = {}
         self.size = 0
 
     def learn(self, chunks: list[bytes]) -> None:
-        for at in range(0, len(chunks), CHUNKS_AT_ONCE):
-            some = chunks[at:at + CHUNKS_AT_ONCE]
-            found = self.tokenizer.encode_batch_fast([c.decode() for c in some], add_special_tokens=False)
-            for chunk, encoding in zip(some, found, strict=True):
-                self.ids[chunk] = np.array(encoding.ids, "<u4").tobytes()
-                self.size += 160 + 3 * len(chunk)
+        """Words of letters alone are tokenized as one text, which is much faster, and told apart by their closing ids."""
+        texts = [c.decode() for c in chunks]
+        words, others = [t for t in texts if t.isalpha()], [t for t in texts if not t.isalpha()]
+        for at in range(0, len(words), CHUNKS_AT_ONCE):
+            some = words[at:at + CHUNKS_AT_ONCE]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            ends = (4 * np.flatnonzero(self.closing[ids]) + 4).tolist()
+            if len(ends) == len(some):
+                packed = ids.tobytes()
+                self.ids.update((w.encode(), packed[a:b]) for w, a, b in zip(some, [0, *ends[:-1]], ends, strict=True))
+            else:  # letters that the vocabulary takes for something else
+                others += some
+        for at in range(0, len(others), CHUNKS_AT_ONCE):
+            some = others[at:at + CHUNKS_AT_ONCE]
+            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.ids.update((t.encode(), np.array(e.ids, "<u4").tobytes()) for t, e in zip(some, found, strict=True))
+        self.size += sum(160 + 3 * len(c) for c in chunks)
 
     def plain(self, texts: pa.Array) -> pa.Array:
         """Texts in lower case without line ends, unless that could turn ordinary text into a special token."""
@@ -69,7 +88,7 @@ class _ChunkIds:
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text; NULL counts as empty."""
         if self.size > REMEMBERED_BYTES:
-            self.ids, self.size = {}, 0
+            self.forget()
         split = pc.split_pattern(self.plain(pc.fill_null(texts, "")), " ")
         coded = split.flatten().cast(pa.binary()).dictionary_encode()
         chunks = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
