@@ -147,6 +147,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: i
                 batch.column(0).take(pa.array(doc, pa.int64())), pa.array(pieces), pa.array(pieces.astype("i8") * capacity),
                 pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                 ["doc_id", "piece", "start", "length", "ids"])
+        known.forget()  # the worker lives on, and what runs there next needs the memory
 
     kind = docs.select("doc_id").schema[0].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
