@@ -33,8 +33,8 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, Stru
 from tidemark.llm.common import free_names, in_slices, new_run_dir, store
 
 LENGTH, ANCHOR, HALF = 100, 32, 64
-# Bytes that a task hashes at a time.
-SLICE_BYTES = 400_000
+# Bytes that a task hashes at a time: few enough for the hashes (8 bytes each) to stay in a core's cache.
+SLICE_BYTES = 150_000
 ORDER = ["anchor", "run", "doc_id", "start"]
 _SPANS = ArrayType(StructType([StructField("start", LongType()), StructField("stop", LongType())]))
 
