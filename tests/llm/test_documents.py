@@ -8,13 +8,14 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tests.llm.conftest import odd_texts, sentence
 
 from tidemark.llm import decontamination, language, lines, packing, sharding, similarity
-from tidemark.llm.common import table
+from tidemark.llm.common import in_slices, table
 
 
 def test_pieces_are_the_tokenizers_ids_and_fill_sequences_without_gaps(odd_docs):
@@ -303,3 +304,20 @@ def test_empty_tables_give_empty_results(spark, no_docs):
     assert sharding.assign_shards(no_docs, "doc_id", ["a"]).count() == 0
     items = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.contaminated(no_docs, items).count() == 0
+
+
+def test_free_memory_goes_back_when_a_task_has_read_its_rows():
+    def held() -> int:
+        with open("/proc/self/statm", encoding="ascii") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    blocks = [np.ones(8_000) for _ in range(4_000)]
+    rows = in_slices(iter([pa.record_batch([[1, 2, 3]], ["n"])]), 2)
+    assert next(rows).num_rows == 2
+    # The last block lies behind the others, which keeps their memory from going back by itself.
+    last = blocks.pop()
+    blocks.clear()
+    before = held()
+    assert [r.num_rows for r in rows] == [1]
+    assert before - held() > 100_000_000
+    assert last.all()

@@ -1,7 +1,8 @@
-"""Helpers shared by the training-data operators: free column names, stored intermediates, slices of batches."""
+"""Helpers shared by the training-data operators: free column names, stored intermediates, slices of batches, memory."""
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.sources.tables import new_run_dir, table_path
 
-__all__ = ["free_names", "in_slices", "new_run_dir", "store", "table"]
+__all__ = ["free_names", "in_slices", "new_run_dir", "release_memory", "store", "table"]
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -45,3 +46,16 @@ def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give memory that is free, but still held for later use, back to the system.
+
+    Python workers outlive their tasks, and a task may keep several of them:
+    what the idle ones hold is missing elsewhere on the executor.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
+    if trim:
+        trim(0)

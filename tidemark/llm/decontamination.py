@@ -24,6 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.common import release_memory
 from tidemark.llm.shingles import mixed
 
 # 1: the word counts, 0: any word may stand there. Each keeps six words; together they hit every stretch of MIN_WORDS
@@ -200,6 +201,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = MI
                 kept = np.ones(batch.num_rows, bool)
                 kept[[row[0] for row in _in_slices(index, batch.column(at), min_words, percent)]] = False
                 yield batch.filter(pa.array(kept))
+            release_memory()
 
         return rows.mapInArrow(keep, docs.schema)
 

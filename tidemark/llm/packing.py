@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from tidemark.llm.common import free_names, in_slices, new_run_dir, store
+from tidemark.llm.common import free_names, in_slices, new_run_dir, release_memory, store
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
@@ -148,6 +148,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: i
                 pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                 ["doc_id", "piece", "start", "length", "ids"])
         known.forget()  # the worker lives on, and what runs there next needs the memory
+        release_memory()
 
     kind = docs.select("doc_id").schema[0].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
@@ -310,6 +311,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, run_dir: str | None = None
             seen += np.bincount(lengths, minlength=capacity + 1)
             yield pa.record_batch([*batch.columns, pa.array(np.full(len(lengths), task, "i4")), pa.array(place)],
                                   numbered_as.names)
+        release_memory()
 
     # Stored, so that a piece's number can't change when a lost task runs again.
     numbered = store(pieces.mapInArrow(number, numbered_as), run_dir, "pieces")
@@ -334,5 +336,6 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, run_dir: str | None = None
             yield pa.record_batch([*[batch.column(names.index(c)) for c in kept],
                                    pa.array(sequence[s] + k // each[s]), pa.array(offset[s] + k % each[s] * own)],
                                   placed_as.names)
+        release_memory()
 
     return ready.mapInArrow(place, placed_as)
