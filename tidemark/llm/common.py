Nearest vectors: visit postings level by level, many queries at a time

Symptom: nearest_vectors spent 2677 CPU seconds per GB of input, nearly all of it in Python.
Evidence: each query added about 500 posting segments to the scores one by one and hardly ever ended early; one stage took 53 s of task time for 1026 queries over 51282 vectors, 2499 Python seconds per GB.
Fix: postings are cut into levels by size, and 64 queries read a level in one matrix product; after each level a tighter bound rules out rows, so the smallest postings are seldom read. What is left is scored exactly in whole numbers, as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 387 -> 146 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 34 -> 4 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 9990 -> 702 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.52 GB, longest task 1197 -> 69 s, peak JVM execution memory of a task 147 -> 172 MB; with hot keys, at 0.6 GB of input CPU 283 -> 131 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 22 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -1,16 +1,17 @@
-"""Helpers shared by the training-data operators: free column names, stored intermediates, slices of batches, memory."""
+"""Helpers shared by the training-data operators: free column names, stored intermediates, slices of batches, matrices, memory."""
 
 from __future__ import annotations
 
 import ctypes
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.sources.tables import new_run_dir, table_path
 
-__all__ = ["free_names", "in_slices", "new_run_dir", "release_memory", "store", "table"]
+__all__ = ["free_names", "in_slices", "matrix", "new_run_dir", "release_memory", "store", "table"]
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -49,6 +50,16 @@ def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa
     release_memory()
 
 
+def matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
+    """Lists of whole numbers as rows of a matrix, by default as wide as the longest; missing ones at the end are 0."""
+    rows = vectors.combine_chunks()
+    lengths = np.array(rows.value_lengths().to_numpy(zero_copy_only=False), "i8")
+    width = lengths.max(initial=0) if width is None else width
+    out = np.zeros((len(lengths), width), "i8")
+    out[np.arange(width) < lengths[:, None]] = rows.flatten().to_numpy(zero_copy_only=False)
+    return out
+
+
 def release_memory() -> None:
     """Give memory that is free, but still held for later use, back to the system.
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import new_run_dir, store
+from tidemark.llm.common import matrix, new_run_dir, store
 
 # Rows of a tree and queries that meet it at a time; rows of a leaf; children of a node at most.
 TREE_ROWS, QUERY_ROWS, LEAF_ROWS, CHILDREN = 20_000, 20_000, 1_000, 16
@@ -94,14 +94,6 @@ class CoverTree:
         return found
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    """Lists of whole numbers as rows of a matrix; missing ones at the end are 0."""
-    lengths = np.array(vectors.combine_chunks().value_lengths().to_numpy(zero_copy_only=False), "i8")
-    out = np.zeros((len(lengths), width), "i8")
-    out[np.arange(width) < lengths[:, None]] = vectors.combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    return out
-
-
 def _search(rows: DataFrame, queries: DataFrame, k: int, same_label: bool) -> DataFrame:
     """The ``k`` best rows for each window of each query: ``anchor_id``, ``window`` (its number), ``vec_id``, ``score``, ``rank``.
 
@@ -125,11 +117,11 @@ def _search(rows: DataFrame, queries: DataFrame, k: int, same_label: bool) -> Da
             return result.empty_table()
         width = max(int(t.combine_chunks().value_lengths().to_numpy(zero_copy_only=False).max()) for t in (block["vector"], asked["query"]))
         labels, codes = np.unique(np.array(block["label"].to_pylist(), object).astype(str), return_inverse=True)
-        tree = CoverTree(block["vec_id"].to_numpy().astype("i8"), codes, _matrix(block["vector"], width), leaf_rows)
+        tree = CoverTree(block["vec_id"].to_numpy().astype("i8"), codes, matrix(block["vector"], width), leaf_rows)
         number = {label: n for n, label in enumerate(labels.tolist())}
         parts = []
         for anchor, label, query, windows in zip(asked["anchor_id"].to_pylist(), asked["own_label"].to_pylist(),
-                                                 _matrix(asked["query"], width), asked["windows"].to_pylist(), strict=True):
+                                                 matrix(asked["query"], width), asked["windows"].to_pylist(), strict=True):
             wanted = (tree.labels == number.get(str(label), -1)) == same_label
             wanted &= tree.ids != anchor
             for n, (ids, scores) in enumerate(tree.search(query, [(w["low"], w["high"]) for w in windows], k, wanted)):

@@ -1,10 +1,11 @@
 """Exact top-k search by inner product, score at a time over impact-ordered postings.
 
-For every dimension, the vectors are cut into segments of similar values. A
-query visits segments in the order of the most that each can add to a score,
-whatever their dimension. What a vector can still reach is known at any
-moment; the search ends only when that proves that few enough vectors can be
-among the best, and those are then scored exactly.
+The postings of all dimensions (the components of the vectors) are cut into
+levels by their size, whatever their dimension. Queries visit the levels from
+the largest postings down, many queries at a time. What the postings still
+unread can change a score by is known after each level; the search ends when
+that proves that few enough vectors can be among the best, and those are then
+scored exactly.
 """
 
 from __future__ import annotations
@@ -12,13 +13,16 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Segments per dimension; looks at the bounds per query; vectors per index block and queries per query block.
-SEGMENTS, LOOKS = 8, 10
+from tidemark.llm.common import matrix
+
+# Levels of postings; vectors per index block and queries per query block; of these, how many are searched at a time.
+LEVELS = 4
 INDEX_BLOCK, QUERY_BLOCK = 60_000, 20_000
+INDEX_ROWS, QUERY_ROWS = 10_000, 64
 
 
 class ImpactIndex:
@@ -26,48 +30,42 @@ class ImpactIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[order], np.ascontiguousarray(vectors[order])
-        self.rows, dims, low, high = [], [], [], []
-        for d in range(vectors.shape[1]):
-            values = self.vectors[:, d]
-            by_value = np.argsort(values, kind="stable").astype("i4")
-            for rows in np.array_split(by_value, min(SEGMENTS, len(by_value))):
-                dims.append(d)
-                low.append(values[rows[0]])
-                high.append(values[rows[-1]])
-                self.rows.append(np.sort(rows))
-        self.dims, self.low, self.high = (np.array(x, "i8") for x in (dims, low, high))
-        self.sizes = np.array([len(r) for r in self.rows])
-
-    def search(self, query: np.ndarray, k: int, without: object = None) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best rows (ties to smaller ids), leaving out rows with the id ``without``."""
-        skip = slice(*(np.searchsorted(self.ids, without, side) for side in ("left", "right"))) if without is not None else slice(0)
-        weight = query[self.dims]
-        impact = np.maximum(weight * self.low, weight * self.high)
-        order = np.argsort(-impact, kind="stable")
-        dims = len(query)
-        shift = int(dims).bit_length()
-        # Sum of impacts and number of dimensions seen, in one number per row.
-        reached = np.zeros(len(self.ids), "i8")
-        looks = set(np.searchsorted(np.cumsum(self.sizes[order]), np.linspace(0.3, 1, LOOKS) * self.sizes.sum()).tolist())
-        possible = np.arange(len(self.ids))
-        for step, s in enumerate(order.tolist()):
-            reached[self.rows[s]] += (int(impact[s]) << shift) + 1
-            if step not in looks and step + 1 < len(order):
-                continue
-            rest = int(impact[order[step + 1]]) if step + 1 < len(order) else 0
-            bound = (reached >> shift) + rest * (dims - (reached & ((1 << shift) - 1)))
-            bound[skip] = np.iinfo("i8").min
-            sample = np.argpartition(bound, -min(4 * k, len(bound)))[-min(4 * k, len(bound)):]
-            sample = sample[bound[sample] > np.iinfo("i8").min]
-            exact = np.sort(self.vectors[sample] @ query)
-            # Nothing below the k-th best score known so far can be among the best k.
-            possible = np.flatnonzero(bound >= (exact[-k] if len(exact) >= k else np.iinfo("i8").min + 1))
-            if len(possible) <= max(20 * k, len(bound) // 50):
+        self.ids, self.vectors = ids[order], vectors[order]
+        unread = self.vectors.astype("f4")
+        size = np.abs(unread)
+        # Sums of 32-bit floats are off by less than this share of the longest vector's length.
+        rounding = 2 * (vectors.shape[1] + LEVELS) * np.finfo("f4").eps * _longest(unread)
+        self.levels, self.rest = [], []
+        # Each level has half of the postings left, the last one all of them.
+        for least in [*np.quantile(size, 0.5 ** np.arange(1, LEVELS)), 0]:
+            level = np.where(size >= least, unread, 0)
+            unread -= level
+            self.levels.append(level)
+            self.rest.append(_longest(unread) + rounding)
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+        """The ``k`` best rows (ties to smaller ids) of each query, without those of its own id: query ids, ids and scores."""
+        reached = np.zeros((len(queries), len(self.ids)), "f4")
+        for scores, *own in zip(reached, *(np.searchsorted(self.ids, query_ids, side) for side in ("left", "right")), strict=True):
+            scores[slice(*own)] = -np.inf
+        lengths = np.linalg.norm(queries.astype("f8"), axis=1)
+        for level, rest in zip(self.levels, self.rest, strict=True):
+            reached += queries.astype("f4") @ level.T
+            # A row whose score can't get to the least that the k-th best one will have isn't among the best k.
+            best = np.partition(reached, -k, axis=1)[:, -k] if k <= len(self.ids) else np.full(len(queries), -np.inf)
+            possible = reached >= np.maximum(best - 2 * rest * lengths, np.finfo("f4").min)[:, None]
+            if possible.sum() <= len(queries) * max(20 * k, len(self.ids) // 50):
                 break
-        score = self.vectors[possible] @ query
-        best = np.lexsort((self.ids[possible], -score))[:k]
-        return self.ids[possible[best]], score[best]
+        found = []
+        for query_id, query, rows in zip(query_ids, queries, map(np.flatnonzero, possible), strict=True):
+            score = self.vectors[rows] @ query
+            best = np.lexsort((self.ids[rows], -score))[:k]
+            found.append(np.stack([np.full(len(best), query_id), self.ids[rows[best]], score[best]]))
+        return np.concatenate(found, axis=1)
+
+
+def _longest(vectors: np.ndarray) -> float:
+    return math.sqrt(np.einsum("ij,ij->i", vectors, vectors, dtype="f8").max())
 
 
 def whole_numbers(vector: str, scale: int) -> Column:
@@ -97,21 +95,20 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     tiles = rows.select("*", own(parts).alias("part"), F.lit(False).alias("asks")).select("*", each(asks).alias("ask")).unionByName(
         asked.select("*", own(asks).alias("ask"), F.lit(True).alias("asks")).select("*", each(parts).alias("part")))
+    result = pa.schema([(c, pa.int64()) for c in ("query_id", "vec_id", "score")])
 
-    def search(tile: pd.DataFrame) -> pd.DataFrame:
-        width = max(map(len, tile["vector"]))
-        values = np.zeros((len(tile), width), "i8")
-        for i, v in enumerate(tile["vector"]):
-            values[i, :len(v)] = v
-        asks_, ids = tile["asks"].to_numpy(bool), tile["vec_id"].to_numpy("i8")
+    def search(tile: pa.Table) -> pa.Table:
+        ids, vectors, is_query = tile["vec_id"].to_numpy(), matrix(tile["vector"]), tile["asks"].to_numpy()
+        if is_query.all() or not is_query.any() or not vectors.shape[1]:
+            return result.empty_table()
+        indexed, asking = np.flatnonzero(~is_query), np.flatnonzero(is_query)
         found = []
-        if not asks_.all() and width:
-            index = ImpactIndex(ids[~asks_], values[~asks_])
-            for query_id, query in zip(ids[asks_], values[asks_], strict=True):
-                best, score = index.search(query, k, without=query_id)
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": best, "score": score}))
-        return pd.concat(found) if found else pd.DataFrame({c: pd.Series(dtype="i8") for c in ("query_id", "vec_id", "score")})
-
-    best = tiles.repartition(parts * asks, "part", "ask").groupBy("part", "ask").applyInPandas(search, "query_id long, vec_id long, score long")
+        for own in np.split(indexed, range(INDEX_ROWS, len(indexed), INDEX_ROWS)):
+            index = ImpactIndex(ids[own], vectors[own])
+            for some in np.split(asking, range(QUERY_ROWS, len(asking), QUERY_ROWS)):
+                found.append(index.search(ids[some], vectors[some], k))
+        return pa.table(list(np.concatenate(found, axis=1)), schema=result)
+
+    best = tiles.repartition(parts * asks, "part", "ask").groupBy("part", "ask").applyInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
