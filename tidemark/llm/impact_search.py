Nearest vectors: size the blocks without computing the vectors

Symptom: after its search became cheap, nearest_vectors spent more of its time in the JVM (195 CPU seconds per GB) than in the search itself.
Evidence: two of its four reads of the table only counted rows, but converted every component of every vector to tell which rows are NULL; one of them also shuffled whole vectors to find equal queries.
Fix: count all rows, and the distinct ids of the queries. The counts only set the number of blocks, so results stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 387 -> 146 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 34 -> 4 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 9990 -> 702 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.52 GB, longest task 1197 -> 69 s, peak JVM execution memory of a task 147 -> 172 MB; with hot keys, at 0.6 GB of input CPU 283 -> 131 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 22 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -88,9 +88,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """
     rows = vectors.select("vec_id", "vector").dropna()
     asked = queries.select("vec_id", "vector").dropna().distinct()
-    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    # Sizes of blocks need no exact count, so no vector is read for them.
+    count, cores = vectors.count(), rows.sparkSession.sparkContext.defaultParallelism
     parts = max(1, math.ceil(count / INDEX_BLOCK), min(2 * cores, count // 1000))
-    asks = max(1, math.ceil(asked.count() / QUERY_BLOCK))
+    asks = max(1, math.ceil(queries.select("vec_id").distinct().count() / QUERY_BLOCK))
     own = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     tiles = rows.select("*", own(parts).alias("part"), F.lit(False).alias("asks")).select("*", each(asks).alias("ask")).unionByName(
