@@ -47,6 +47,25 @@ def test_equals_a_comparison_of_all_rows(spark, monkeypatch):
     assert found(hard_negatives.mine(docs, F.col("vec_id") % 9 == 0)) == expected(rows, set(range(0, 999, 9)))
 
 
+def test_searches_that_go_together_find_what_each_finds_alone():
+    # A fifth of the rows are copies of one vector, more than a leaf has; ids are too large for floats.
+    pick = np.random.default_rng(8)
+    vectors, labels, ids = pick.integers(-40, 40, (500, 6)), pick.integers(0, 3, 500), 2 ** 60 + pick.permutation(500)
+    vectors[::5] = vectors[0]
+    tree = hard_negatives.CoverTree(ids, labels, vectors, 16)
+    assert max(rows.stop - rows.start for _, rows in tree.leaves) == 16
+    asked, low = np.arange(0, 500, 7), np.where(np.arange(72) % 3, -2 ** 63, 0)
+    high = np.where(np.arange(72) % 2, 2 ** 63 - 1, 3000)
+    for same_label in (True, False):
+        want = []
+        for n, a in enumerate(asked):
+            fit = sorted((-int(v @ vectors[a]), i) for v, i, label in zip(vectors, ids, labels)
+                         if i != ids[a] and (label == labels[a]) == same_label and low[n] <= v @ vectors[a] <= high[n])
+            want += [(n, i, -s) for s, i in fit[:4]]
+        got = tree.search(vectors[asked], ids[asked], labels[asked], same_label, low, high, 4)
+        assert list(zip(*got)) == want
+
+
 def test_few_rows_short_vectors_and_empty_tables(spark):
     rows = [(1, "a", [3]), (2, "a", [2, 5]), (3, "b", [2, 0]), (4, "c", []), (1, "a", [9])]
     docs = spark.createDataFrame([(*r, None, None) for r in rows], SCHEMA)

Mined negatives: send many searches through a cover tree together

Symptom: mined_negatives spent 1028 CPU seconds per GB of input, two thirds of it in Python.
Evidence: each anchor went through each tree on its own, leaf by leaf, and every leaf multiplied whole numbers without fast matrix routines; the two search stages took 17 s of task time for 513 anchors and 51282 rows.
Fix: up to 500 searches visit a tree together, each its best leaf first; a leaf scores all that still need it in one matrix product. Inner products below 2^53, the documented limit, are exact in it. Copies of one vector are split over several leaves, so that no leaf grows with them.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 207 -> 241 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 6572 -> 1255 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 288 -> 66 s, peak JVM execution memory of a task 154 -> 154 MB; with hot keys, at 0.6 GB of input CPU 288 -> 252 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -3,15 +3,14 @@
 The highest inner products are the nearest neighbours once every candidate
 gets one more component that lifts it to the same length. So candidates go
 into cover trees. Each node knows how far its farthest row lies from its
-centre, which bounds every inner product below it from both sides. A search
-opens nodes best bound first, skips those outside the scores it asks for, and
-ends when no closed node can improve on what it has. Scores are whole numbers
-and always exact.
+centre, which bounds every inner product below it from both sides. Many
+searches go through a tree together: each opens the leaf with its best bound
+first, then all others that may hold rows within the scores it asks for and
+can still improve on what it has. Scores are whole numbers and always exact.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 
 import numpy as np
@@ -21,8 +20,8 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import matrix, new_run_dir, store
 
-# Rows of a tree and queries that meet it at a time; rows of a leaf; children of a node at most.
-TREE_ROWS, QUERY_ROWS, LEAF_ROWS, CHILDREN = 20_000, 20_000, 1_000, 16
+# Rows of a tree and queries that meet it at a time; rows of a leaf; children of a node at most; searches that go together.
+TREE_ROWS, QUERY_ROWS, LEAF_ROWS, CHILDREN, TOGETHER = 20_000, 20_000, 1_000, 16, 500
 
 
 class CoverTree:
@@ -32,20 +31,19 @@ class CoverTree:
         squares = np.einsum("ij,ij->i", vectors.astype("f8"), vectors.astype("f8"))
         self.top = float(squares.max())
         points = np.column_stack([vectors, np.sqrt(self.top - squares)])
-        centres, radii, spans, children, order = [], [], [], [], []
+        centres, radii, parents, leaves, order = [], [], [], [], []
         # Each open node comes with its parent's number and its rows, the centre first.
         open_nodes = [(-1, np.arange(len(ids)))]
         while open_nodes:
             parent, rows = open_nodes.pop()
             own, nearest = len(centres), np.zeros(len(rows), int)
             away = np.linalg.norm(points[rows] - points[rows[0]], axis=1)
-            if parent >= 0:
-                children[parent].append(own)
             centres.append(rows[0])
             radii.append(away.max())
-            children.append([])
-            spans.append((len(order), len(order) + len(rows)))
+            parents.append(parent)
             if len(rows) <= leaf_rows or not radii[own]:
+                # Copies of one vector may be many more than a leaf has.
+                leaves += [(own, slice(len(order) + at, len(order) + min(at + leaf_rows, len(rows)))) for at in range(0, len(rows), leaf_rows)]
                 order.extend(rows)
                 continue
             # The next level halves the radius: the farthest row becomes a centre until all are covered.
@@ -58,40 +56,50 @@ class CoverTree:
             for n, first in enumerate(firsts):
                 group = np.flatnonzero(nearest == n)
                 open_nodes.append((own, rows[np.concatenate(([first], group[group != first]))]))
-        self.ids, self.labels, self.vectors = ids[order], labels[order], vectors[order]
-        self.centres, self.radii = vectors[centres], np.array(radii)
-        self.spans, self.children = spans, children
-
-    def search(self, query: np.ndarray, windows: list[tuple[int, int]], k: int, wanted: np.ndarray) -> list[tuple]:
-        """The ``k`` best wanted rows of each window of scores (ends included): per window their ids and scores."""
-        size = float(query.astype("f8") @ query) + self.top
-        away, slack = np.sqrt(np.maximum(size - 2.0 * (self.centres @ query), 0)), 1 + size * 1e-9
-        high = (size - np.maximum(away - self.radii, 0) ** 2) / 2 + slack
-        low = (size - (away + self.radii) ** 2) / 2 - slack
-        found = [(np.empty(0, "i8"), np.empty(0, "i8"))] * len(windows)
-        # The lowest score that still counts for each window, which rises to its k-th best.
-        floor, ceiling = (np.array(x, "f8") for x in zip(*windows, strict=True))
-        waiting = [(-high[0], 0)]
-        while waiting:
-            best, node = heapq.heappop(waiting)
-            if -best < floor.min():
-                break
-            if self.children[node]:
-                for child in self.children[node]:
-                    if ((high[child] >= floor) & (low[child] <= ceiling)).any():
-                        heapq.heappush(waiting, (max(best, -high[child]), child))
-                continue
-            rows = slice(*self.spans[node])
-            scores = self.vectors[rows] @ query
-            for w in np.flatnonzero((high[node] >= floor) & (low[node] <= ceiling)):
-                fits = wanted[rows] & (scores >= floor[w]) & (scores <= ceiling[w])
-                if fits.any():
-                    ids, own = (np.concatenate(x) for x in zip(found[w], (self.ids[rows][fits], scores[fits]), strict=True))
-                    first = np.lexsort((ids, -own))[:k]
-                    found[w] = ids[first], own[first]
-                    if len(first) == k:
-                        floor[w] = max(floor[w], own[first[-1]])
-        return found
+        # Inner products below 2^53 are exact in 64-bit floats too, and much faster.
+        self.ids, self.labels, self.vectors = ids[order], labels[order], vectors[order].astype("f8")
+        self.centres, self.radii = vectors[centres].astype("f8"), np.array(radii)
+        self.parents, self.leaves = parents, leaves
+
+    def search(self, queries: np.ndarray, own_ids: np.ndarray, labels: np.ndarray, same_label: bool, low: np.ndarray, high: np.ndarray,
+               k: int) -> np.ndarray:
+        """The ``k`` best rows with scores from ``low`` to ``high`` for each query: the query's number, ids and scores.
+
+        Rows have the query's label, or another one unless ``same_label``, and never its own id.
+        """
+        queries, floor, ceiling = (x.astype("f8") for x in (queries, low, high))
+        size = np.einsum("ij,ij->i", queries, queries) + self.top
+        away, slack = np.sqrt(np.maximum(size - 2 * (self.centres @ queries.T), 0)), 1 + size * 1e-9
+        most = (size - np.maximum(away - self.radii[:, None], 0) ** 2) / 2 + slack
+        least = (size - (away + self.radii[:, None]) ** 2) / 2 - slack
+        for node, parent in enumerate(self.parents[1:], 1):
+            most[node], least[node] = np.minimum(most[node], most[parent]), np.maximum(least[node], least[parent])
+        nearest = most[[node for node, _ in self.leaves]].argmax(axis=0)
+        # The best scores known so far; the lowest one that still counts rises to the k-th best.
+        best, found = np.full((len(queries), k), -np.inf), np.empty((3, 0), "i8")
+        for first in (True, False):
+            for leaf, (node, rows) in enumerate(self.leaves):
+                asks = np.flatnonzero(((nearest == leaf) == first) & (most[node] >= floor) & (least[node] <= ceiling))
+                if not len(asks):
+                    continue
+                scores = queries[asks] @ self.vectors[rows].T
+                fits = (self.labels[rows] == labels[asks, None]) == same_label
+                fits &= (self.ids[rows] != own_ids[asks, None]) & (scores <= ceiling[asks, None])
+                scores[~fits] = -np.inf
+                best[asks] = np.sort(np.concatenate([best[asks], np.sort(scores, axis=1)[:, -k:]], axis=1), axis=1)[:, -k:]
+                floor[asks] = np.maximum(floor[asks], best[asks, 0])
+                ask, row = np.divmod(np.flatnonzero(scores >= floor[asks, None]), scores.shape[1])
+                new = np.stack([asks[ask], self.ids[rows][row], scores[ask, row].astype("i8")])
+                found = np.concatenate([found, new], axis=1)
+                if found.shape[1] > 10 * best.size:
+                    found = _best(found, k)
+        return _best(found, k)
+
+
+def _best(found: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` best of each query among rows of query, id and score, in order."""
+    found = found[:, np.lexsort((found[1], -found[2], found[0]))]
+    return found[:, np.arange(found.shape[1]) - np.searchsorted(found[0], found[0]) < k]
 
 
 def _search(rows: DataFrame, queries: DataFrame, k: int, same_label: bool) -> DataFrame:
@@ -119,14 +127,19 @@ def _search(rows: DataFrame, queries: DataFrame, k: int, same_label: bool) -> Da
         labels, codes = np.unique(np.array(block["label"].to_pylist(), object).astype(str), return_inverse=True)
         tree = CoverTree(block["vec_id"].to_numpy().astype("i8"), codes, matrix(block["vector"], width), leaf_rows)
         number = {label: n for n, label in enumerate(labels.tolist())}
+        own_labels = np.array([number.get(str(label), -1) for label in asked["own_label"].to_pylist()])
+        anchors, queries, windows = asked["anchor_id"].to_numpy(), matrix(asked["query"], width), asked["windows"].combine_chunks()
+        # Each window of a query is searched on its own.
+        counts = windows.value_lengths().to_numpy()
+        query, window = np.repeat(np.arange(len(counts)), counts), np.concatenate([np.arange(n) for n in counts])
+        low, high = (windows.flatten().field(c).to_numpy() for c in ("low", "high"))
         parts = []
-        for anchor, label, query, windows in zip(asked["anchor_id"].to_pylist(), asked["own_label"].to_pylist(),
-                                                 matrix(asked["query"], width), asked["windows"].to_pylist(), strict=True):
-            wanted = (tree.labels == number.get(str(label), -1)) == same_label
-            wanted &= tree.ids != anchor
-            for n, (ids, scores) in enumerate(tree.search(query, [(w["low"], w["high"]) for w in windows], k, wanted)):
-                parts.append(np.stack([np.full(len(ids), anchor), np.full(len(ids), n), ids, scores]))
-        return pa.table(list(np.concatenate(parts, axis=1).astype("i8")), schema=result)
+        for at in range(0, len(query), TOGETHER):
+            some = slice(at, at + TOGETHER)
+            own = query[some]
+            ask, ids, scores = tree.search(queries[own], anchors[own], own_labels[own], same_label, low[some], high[some], k)
+            parts.append(np.stack([anchors[own][ask], window[some][ask], ids, scores]))
+        return pa.table(list(np.concatenate(parts, axis=1)), schema=result)
 
     found = tiles[0].cogroup(tiles[1]).applyInArrow(search, "anchor_id long, window long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "vec_id"))
