@@ -9,7 +9,7 @@ import uuid
 import pytest
 
 from tidemark.operators.contracts import ContractViolation
-from tidemark.plans.transactions import full_refresh_transactions, latest_upsert, load_transactions
+from tidemark.plans.transactions import full_refresh_transactions, latest_deliveries, latest_upsert, load_transactions
 from tidemark.plans.wallets import full_refresh_wallets, load_wallets, scd2_history_load
 from tidemark.sources.schemas import TRANSACTION_RAW_SCHEMA, WALLET_RAW_SCHEMA
 from tidemark.sources.tables import scan_source, write_table
@@ -207,6 +207,19 @@ def test_history_load_keeps_latest_delivery(spark, scratch):
                           ("W2", "update", True, "ACTIVE", "Bo")])
 
 
+def test_latest_deliveries_take_one_scan(spark, scratch):
+    twin = txn(1, key=None, status="TWIN")
+    feed = raw(spark, scratch, [txn(1), txn(2, status="DONE"), txn(2, key="", status="EMPTY"), twin, dict(twin), txn(3, key=None)],
+               TRANSACTION_RAW_SCHEMA)
+    found = latest_deliveries(feed)
+    assert found.columns == feed.columns
+    assert rows(found.fillna("none", ["txndetailsid"]), "txndetailsid", "transactionstatus") == [
+        ("", "EMPTY"), ("T1", "DONE"), ("none", "PENDING"), ("none", "TWIN"), ("none", "TWIN")]
+    # The same rows read twice stay two rows where they have no key.
+    assert latest_deliveries(feed.union(feed)).count() == 8
+    assert found._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+
+
 def test_null_wallet_number_never_refreshes_or_expires(spark, scratch):
     first, second, third = wallet_loads(spark, scratch, [[wallet(1, walletnumber=None)],
                                                          [wallet(2, walletnumber=None)],
